@@ -5,6 +5,7 @@ import json
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import cycle
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -90,6 +91,11 @@ CSV_OPTIONS = {
 }
 
 
+def table_of(spark, name, rows):
+    """Rows, given as dicts that may leave columns out, in the schema of an input table."""
+    return spark.createDataFrame(rows, SCHEMAS[name])
+
+
 def write_tables(folder, **rows_by_table):
     """Write all input tables, without rows where none are given, and return the folder."""
     for name, schema in SCHEMAS.items():
@@ -227,7 +233,8 @@ def _file_rows(chance):
 
 def _stored_facts(chance, file_rows):
     times = [datetime(2025, 3, 1), datetime(2025, 7, 1), datetime(2025, 7, 1, 0, 0, 1), datetime(2025, 9, 1)]
-    values = ["0", "5", "5", "6", "7.5", "-10", "-5", "0.125", "-0.004", "999.995", "1234567.891", "12345678901234.5678"]
+    values = ["0", "5", "5", "6", "7.5", "-10", "-5", "0.125", "-0.004", "999.995", "1234567.891"]
+    values.append("12345678901234.5678")
     cells = ["12,5", " -1.234,56\xa0", "1.234.567", "1,234", "1.234", "12,5\nx", "1234.567,8", "-0,0", 12.5, None]
     records = [json.dumps({"Data 2020": cell, "__value_from__": "Data 2020"}) for cell in cells]
     records += ['{"5":"1\\u002c5","__value_from__":"5"}', '{"5":"1,5","__value_from__":5}', records[0] + "x"]
@@ -247,7 +254,8 @@ def _stored_facts(chance, file_rows):
     names = ["abcdefg", "abcdefh", "abcdefgh", "abcdefgi", "bacdefgh", "abcdefghh", "🌾bcdefghh", "abcdefghhxy", ""]
     facts += [{"element_name": name, "source_ref": name} for name in names]
     earlier_load = row_by_row.merge({}, row_by_row.facts_of_file_rows(file_rows[:120]), times[0]).values()
-    facts += [fact | {"data_year": None, "unit": "edited"} if index % 5 == 0 else fact for index, fact in enumerate(earlier_load)]
+    hand_edits = cycle([{"data_year": None, "unit": "edited"}, {}, {}, {}, {}])
+    facts += [fact | edit for fact, edit in zip(earlier_load, hand_edits)]
     facts += [fact | {"hash_key": fact["hash_key"][::-1], "data_value": None} for fact in earlier_load][:20]
     return [stored_fact(number, **fact) for number, fact in enumerate(facts)]
 

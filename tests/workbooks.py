@@ -1,9 +1,12 @@
-"""Build small ``.xlsx`` workbooks."""
+"""Build small workbooks."""
 
 import io
+import struct
 from xml.sax.saxutils import escape
 from zipfile import ZipFile
 
+from yearbook.sources.formats import xls
+
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
@@ -34,7 +37,7 @@ def xlsx_with(rows_xml, strings_xml=""):
             f'<Relationship Id="b" Type="{LINKS}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
             f'<Relationship Id="c" Type="{LINKS}/sharedStrings" Target="sharedStrings.xml"/></Relationships>'
         ),
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData><row><c><v>9</v></c></row></sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><row><c><v>9</v></c></row></worksheet>',
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{rows_xml}</sheetData></worksheet>',
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{strings_xml}</sst>',
     }
@@ -43,3 +46,31 @@ def xlsx_with(rows_xml, strings_xml=""):
         for name, xml in parts.items():
             archive.writestr(name, xml)
     return content.getvalue()
+
+
+def xls_record(kind, layout="", *values):
+    body = struct.pack(f"<{layout}", *values)
+    return struct.pack("<HH", kind, len(body)) + body
+
+
+def xls_with(cell_records, global_records=b""):
+    """A binary workbook of one sheet. It must stay under 4,096 bytes, which puts it into the small sectors."""
+    end, free = 0xFFFFFFFE, 0xFFFFFFFF
+
+    def part(records):
+        return xls_record(xls.BOF, "H14x", 0x0600) + records + xls_record(xls.EOF)
+
+    def opening(sheet_start):
+        return part(xls_record(xls.BOUNDSHEET, "I4x", sheet_start) + global_records)
+
+    def links(numbers, count=128):
+        return struct.pack(f"<{count}I", *numbers, *[free] * (count - len(numbers)))
+
+    def entry(name, start, size):
+        return struct.pack("<64sH50xIQ", name.encode("utf-16-le"), 2 * len(name) + 2, start, size)
+
+    stream = opening(len(opening(0))) + part(cell_records)
+    header = xls.SIGNATURE + struct.pack("<22xH16xI8xI4xI4x", 9, 1, 2, end) + links([0], 109)
+    directory = (entry("Root Entry", 3, 4096) + entry("Workbook", 0, len(stream))).ljust(512, b"\0")
+    sector_links, small_links = links([end, end, end, *range(4, 11), end]), links([*range(1, 64), end])
+    return header + sector_links + directory + small_links + stream.ljust(4096, b"\0")

@@ -5,6 +5,8 @@ which the text begins. The ``stripped_*`` rule of files first deletes whatever c
 treat a comma as a thousands mark. Fingerprints depend on these rules, so changing one re-keys stored facts.
 """
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from yearbook.functions.text import trim
 _INTEGER = r"^[+-]?[0-9]+"
 _NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
-# Any two decimals of at most this many digits are different doubles.
+# Different decimals of up to 15 digits are different normal doubles, and 17 digits identify any double.
 _SAFE_DIGITS = 15
+_ENOUGH_DIGITS = 17
 
 
 def leading_integer(text: Column | str) -> Column:
@@ -59,7 +62,7 @@ def plain_decimal(number: Column) -> Column:
     return (
         F.when(number.isNull() | is_small_integer, number.cast("bigint").cast("string"))
         .when(is_printed_plainly, printed)
-        .otherwise(F.concat(_sign(number), _without_exponent(_shortest_scientific(F.abs(number)))))
+        .otherwise(F.concat(_sign(number), _shortest_by_trial(F.abs(number))))
     )
 
 
@@ -67,14 +70,13 @@ def _sign(number: Column) -> Column:
     return F.when(number < 0, "-").otherwise("")
 
 
-def _shortest_scientific(number: Column) -> Column:
-    """Scientific notation with the fewest digits that identify the double. A cast may print more than that."""
-
-    def reads_back(layout: str) -> Column:
-        return F.format_string(layout, number).try_cast("double") == number
-
-    layout = F.when(reads_back("%.14e"), "%.14e").when(reads_back("%.15e"), "%.15e").otherwise("%.16e")
-    return F.printf(layout, number)
+def _shortest_by_trial(magnitude: Column) -> Column:
+    """Try ever more digits. A cast would use an exponent here, and may print more digits than are needed."""
+    fewest = F.when(magnitude < sys.float_info.min, 1).otherwise(_SAFE_DIGITS)
+    layouts = F.transform(F.sequence(fewest, F.lit(_ENOUGH_DIGITS)), lambda n: F.format_string("%%.%de", n - 1))
+    trials = F.transform(layouts, lambda layout: F.printf(layout, magnitude))
+    faithful = F.filter(trials, lambda text: text.try_cast("double") == magnitude)
+    return F.get(F.transform(faithful, _without_exponent), 0)
 
 
 def _without_exponent(scientific: Column) -> Column:

@@ -14,7 +14,7 @@ WHITE_SPACE = (
     "\ufeff"
 )
 
-_ADDRESS_PART = f"[^@{WHITE_SPACE}]"
+_ADDRESS_PART = r"[^@\s\p{Z}\x{FEFF}]"
 
 
 def trim(text: Column | str) -> Column:

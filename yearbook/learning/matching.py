@@ -104,11 +104,16 @@ def _figure_links(points: DataFrame, max_chance_share: float) -> DataFrame:
 
 def _wording_links(points: DataFrame, min_agreement: float) -> DataFrame:
     key = ["wording", "measure"]
-    reports = points.where(F.col("data_value") != 0).groupBy(*key, "word_count", "data_year")
+    alike, reports = F.col("count").cast("double"), F.sum("count")
+    # In a year with n reports, n - 1 comparisons are made, and they agree as often as two of these reports do.
     names = materialize(
-        reports.agg(F.count("*").alias("reports"), F.count_distinct("data_value").alias("values"))
+        points.where(F.col("data_value") != 0)
+        .groupBy(*key, "word_count", "data_year", "data_value")
+        .count()
+        .groupBy(*key, "word_count", "data_year")
+        .agg((reports - 1).alias("compared"), (F.sum(alike * (alike - 1)) / reports).alias("agreed"))
         .groupBy(*key, "word_count")
-        .agg(F.sum(F.col("reports") - 1).alias("compared"), F.sum(F.col("reports") - F.col("values")).alias("agreed"))
+        .agg(F.sum("compared").alias("compared"), F.sum("agreed").alias("agreed"))
     )
     # One row per number of words.
     priors = F.broadcast(names.groupBy("word_count").agg((F.sum("agreed") / (F.sum("compared") + 1)).alias("prior")))

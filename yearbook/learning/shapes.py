@@ -33,7 +33,9 @@ def series_shapes(points: DataFrame, years: Sequence[int]) -> DataFrame:
 def cluster_shapes(points: DataFrame, years: Sequence[int], clusters: int = 6, seed: int = 1) -> DataFrame:
     """Assign each shape to one of at most ``clusters`` by k-means, with its ``distance`` from that cluster's mean."""
     shapes = materialize(series_shapes(points, years))
-    if shapes.isEmpty():
+    lowest, highest = shapes.agg(F.min("shape"), F.max("shape")).first()
+    if lowest == highest:
+        # With one shape or none there is nothing to learn, and Spark's k-means fails.
         return shapes.select(*LABELS, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
     vectors = shapes.withColumn("features", array_to_vector("shape"))
     model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id").fit(vectors)

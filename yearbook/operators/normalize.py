@@ -51,12 +51,14 @@ def facts_from_cells(rows: DataFrame) -> DataFrame:
 
 
 def facts_from_file_rows(file_rows: DataFrame) -> DataFrame:
-    """The facts of bulk file rows, whose six cells are kept untouched as ``raw_json``."""
+    """The facts of bulk file rows. Rows that bring no ``raw_json`` get their six cells, untouched, as that."""
+    if "raw_json" not in file_rows.columns:
+        cells = F.to_json(F.struct(*FILE_ROW_CELLS), {"ignoreNullFields": "false"})
+        file_rows = file_rows.withColumn("raw_json", cells)
     origin = {
         "source_id": F.lit(NO_DEFINITION).cast("bigint"),
         "source_ref": F.col("file_name"),
         "input_id": F.col("row_id"),
-        "raw_json": F.to_json(F.struct(*FILE_ROW_CELLS), {"ignoreNullFields": "false"}),
     }
     return facts_from_cells(file_rows.withColumns(origin))
 
@@ -103,6 +105,9 @@ def _with_mapped_fields(paired_records: DataFrame) -> DataFrame:
             "year_cell": F.when(is_long, field_value(fields, F.col("year_field"))),
             "value_cell": F.when(is_long, field_value(fields, F.col("value_field"))),
             "fallback_unit_cell": F.when(is_wide, fields[FALLBACK_UNIT_FIELD]),
+            "unclosed_record": F.when(is_wide, F.regexp_extract("record_json", r"(?s)\A(.*)\}", 1)),
+            # Parsed objects list their keys alphabetically, but a load counts cells in the order of the text.
+            "ordered_keys": F.when(is_wide, F.json_object_keys("record_json")),
         }
     )
     unit = F.coalesce(scalar_text(F.col("unit_cell")), scalar_text(F.col("fallback_unit_cell")))
@@ -112,8 +117,6 @@ def _with_mapped_fields(paired_records: DataFrame) -> DataFrame:
             "unit": clean_text(unit),
             "year_text": scalar_text(F.col("year_cell")),
             "year_pattern": F.when(is_wide, F.col("year_column_regex")),
-            # Parsed objects list their keys alphabetically, but a load counts cells in the order of the text.
-            "ordered_keys": F.when(is_wide, F.json_object_keys("record_json")),
         }
     )
 
@@ -131,8 +134,7 @@ def _one_row_per_cell(records: DataFrame) -> DataFrame:
 
 def _record_with_value_from() -> Column:
     """The record's own text with the name of the fact's cell spliced in before the closing brace."""
-    record = F.rtrim("record_json", F.lit(" \t\r\n"))
     addition = F.to_json(F.struct(F.col("year_key").alias(VALUE_FROM_KEY)))
-    spliced = F.concat(F.left(record, F.length(record) - 1), F.lit(","), F.substr(addition, F.lit(2)))
+    spliced = F.concat("unclosed_record", F.lit(","), F.substr(addition, F.lit(2)))
     has_own = F.map_contains_key("fields", VALUE_FROM_KEY)
     return F.when(has_own, F.to_json(F.try_parse_json(spliced))).otherwise(spliced)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearbook.session import shuffle_partitions
 from yearbook.storage.folders import materialize
 
 # A group up to this size is never worth splitting.
@@ -94,8 +95,7 @@ def _has_hot_group(rows: DataFrame, keys: list[str], small_group: int) -> bool:
     """Whether a group may exceed half of a task's even share. Counts by hash bucket, so that little is shuffled."""
     sizes = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_SIZE_BUCKETS))).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return bool(total) and largest > max(small_group, total / tasks / 2)
+    return bool(total) and largest > max(small_group, total / shuffle_partitions(rows.sparkSession) / 2)
 
 
 def _cut_into_pieces(rows: DataFrame, order: list[str]) -> DataFrame:

@@ -57,32 +57,34 @@ def store_extract(
 def write_facts(
     extract: Extract, warehouse: Warehouse, run: Run, scratch: Scratch, options: LoadOptions = LoadOptions()
 ) -> Load:
-    """Log the start, quarantine what cannot be stored, and merge the rest.
+    """Log the start, quarantine what cannot be stored, merge the rest, and save the report.
 
-    All sources go through one merge, with the result of loading them one after another. The report is saved before
-    the merge changes what is new, so a replayed run logs the same counts.
+    All sources go through one merge, with the result of loading them one after another.
     """
     runs = _runs_before_stop(extract.sources) if options.stop_on_failure else F.lit(True)
-    produced = scratch.keep(extract.facts.where(runs))
-    kept = keep_facts(produced, options)
-    checked = with_reject_reason(scratch.keep(kept) if options.limit else kept)
-
-    counts = count_outcomes(produced, checked, warehouse.facts.read())
-    status = F.when(~runs, NOT_RUN).when(F.col("error_message").isNotNull(), FAILED).otherwise(COMPLETED)
-    outcomes = extract.sources.join(counts, SOURCE_KEY, "left").fillna(0, counts.columns)
-    warehouse.load_reports.append(
-        outcomes.withColumns(
-            {"run_id": F.lit(run.run_id), "status": status, "error_message": F.when(runs, F.col("error_message"))}
-        ),
-        run.run_id,
-    )
-    report = warehouse.load_reports.read_run(run.run_id)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.log(start_events(_attempted(report), run.loaded_at), run, "start"),
-        lambda: warehouse.add_facts(checked, run),
-    )
-    return Load(warehouse, run, options, report, checked)
+
+    def log_start() -> DataFrame:
+        status = F.when(~runs, NOT_RUN).when(F.col("error_message").isNotNull(), FAILED).otherwise(COMPLETED)
+        outcome = {"status": status, "error_message": F.when(runs, F.col("error_message"))}
+        sources = scratch.keep(extract.sources.withColumns(outcome))
+        warehouse.log(start_events(_attempted(sources), run.loaded_at), run, "start")
+        return sources
+
+    def stage_facts() -> tuple[DataFrame, DataFrame]:
+        produced = scratch.keep(with_reject_reason(extract.facts.where(runs)))
+        recent = produced.where(is_since(options.since_year))
+        return produced, scratch.keep(first_facts(recent, SOURCE_KEY, options.limit)) if options.limit else recent
+
+    sources, (produced, kept) = run_together(warehouse.spark, log_start, stage_facts)
+
+    def save_report() -> None:
+        # Counted against the table as this run first found it, so that a replay reports the same figures.
+        counts = count_outcomes(produced, kept, warehouse.facts.read(before_run=run.run_id))
+        report = sources.join(counts, SOURCE_KEY, "left").fillna(0, counts.columns)
+        warehouse.load_reports.append(report.withColumn("run_id", F.lit(run.run_id)), run.run_id)
+
+    run_together(warehouse.spark, lambda: warehouse.add_facts(kept, run), save_report)
+    return Load(warehouse, run, options, warehouse.load_reports.read_run(run.run_id), kept)
 
 
 def finish(load: Load) -> None:
@@ -94,12 +96,6 @@ def finish(load: Load) -> None:
     load.warehouse.log(end_events(_attempted(load.report), load.run.ended_at or utc_now()), load.run, "end")
 
 
-def keep_facts(facts: DataFrame, options: LoadOptions) -> DataFrame:
-    """Apply a load's year filter and then its limit."""
-    recent = facts.where(is_since(options.since_year))
-    return first_facts(recent, SOURCE_KEY, options.limit).drop("list_position") if options.limit else recent
-
-
 def _runs_before_stop(sources: DataFrame) -> Column:
     """Whether a source comes no later than the first that fails."""
     first = sources.where(F.col("error_message").isNotNull()).select(*SOURCE_KEY).orderBy(*SOURCE_KEY).first()

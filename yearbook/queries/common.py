@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.analytics.series import series_points
 from yearbook.plans.load import ApiSources, FileSources
-from yearbook.sources.tables import read_table, table_path
+from yearbook.sources.tables import read_for_parsing, read_table, table_path
 from yearbook.storage.folders import Scratch
 from yearbook.storage.warehouse import Run, Warehouse
 
@@ -32,12 +32,12 @@ def stored_points(spark: SparkSession, tables: str) -> DataFrame:
 
 def api_sources(spark: SparkSession, tables: str) -> ApiSources:
     """The API definitions with the saved responses."""
-    return ApiSources(read_table(spark, tables, "api_sources"), read_table(spark, tables, "api_responses"))
+    return ApiSources(read_table(spark, tables, "api_sources"), read_for_parsing(spark, tables, "api_responses"))
 
 
 def file_sources(spark: SparkSession, tables: str) -> FileSources:
     """The file definitions with the dropped files."""
-    return FileSources(read_table(spark, tables, "file_sources"), read_table(spark, tables, "source_files"))
+    return FileSources(read_table(spark, tables, "file_sources"), read_for_parsing(spark, tables, "source_files"))
 
 
 def all_sources(spark: SparkSession, tables: str) -> list[ApiSources | FileSources]:

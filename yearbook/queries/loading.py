@@ -1,7 +1,6 @@
 """Whole loads, from sources to written tables."""
 
 import logging
-import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +25,8 @@ from yearbook.queries.common import (
     written_facts,
 )
 from yearbook.schemas import API, FILE
-from yearbook.session import is_local
-from yearbook.sources.tables import read_table
-from yearbook.storage.database import Database, publish_facts, read_published
+from yearbook.sources.tables import read_for_parsing, read_table
+from yearbook.storage.database import Database, embedded_database, publish_facts, read_published
 from yearbook.storage.folders import Scratch
 
 logger = logging.getLogger(__name__)
@@ -62,8 +60,8 @@ def ingest_single_source(spark: SparkSession, tables: str, selector: str = "heal
     load = _load(spark, tables, LoadOptions(SINGLE, selector))
     _log_failure(load)
     touched = accepted_facts(load.facts).select("hash_key").distinct()
-    known = stored_facts(spark, tables).join(touched, "hash_key", "left_semi").select("hash_key", F.lit(False).alias("is_new"))
-    facts = written_facts(load.warehouse).join(touched, "hash_key", "left_semi")
+    before = stored_facts(spark, tables).select("hash_key", F.lit(False).alias("is_new"))
+    known, facts = (table.join(touched, "hash_key", "left_semi") for table in (before, written_facts(load.warehouse)))
     return facts.join(known, "hash_key", "left").fillna({"is_new": True})
 
 
@@ -107,7 +105,7 @@ def resume_api_load(spark: SparkSession, tables: str) -> DataFrame:
     finishes, and the third finds nothing new.
     """
     folder = Scratch(spark).folder
-    definitions, records = read_table(spark, tables, "api_sources"), read_table(spark, tables, "api_records")
+    definitions, records = read_table(spark, tables, "api_sources"), read_for_parsing(spark, tables, "api_records")
     for hour, finishes in enumerate((False, True, True)):
         warehouse = continued_warehouse(spark, tables, folder)
         extract = extract_records(definitions, records, warehouse.checkpoints.read())
@@ -121,7 +119,7 @@ def resume_api_load(spark: SparkSession, tables: str) -> DataFrame:
 def scheduled_file_reload(spark: SparkSession, tables: str, first_run: datetime = datetime(2026, 1, 16)) -> DataFrame:
     """Load the bulk file rows that had landed by an earlier run, then reload them all, and return the fact table."""
     warehouse = continued_warehouse(spark, tables)
-    rows = read_table(spark, tables, "file_rows")
+    rows = read_for_parsing(spark, tables, "file_rows")
     for moment, landed in ((first_run, rows.where(F.col("landed_at") < timestamp(first_run))), (LOAD_TIME, rows)):
         with Scratch(spark) as scratch:
             store_extract(extract_file_rows(landed), warehouse, run_at(moment), scratch)
@@ -143,19 +141,14 @@ def publish_facts_database(spark: SparkSession, tables: str, first_cut: datetime
     The setting ``spark.yearbook.database.url`` names the database. Without it, an in-memory Derby database stands
     in, which only this process sees and which therefore serves local mode only.
     """
-    database = Database(spark.conf.get(DATABASE_URL_SETTING, None) or _embedded_database_url(spark))
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    database = Database(url) if url else embedded_database(spark)
     facts = stored_facts(spark, tables)
     publish_facts(facts.where(F.col("ingested_at") < timestamp(first_cut)), database)
     publish_facts(facts, database)
     return read_published(spark, database).withColumn("has_raw_json", F.col("raw_json").isNotNull()).drop("raw_json")
 
 
-def _embedded_database_url(spark: SparkSession) -> str:
-    if not is_local(spark):
-        raise ValueError(f"Set {DATABASE_URL_SETTING} to a database that every executor can reach")
-    return f"jdbc:derby:memory:yearbook_{uuid.uuid4().hex};create=true"
-
-
 def _load(spark: SparkSession, tables: str, options: LoadOptions) -> Load:
     return run_load(all_sources(spark, tables), continued_warehouse(spark, tables), options, run_at())
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from yearbook.operators import records as json_records
 from yearbook.sources import files, layouts, responses
+from yearbook.sources.blocks import CSV, XLSX
 from yearbook.sources.definitions import validate_definitions
-from yearbook.sources.tables import read_table
+from yearbook.sources.tables import read_for_parsing, read_table
 from yearbook.storage.folders import materialize
 
 logger = logging.getLogger(__name__)
@@ -16,7 +17,7 @@ logger = logging.getLogger(__name__)
 
 def read_api_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Turn saved responses into positioned records, past retries and overlaps. Failed resources are only logged."""
-    records, failures = responses.read_responses(read_table(spark, tables, "api_responses"))
+    records, failures = responses.read_responses(read_for_parsing(spark, tables, "api_responses"))
     log_problems(failures.select(F.format_string("Resource %s: %s", "resource_id", "error_message")))
     key_count = F.array_size(F.array_distinct(F.json_object_keys("record_json")))
     return records.select("resource_id", "row_pos", "response_id", key_count.alias("key_count"), "record_json")
@@ -24,12 +25,12 @@ def read_api_responses(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_csv_files(spark: SparkSession, tables: str) -> DataFrame:
     """Read the mapped cells of all configured CSV files, each with its own delimiter, header setting and encoding."""
-    return read_mapped_cells(*_definitions_and_files(spark, tables), files.CSV)
+    return read_mapped_cells(*_definitions_and_files(spark, tables), CSV)
 
 
 def read_workbooks(spark: SparkSession, tables: str) -> DataFrame:
     """Read the mapped cells on the first sheet of all configured ``.xlsx`` workbooks."""
-    return read_mapped_cells(*_definitions_and_files(spark, tables), files.XLSX)
+    return read_mapped_cells(*_definitions_and_files(spark, tables), XLSX)
 
 
 def audit_file_structure(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,7 +41,7 @@ def audit_file_structure(spark: SparkSession, tables: str) -> DataFrame:
 
 def detect_file_layouts(spark: SparkSession, tables: str) -> DataFrame:
     """Detect the format, encoding, delimiter, header and column types of each dropped file, and propose a mapping."""
-    return layouts.detect_layouts(read_table(spark, tables, "source_files"))
+    return layouts.detect_layouts(read_for_parsing(spark, tables, "source_files"))
 
 
 def validate_source_definitions(spark: SparkSession, tables: str) -> DataFrame:
@@ -87,4 +88,4 @@ def log_problems(messages: DataFrame) -> None:
 
 
 def _definitions_and_files(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables, "file_sources"), read_table(spark, tables, "source_files")
+    return read_table(spark, tables, "file_sources"), read_for_parsing(spark, tables, "source_files")

@@ -10,7 +10,7 @@ from yearbook.operators.normalize import clean_cells, facts_from_file_rows, fact
 from yearbook.operators.quarantine import accepted_facts, with_reject_reason
 from yearbook.operators.selection import first_facts, is_since
 from yearbook.sources.definitions import LONG, WIDE
-from yearbook.sources.tables import read_table
+from yearbook.sources.tables import read_for_parsing, read_table
 from yearbook.storage.folders import materialize
 
 _CONTENT = ("category", "element_name", "data_year", "data_value", "unit", "source_ref")
@@ -93,5 +93,5 @@ def _file_facts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _record_facts(spark: SparkSession, tables: str, layout: str | None = None) -> DataFrame:
-    records, definitions = read_table(spark, tables, "api_records"), read_table(spark, tables, "api_sources")
+    records, definitions = read_for_parsing(spark, tables, "api_records"), read_table(spark, tables, "api_sources")
     return facts_from_records(pair_with_definitions(records, definitions, layout))

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # One source can hold a third of all rows: split its join partitions even at the price of a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load generates more classes than the default cache holds, and would compile them all again in each run.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression takes longer than running a small load.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,3 +27,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

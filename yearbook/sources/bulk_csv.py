@@ -1,0 +1,54 @@
+"""Read CSV files of any size with Spark's own reader, which splits each over many tasks."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from yearbook.functions.text import WHITE_SPACE
+from yearbook.sources.definitions import ROLES
+
+# Spark's names for the encodings that a definition can name.
+_CHARSETS = {"utf8": "UTF-8", "latin1": "ISO-8859-1"}
+
+
+def read_bulk_csv(
+    spark: SparkSession,
+    path: str,
+    category: str,
+    fields: Mapping[str, str],
+    delimiter: str = ",",
+    header: bool = True,
+    encoding: str = "utf8",
+    quoted_line_breaks: bool = False,
+) -> DataFrame:
+    """The rows of a file, or a folder of files of one layout, ready for ``extract_file_rows``.
+
+    ``fields`` maps the four roles to header names, or to positions from ``"0"``. A malformed row fails the job that
+    reads it. Files with ``quoted_line_breaks`` cannot be split, and are read by one task each.
+    """
+    table = spark.read.csv(
+        path,
+        sep=delimiter,
+        header=header,
+        encoding=_CHARSETS.get(encoding.lower(), encoding),
+        multiLine=quoted_line_breaks,
+        escape='"',
+        mode="FAILFAST",
+        enforceSchema=False,
+    )
+    names = [name.strip(WHITE_SPACE) for name in table.columns] if header else map(str, range(len(table.columns)))
+    cells = {name: F.col(f"cell_{position}") for position, name in enumerate(names)}
+    if missing := [role for role in ROLES if fields.get(role) not in cells]:
+        raise ValueError(f"{path} has no field for {', '.join(missing)}; it has {', '.join(cells)}")
+    record = F.struct(*(cell.alias(name) for name, cell in cells.items()))
+    numbered = table.select("*", "_metadata.file_name").toDF(
+        *(f"cell_{position}" for position in range(len(table.columns))), "encoded_name"
+    )
+    return numbered.select(
+        F.monotonically_increasing_id().alias("row_id"),
+        F.url_decode(F.replace("encoded_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.lit(category).alias("category"),
+        *(cells[fields[role]].alias(f"{role}_text") for role in ROLES),
+        F.to_json(record, {"ignoreNullFields": "false"}).alias("raw_json"),
+    )

@@ -4,24 +4,19 @@ Executors split the files into cells, in parallel across files; mapping and vali
 is read by one task. CSV files too large for that go through ``yearbook.sources.bulk_csv``.
 """
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection
+from itertools import chain
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from yearbook.functions.text import WHITE_SPACE
+from yearbook.sources.blocks import CSV, XLS, XLSX, Rows, checked_rows, split_into_blocks
 from yearbook.sources.definitions import ROLES
 from yearbook.sources.formats import UnreadableFile
-from yearbook.sources.formats.delimited import decode, read_csv
-from yearbook.sources.formats.xls import read_xls
-from yearbook.sources.formats.xlsx import read_xlsx
-from yearbook.storage.folders import qualified_path
-
-CSV = ".csv"
-XLSX = ".xlsx"
-XLS = ".xls"
+from yearbook.storage.folders import modification_time, qualified_path
+
 DEFAULT_FORMATS = (CSV, XLSX)
 ALL_FORMATS = (CSV, XLSX, XLS)
 
@@ -32,8 +27,6 @@ UNREADABLE = "unreadable"
 ANY_FILE_AGE = "36500d"
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
-_RECORDS_PER_BLOCK = 1_000
-_RECORDS_PER_BATCH = 20_000
 
 _DEFINITION = pa.schema(
     {
@@ -46,15 +39,12 @@ _DEFINITION = pa.schema(
     }
 )
 _FINDINGS = pa.schema({"problem": pa.string(), "field_names": pa.list_(pa.string()), "data_rows": pa.int64()})
-_BLOCK = pa.schema({"rows_before": pa.int64(), "records": pa.list_(pa.list_(pa.string()))})
-
-# Takes a file's row as a dict. Gives what it found out about the file, and the file's records.
-FileReader = Callable[[dict], tuple[dict, list[list[str]]]]
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a drop folder as ``file_path`` (relative to it), ``modified_at`` and ``file_bytes``."""
-    return _relative_to(folder, spark.read.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True))
+    files = spark.read.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+    return _relative_to(folder, files.union(_empty_files(files)))
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +53,15 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _relative_to(folder, reader.load(folder, "binaryFile", _BINARY_FILES))
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists a file of no bytes but gives no row for it, which would make it look missing."""
+    spark = files.sparkSession
+    listed = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    empty = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())})).join(files, "path", "left_anti")
+    rows = [(path, modification_time(spark, path), 0, b"") for (path,) in empty.collect()]
+    return spark.createDataFrame(rows, _BINARY_FILES) if rows else files.limit(0)
+
+
 def _relative_to(folder: str, files: DataFrame) -> DataFrame:
     prefix = qualified_path(files.sparkSession, folder).rstrip("/") + "/"
     local_time = F.col("modificationTime").cast("timestamp_ntz")
@@ -140,62 +139,20 @@ def _field_position(role: str) -> Column:
     return F.nullif(F.array_position("field_names", name), F.lit(0)).cast("int")
 
 
-def read_sheet(content: bytes, file_format: str) -> list[list[str]]:
-    """The rows of a workbook's first tab that hold anything, trimmed and filled up to one length."""
-    sheet = read_xls(content) if file_format == XLS else read_xlsx(content)
-    rows = list(filter(any, ([cell.strip(WHITE_SPACE) for cell in row] for row in sheet)))
-    width = max(map(len, rows), default=0)
-    return [row + [""] * (width - len(row)) for row in rows]
-
-
-def split_into_blocks(files: DataFrame, read: FileReader, columns: pa.Schema) -> DataFrame:
-    """Read each file on an executor, and give its ``records`` in blocks, each with the ``rows_before`` it.
-
-    Every block also has the ``columns``, taken from the file's row or from the reader's findings. A file without
-    records gives one empty block. Blocks let later stages spread the records of a large file over many tasks.
-    """
-    schema = pa.unify_schemas([columns, _BLOCK])
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, size = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            findings, records = read(file)
-            for start in range(0, max(len(records), 1), _RECORDS_PER_BLOCK):
-                block = records[start : start + _RECORDS_PER_BLOCK]
-                blocks.append(file | findings | {"rows_before": start, "records": block})
-                size += 1 + len(block)
-                if size >= _RECORDS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(blocks, schema)
-                    blocks, size = [], 0
-        if blocks:
-            yield pa.RecordBatch.from_pylist(blocks, schema)
-
-    return files.mapInArrow(split, from_arrow_schema(schema))
-
-
-def _read_as_defined(file: dict) -> tuple[dict, list[list[str]]]:
+def _read_as_defined(file: dict) -> tuple[dict, Rows]:
+    """The field names and data records of a file. Of fields with the same name, the last counts."""
     if not (file["is_present"] and file["file_format"]):
-        return {}, []
+        return {}, iter(())
     try:
-        names, records = _read_table(file)
+        count, rows = checked_rows(file["file_bytes"], file["file_format"], file["csv_encoding"], file["csv_delimiter"])
     except UnreadableFile as problem:
-        return {"problem": str(problem)}, []
-    return {"field_names": names, "data_rows": len(records)}, records
-
-
-def _read_table(file: dict) -> tuple[list[str], list[list[str]]]:
-    """The field names and data records of a file. Of fields with the same name, the last counts."""
-    is_csv = file["file_format"] == CSV
-    if is_csv:
-        rows = read_csv(decode(file["file_bytes"], file["csv_encoding"]), file["csv_delimiter"] or ",")
-    else:
-        rows = read_sheet(file["file_bytes"], file["file_format"])
-    if not rows:
-        return [], []
-    if is_csv and file["csv_header"] is False:
-        return [str(position) for position in range(len(rows[0]))], rows
-    header, *records = rows
-    positions = {name: position for position, name in enumerate(header)}
-    if len(positions) < len(header):
-        records = [[record[position] for position in positions.values()] for record in records]
-    return list(positions), records
+        return {"problem": str(problem)}, iter(())
+    if not count:
+        return {"data_rows": 0}, rows
+    first = next(rows)
+    if file["file_format"] == CSV and file["csv_header"] is False:
+        return {"field_names": list(map(str, range(len(first)))), "data_rows": count}, chain([first], rows)
+    positions = {name: position for position, name in enumerate(first)}
+    # Rows of a sheet end at their last cell.
+    records = ([row[position] if position < len(row) else "" for position in positions.values()] for row in rows)
+    return {"field_names": list(positions), "data_rows": count - 1}, records

@@ -19,24 +19,17 @@ def decode(content: bytes, encoding: str | None) -> str:
     return content.decode(_CODECS.get((encoding or "").lower(), "utf-8"), "replace").removeprefix("\ufeff")
 
 
-def read_csv(text: str, delimiter: str) -> list[list[str]]:
-    """The records of a CSV text, without empty lines. All have the same number of cells."""
-    if '"' in text:
-        lines = _split_with_quotes(text, delimiter)
-    else:
-        lines = (line.split(delimiter) for line in text.split("\n") if not _is_empty_line(line, delimiter))
-    records = [[cell.strip(WHITE_SPACE) for cell in line] for line in lines]
-    for number, record in enumerate(records, 1):
-        if len(record) != len(records[0]):
-            raise UnreadableFile(f"record {number} has {len(record)} fields instead of {len(records[0])}")
-    return records
+def read_csv(text: str, delimiter: str) -> Iterator[list[str]]:
+    """The records of a CSV text with their cells trimmed, and without empty lines. All have the same length."""
+    width = None
+    for number, record in enumerate(_split(text, delimiter), 1):
+        width = width or len(record)
+        if len(record) != width:
+            raise UnreadableFile(f"record {number} has {len(record)} fields instead of {width}")
+        yield [cell.strip(WHITE_SPACE) for cell in record]
 
 
-def _is_empty_line(line: str, delimiter: str) -> bool:
-    return delimiter not in line and not line.strip(WHITE_SPACE)
-
-
-def _split_with_quotes(text: str, delimiter: str) -> Iterator[list[str]]:
+def _split(text: str, delimiter: str) -> Iterator[list[str]]:
     separator = re.escape(delimiter)
     padding = rf"(?:(?!{separator})[ \t\r])*+"
     quoted = rf'{padding}"((?:[^"]++|"")*+)"{padding}'
@@ -48,7 +41,7 @@ def _split_with_quotes(text: str, delimiter: str) -> Iterator[list[str]]:
         line = text[position:] if line_end < 0 else text[position:line_end]
         if '"' not in line:
             position += len(line) + 1
-            if not _is_empty_line(line, delimiter):
+            if delimiter in line or line.strip(WHITE_SPACE):
                 yield line.split(delimiter)
             continue
         record, goes_on = [], True

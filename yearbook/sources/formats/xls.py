@@ -61,7 +61,7 @@ def _workbook_stream(content: bytes) -> bytes:
     links = _integers(b"".join(sectors[number] for number in link_sectors if number < _LAST_SECTOR))
 
     directory = list(struct.iter_unpack("<64sH50xII4x", _follow(sectors, links, directory_start)))
-    places = {name[: length - 2].decode("utf-16-le", "replace"): (start, size) for name, length, start, size in directory}
+    places = {name[: length - 2].decode("utf-16-le", "replace"): place for name, length, *place in directory}
     if "Workbook" not in places:
         raise ValueError("it holds no workbook of Excel 97 or later")
     start, size = places["Workbook"]

@@ -16,13 +16,14 @@ _COLUMN_LETTERS = re.compile(r"([A-Z]{1,3})[0-9]*")
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-def read_xlsx(content: bytes) -> list[list[str]]:
+def read_xlsx(content: bytes) -> Iterator[list[str]]:
     """The rows of the first tab. A formula gives its stored result, and a date its serial number."""
     try:
         with ZipFile(io.BytesIO(content)) as archive:
             sheet_part, strings_part = _locate_parts(archive)
             strings = [_rich_text(item) for item in _elements(archive, strings_part, "si")] if strings_part else []
-            return [_read_row(row, strings) for row in _elements(archive, sheet_part, "row")]
+            for row in _elements(archive, sheet_part, "row"):
+                yield _read_row(row, strings)
     except _DAMAGE as error:
         raise UnreadableFile(f"not a readable workbook: {error}") from error
 
@@ -51,7 +52,7 @@ def _elements(archive: ZipFile, part: str, name: str) -> Iterator[Element]:
     """The elements of one name, each discarded after use so that a large sheet is never in memory as a tree."""
     with archive.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
-            if _local_name(element.tag) == name:
+            if element.tag.endswith(name) and _local_name(element.tag) == name:
                 yield element
                 element.clear()
 

@@ -6,18 +6,18 @@ this works in any language and without a header.
 """
 
 import codecs
+import re
 from collections.abc import Callable
-from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.numbers import stripped_number
+from yearbook.sources.blocks import CSV, XLS, XLSX, Rows, checked_rows, split_into_blocks
 from yearbook.sources.definitions import ROLES
-from yearbook.sources.files import CSV, XLS, XLSX, read_sheet, split_into_blocks
 from yearbook.sources.formats import UnreadableFile
-from yearbook.sources.formats.delimited import decode, read_csv
+from yearbook.sources.formats.delimited import decode
 from yearbook.sources.formats.xls import SIGNATURE as XLS_SIGNATURE
 
 DELIMITERS = (",", ";", "\t", "|")
@@ -119,20 +119,19 @@ def _best_position(fit: Callable[[Column], Column], taken: Column) -> Column:
     return F.array_min(F.transform(free, lambda column: F.struct(-fit(column), column["position"].alias("at"))))["at"]
 
 
-def _read_any(file: dict) -> tuple[dict, list[list[str]]]:
+def _read_any(file: dict) -> tuple[dict, Rows]:
     """What can be told about a file, and its rows if there is a way to read it."""
     content = file["file_bytes"]
     file_format = next((kind for start, kind in _SIGNATURES.items() if content.startswith(start)), CSV)
-    layout = {"file_format": file_format.lstrip(".")}
-    try:
-        if file_format != CSV:
-            return layout, read_sheet(content, file_format)
-        layout["csv_encoding"] = _detect_encoding(content)
-        text = decode(content, layout["csv_encoding"])
-        layout["csv_delimiter"] = _detect_delimiter(text)
-        return layout, read_csv(text, layout["csv_delimiter"])
-    except UnreadableFile as problem:
-        return layout | {"problem": str(problem)}, []
+    encoding = _detect_encoding(content) if file_format == CSV else None
+    failures = []
+    for delimiter in _likely_delimiters(decode(content, encoding)) if file_format == CSV else [None]:
+        layout = {"file_format": file_format.lstrip("."), "csv_encoding": encoding, "csv_delimiter": delimiter}
+        try:
+            return layout, checked_rows(content, file_format, encoding, delimiter)[1]
+        except UnreadableFile as problem:
+            failures.append(layout | {"problem": str(problem)})
+    return failures[0], iter(())
 
 
 def _detect_encoding(content: bytes) -> str:
@@ -145,11 +144,8 @@ def _detect_encoding(content: bytes) -> str:
     return "latin1" if broken > non_ascii - broken else "utf8"
 
 
-def _detect_delimiter(text: str) -> str:
-    """The delimiter that splits all records evenly into most fields, else the commonest of the first line."""
-    widths = {}
-    for delimiter in filter(text.__contains__, DELIMITERS):
-        with suppress(UnreadableFile):
-            widths[delimiter] = len(read_csv(text, delimiter)[0])
-    first_line = text.lstrip().partition("\n")[0]
-    return max(DELIMITERS, key=lambda delimiter: (widths.get(delimiter, 1), first_line.count(delimiter)))
+def _likely_delimiters(text: str) -> list[str]:
+    """The delimiters that occur outside quotes in the first record, the commonest first."""
+    first_record = re.match(r'\s*+((?:[^"\n]++|"[^"]*+")*+)', text)[1]
+    unquoted = "".join(first_record.split('"')[::2])
+    return sorted(filter(unquoted.count, DELIMITERS), key=unquoted.count, reverse=True) or [DELIMITERS[0]]

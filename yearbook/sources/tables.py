@@ -26,3 +26,13 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table by its declared schema, which spares Spark a job to infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table whose rows are costly to process, spread over all cores even if its files are small.
+
+    Spark sizes tasks by compressed bytes, and a megabyte of JSON is seconds of work. A large table is not shuffled.
+    """
+    table = read_table(spark, folder, name)
+    cores = spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table

@@ -3,12 +3,16 @@
 import posixpath
 import tempfile
 import uuid
+from datetime import UTC, datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.session import is_local
 
+# These columns hardly ever repeat a value, so Parquet's attempt to encode them by a dictionary is wasted time.
+PARQUET_OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in ("hash_key", "raw_json")}
+
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order."""
@@ -22,6 +26,12 @@ def qualified_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def modification_time(spark: SparkSession, location: str) -> datetime:
+    """When a file was last changed."""
+    file_system, path = _locate(spark, location)
+    return datetime.fromtimestamp(file_system.getFileStatus(path).getModificationTime() / 1000, UTC)
+
+
 class Scratch:
     """A new folder for intermediate tables, inside the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -38,7 +48,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as a written table, without their lineage and with a known size."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def names(self, pattern: str) -> list[str]:

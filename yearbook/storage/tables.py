@@ -8,13 +8,14 @@ that wrote it, so a replayed run finds its work done. A table has one writer at
 import posixpath
 import re
 from collections.abc import Callable
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yearbook.storage.folders import find_paths
+from yearbook.storage.folders import PARQUET_OPTIONS, find_paths
 
 ROWS_PER_BUCKET = 20_000_000
 
@@ -66,14 +67,15 @@ class _NumberedFolders:
         markers = find_paths(self.spark, f"{self.folder}/write=*/_SUCCESS")
         return [_Write.at(posixpath.dirname(marker)) for marker in markers]
 
-    def _live_writes(self) -> list[_Write]:
+    def _live_writes(self, before_run: str | None = None) -> list[_Write]:
         """The last write of all rows and the partial writes after it."""
-        writes = self._finished_writes()
+        writes = list(takewhile(lambda write: write.run_id != before_run, self._finished_writes()))
         return writes[max((index for index, write in enumerate(writes) if write.extent == _ALL), default=0) :]
 
     def _read(self, writes: list[_Write]) -> DataFrame:
         if not writes and not self.inherited:
-            return self.spark.range(1).select(*(F.lit(None).alias(name) for name in self.schema.names)).limit(0).to(self.schema)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*([write.folder for write in writes] or [self.inherited]))
 
     def _write(self, rows: DataFrame, extent: str, run_id: str, *partition_by: str) -> None:
@@ -82,7 +84,8 @@ class _NumberedFolders:
         attempts = find_paths(self.spark, f"{self.folder}/write=*")
         number = _Write.at(attempts[-1]).number + 1 if attempts else 1
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema), *partition_by)
-        typed.write.partitionBy(*partition_by).parquet(f"{self.folder}/write={number:09d}_{extent}_{run_id}")
+        writer = typed.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by)
+        writer.parquet(f"{self.folder}/write={number:09d}_{extent}_{run_id}")
 
 
 class Table(_NumberedFolders):
@@ -133,9 +136,9 @@ class MergeTable(_NumberedFolders):
         self.key = key
         self.rows_per_bucket = rows_per_bucket
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read_with_buckets().drop(_BUCKET)
+    def read(self, before_run: str | None = None) -> DataFrame:
+        """The current rows or, if the given run has already merged its changes, the rows that it found."""
+        return self._read_with_buckets(before_run).drop(_BUCKET)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], run_id: str) -> None:
         """Write ``combine(stored, changes)`` over the affected rows, unless this run has already done so.
@@ -182,8 +185,8 @@ class MergeTable(_NumberedFolders):
         folders = find_paths(self.spark, f"{self.folder}/write=*/{_BUCKET}=*")
         return [folder for folder in folders if posixpath.dirname(folder) in parents]
 
-    def _read_with_buckets(self) -> DataFrame:
-        writes = self._live_writes()
+    def _read_with_buckets(self, before_run: str | None = None) -> DataFrame:
+        writes = self._live_writes(before_run)
         buckets = _newest_of_each(self._bucket_folders(writes))
         if not buckets:
             return self._read(writes)
