@@ -29,7 +29,7 @@ VALUE_CELLS = [
     *("99999999999999.9", "100000000000000", "282879384806159000", "9" * 400),
 ]
 NAME_CELLS = [
-    *("Beds", "Beds", " Beds\t", "﻿Beds　", "beds", "Café", "Café", "CAFE", "a|b", "null"),
+    *("Beds", "Beds", " Beds\t", "\ufeffBeds\u3000", "beds", "Café", "Cafe\u0301", "CAFE", "a|b", "null"),
     *("", " \n", None, "🌾" * 255, "x" * 256, "\x85next line"),
 ]
 UNIT_CELLS = ["t", "t", " t ", "m²", "m2", "null", "", None, None, "u" * 64, "u" * 65]
@@ -38,7 +38,7 @@ CONTACT_CELLS = ["a@b.c", "a@b", "a b@c.d", "a@@b.c", "a@b.c\n", " a@b.c", "@b.c
 ODD_JSON = [
     *(None, "", " ", "null", " 17 ", "17 18", "false", '" "', '"x"', '"{}"', "[]", "[1,[2]]", "[1,2]]", "{}"),
     *('{"a":1} x', '{"a":1}{"b":2}', '{"a":1},', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"x\ty"}'),
-    *('{"name":"Cut', "<p>later</p>", '1,2]', '﻿{"a":1}'),
+    *('{"name":"Cut', "<p>later</p>", '1,2]', '\ufeff{"a":1}'),
 ]
 WIDE_RECORDS = [
     '{"name":" Beds ","unit":"","Satuan":"t","Data 2023":"1,234.5","Data 2020":null}',
@@ -65,7 +65,7 @@ HEADER = "name,year,value,unit"
 FILES = {
     "a/plain.csv": f"{HEADER}\nBeds,2021,25,t\nBeds,2021,25.0,t\n,2022,1,t\nBeds,2023,{10**14},\n".encode(),
     "b/plain.csv": b"unit;value;year;name\r\n\r\nt;25;2021;Beds\r\nt;1,5;2024;Caf\xe9",
-    "a/quoted.CSV": f'﻿{HEADER}\n"Say ""hi"",\r\nthere",2023,"1,500","" \n\n x ,2024, 0 ,\xa0\n'.encode(),
+    "a/quoted.CSV": f'\ufeff{HEADER}\n"Say ""hi"",\r\nthere",2023,"1,500","" \n\n x ,2024, 0 ,\xa0\n'.encode(),
     "a/headless.csv": b"Beds\t2023\t7\tt\n\t\t\t\n",
     "a/twice named.csv": f"{HEADER}, name ,\nOld,2023,1,t,New,x\n".encode(),
     "a/bad bytes.csv": f"{HEADER}\n".encode() + b"Caf\xe9,2023,1,t",
@@ -240,7 +240,7 @@ def _stored_facts(chance, file_rows):
     records += ['{"5":"1\\u002c5","__value_from__":"5"}', '{"5":"1,5","__value_from__":5}', records[0] + "x"]
     columns = {
         "category": ["health"] * 4 + ["HÉALTH", "health ", "Tourism"],
-        "element_name": ["Cafés", "CAFES", "Cafés", "Share of " + "🌾" * 32],
+        "element_name": ["Cafés", "CAFES", "Cafe\u0301s", "Share of " + "🌾" * 32],
         "data_year": [*range(2018, 2025)] * 3 + [None, 0, 1899, 1900, 2036, 2037, 20202021],
         "data_value": [None, *map(Decimal, values)],
         "unit": ["m²", "M²", "m2", None],

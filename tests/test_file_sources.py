@@ -13,6 +13,7 @@ from yearbook.queries.reading import detect_file_layouts
 from yearbook.sources.bulk_csv import read_bulk_csv
 from yearbook.sources.files import ALL_FORMATS, file_records, file_verdicts, read_folder, scan_files
 from yearbook.sources.layouts import detect_layouts
+from yearbook.storage.folders import Scratch
 
 FIELDS = {"element": "name", "year": "Ref. year", "value": "value", "unit": "unit"}
 
@@ -45,7 +46,7 @@ def test_a_bulk_file_is_split_over_tasks_and_keeps_its_order(spark, tmp_path, se
     rows = read_bulk_csv(spark, str(tmp_path), "trade", FIELDS, delimiter=";", encoding="latin1")
     assert rows.rdd.getNumPartitions() > 4
 
-    facts = extract_file_rows(rows).facts.orderBy("input_id").collect()
+    facts = extract_file_rows(rows, Scratch(spark)).facts.orderBy("input_id").collect()
     expected = (model.file_fact("trade", f'Café "{n}"', "2024", str(1000 + n), "t", "big + 1%.csv") for n in range(900))
     assert [fact.hash_key for fact in facts] == [fact["hash_key"] for fact in expected]
     assert json.loads(facts[0].raw_json) == {"unit": "t", "name": 'Café "0"', "Ref. year": "2024", "value": "1,000"}
@@ -61,13 +62,13 @@ def test_a_bulk_file_must_have_its_fields_and_even_rows(spark, tmp_path):
 
 def test_layouts_are_told_from_content_alone(spark):
     contents = {
-        "local.txt": "no;unité;valeur;année;nom\n1;t;1,5;2023;Blé dur d'hiver\n2;t;2;2024;Maïs doux\n".encode("latin-1"),
+        "local.txt": "no;unité;valeur;année;nom\n1;t;1,5;2023;Blé d'hiver\n2;t;2;2024;Maïs doux\n".encode("latin-1"),
         "bare": b'Ward beds|FY 2021|"1,204"|beds\nMidwives in post|2022|88|\n',
         "book.csv": xlsx_of([["a", "b", "c", "d"], [2023, 7.5, "%", "Share of pupils"]]),
         "cut.csv": b"a,b\n1,2\n3",
         "empty.csv": b"",
     }
-    files = table_of(spark, "source_files", [{"file_path": path, "file_bytes": data} for path, data in contents.items()])
+    files = spark.createDataFrame(list(contents.items()), "file_path string, file_bytes binary")
     assert_rows(
         detect_layouts(files).drop("column_names", "column_types"),
         [

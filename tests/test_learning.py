@@ -23,7 +23,8 @@ def points_of(spark, series):
         for source, name, unit, first_year, values in series
         for year, value in enumerate(values, first_year)
     ]
-    return series_points(table_of(spark, "stored_facts", [stored_fact(n, **fact) for n, fact in enumerate(facts)]), 2026)
+    rows = [stored_fact(number, **fact) for number, fact in enumerate(facts)]
+    return series_points(table_of(spark, "stored_facts", rows), 2026)
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "large_tables"], indirect=True)

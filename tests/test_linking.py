@@ -33,7 +33,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, links_per_t
     links = [(node, node + 1) for node in range(500)] + [(1_000, node) for node in range(1_001, 1_400)]
     links += [tuple(chance.sample(range(2_000, 2_300), 2)) for _ in range(140)] + [(7, 7), (8, 7)]
     found = defaultdict(list)
-    for node, component in connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task).collect():
+    components = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task)
+    for node, component in components.collect():
         found[component].append(node)
     expected = groups_of({node for link in links for node in link}, links)
     assert all(sorted(nodes) == sorted(expected[component]) for component, nodes in found.items())

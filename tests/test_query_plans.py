@@ -43,7 +43,8 @@ def test_work_on_single_rows_needs_no_shuffle(plan_of, query):
 
 
 @pytest.mark.parametrize(
-    "query", [staging.union_sources, reading.decode_json_column, reading.project_nested_fields, checks.audit_misread_numbers]
+    "query",
+    [staging.union_sources, reading.decode_json_column, reading.project_nested_fields, checks.audit_misread_numbers],
 )
 def test_each_record_is_parsed_once(plan_of, query):
     assert plan_of(query).count("parseJson") == 1

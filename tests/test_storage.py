@@ -72,7 +72,7 @@ def test_a_growing_table_keeps_one_row_per_key_even_if_rows_change_their_source(
     chance, expected = random.Random(3), {}
     for run in range(5):
         ids = chance.sample(range(150), 30)
-        changes = {id_: (id_, chance.choice([None, "a", "a", "b", "c", "d"]), chance.choice([None, run])) for id_ in ids}
+        changes = {id_: (id_, chance.choice([None, *"aabcd"]), chance.choice([None, run])) for id_ in ids}
         table.merge(spark.createDataFrame(list(changes.values()), ENTRIES), replace_entries, str(run))
         assert_rows(table.read(before_run=str(run)), expected.values())
         expected |= changes

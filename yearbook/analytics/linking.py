@@ -30,9 +30,8 @@ def link_sources(facts: DataFrame) -> DataFrame:
     """
     attributed = facts.where(F.col("source_ref").isNotNull())
     figure = digest(fold("element_name"), fold("unit"), F.col("data_year"), F.col("data_value"))
-    reports = attributed.where(F.col("data_year").isNotNull() & (F.col("data_value") != 0)).select(
-        figure.alias("figure"), "source_ref"
-    )
+    telling = attributed.where(F.col("data_year").isNotNull() & (F.col("data_value") != 0))
+    reports = telling.select(figure.alias("figure"), "source_ref").distinct()
     shared = (
         reports.groupBy("figure")
         .agg(F.min("source_ref").alias("first_ref"), F.max("source_ref").alias("last_ref"))

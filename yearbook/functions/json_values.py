@@ -59,13 +59,16 @@ def scalar_text(value: Column) -> Column:
     )
 
 
-def field_value(fields: Column, name: Column) -> Column:
-    """The value that a field name selects from the top-level ``fields`` of a record.
+def field_texts(fields: Column, names: Column) -> Column:
+    """For each of an array of field names, the ``scalar_text`` that it selects from a record's top-level ``fields``.
 
-    The name is a literal key if the record has one. Otherwise it is a dotted path, whose numeric steps index
-    arrays. A missing step, and a null or empty name, give null.
+    A name is a literal key if the record has one. Otherwise it is a dotted path, whose numeric steps index arrays.
+    A missing step, and a null or empty name, give null.
     """
+    return F.transform(F.transform(names, lambda name: _field_value(fields, name)), scalar_text)
 
+
+def _field_value(fields: Column, name: Column) -> Column:
     def descend(node: Column, step: Column) -> Column:
         index = F.when(step.rlike(r"\A[0-9]+\z"), step.try_cast("int"))
         return F.coalesce(node.try_cast(FIELDS)[step], F.get(node.try_cast(ENTRIES), index))
@@ -73,8 +76,3 @@ def field_value(fields: Column, name: Column) -> Column:
     steps = F.split(name, r"\.")
     nested = F.aggregate(F.slice(steps, 2, F.size(steps)), fields[steps[0]], descend)
     return F.when(name != "", F.coalesce(fields[name], F.when(name.contains("."), nested)))
-
-
-def entry_count(collection: Column) -> Column:
-    """The size of a map or array, and null for null whatever the session's SQL dialect."""
-    return F.nullif(F.size(collection), F.lit(-1))

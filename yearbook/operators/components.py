@@ -1,6 +1,6 @@
 """Connected components of a graph that is given as a table of links.
 
-The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 In each pass every node merges into that of its neighbours and itself which comes first in a fresh pseudo-random
 order. The graph shrinks by a constant factor per pass however long its chains are, and a hub's links are only ever
 aggregated or joined, never gathered in one task.

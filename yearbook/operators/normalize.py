@@ -8,7 +8,7 @@ load is given by ``source_id``, ``input_id`` (the row or record) and ``key_pos``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.json_values import FIELDS, field_value, scalar_text, with_parsed_json
+from yearbook.functions.json_values import FIELDS, field_texts, scalar_text, with_parsed_json
 from yearbook.functions.numbers import leading_integer, leading_number, stripped_integer, stripped_number
 from yearbook.functions.text import clean_text, is_blank
 from yearbook.operators.fingerprint import with_fingerprint
@@ -82,7 +82,7 @@ def facts_from_records(paired_records: DataFrame, input_id: str = "record_id") -
     facts = cells.where(is_long | captured_year.isNotNull()).withColumns(
         {
             "year_text": F.when(is_long, F.col("year_text")).otherwise(captured_year),
-            "cell_text": scalar_text(F.col("cell")),
+            "value_text": F.when(is_long, F.col("value_text")).otherwise(scalar_text(F.col("cell"))),
             "raw_json": F.when(is_long, F.col("record_json")).otherwise(_record_with_value_from()),
             "source_type": F.lit(API),
             "source_ref": F.col("resource_id"),
@@ -90,45 +90,47 @@ def facts_from_records(paired_records: DataFrame, input_id: str = "record_id") -
             "key_pos": F.coalesce(F.array_position("ordered_keys", F.col("year_key")), F.lit(0)).cast("int"),
         }
     )
-    numbers = {"data_year": leading_integer("year_text"), "data_value": leading_number("cell_text")}
+    numbers = {"data_year": leading_integer("year_text"), "data_value": leading_number("value_text")}
     return with_fingerprint(facts.withColumns(numbers))
 
 
 def _with_mapped_fields(paired_records: DataFrame) -> DataFrame:
     """Parse each record once and read what all its facts share."""
-    fields = F.col("fields")
     is_long, is_wide = F.col("layout") == LONG, F.col("layout") == WIDE
-    mapped = with_parsed_json(paired_records, "record_json", "fields", FIELDS).withColumns(
+    names = {
+        "element": F.col("element_field"),
+        "year": F.when(is_long, F.col("year_field")),
+        "value": F.when(is_long, F.col("value_field")),
+        "unit": F.col("unit_field"),
+        "fallback_unit": F.when(is_wide, FALLBACK_UNIT_FIELD),
+    }
+    text = {role: F.col("texts")[index] for index, role in enumerate(names)}
+    parsed = with_parsed_json(paired_records, "record_json", "fields", FIELDS).withColumns(
         {
-            "element_cell": field_value(fields, F.col("element_field")),
-            "unit_cell": field_value(fields, F.col("unit_field")),
-            "year_cell": F.when(is_long, field_value(fields, F.col("year_field"))),
-            "value_cell": F.when(is_long, field_value(fields, F.col("value_field"))),
-            "fallback_unit_cell": F.when(is_wide, fields[FALLBACK_UNIT_FIELD]),
+            "texts": field_texts(F.col("fields"), F.array(*names.values())),
+            "year_pattern": F.when(is_wide, F.col("year_column_regex")),
             "unclosed_record": F.when(is_wide, F.regexp_extract("record_json", r"(?s)\A(.*)\}", 1)),
             # Parsed objects list their keys alphabetically, but a load counts cells in the order of the text.
             "ordered_keys": F.when(is_wide, F.json_object_keys("record_json")),
         }
     )
-    unit = F.coalesce(scalar_text(F.col("unit_cell")), scalar_text(F.col("fallback_unit_cell")))
-    return mapped.withColumns(
+    return parsed.withColumns(
         {
-            "element_name": clean_text(scalar_text(F.col("element_cell"))),
-            "unit": clean_text(unit),
-            "year_text": scalar_text(F.col("year_cell")),
-            "year_pattern": F.when(is_wide, F.col("year_column_regex")),
+            "element_name": clean_text(text["element"]),
+            "year_text": text["year"],
+            "value_text": text["value"],
+            "unit": clean_text(F.coalesce(text["unit"], text["fallback_unit"])),
         }
     )
 
 
 def _one_row_per_cell(records: DataFrame) -> DataFrame:
-    """Explode a wide record into its entries and a long one into its value.
+    """Explode a wide record into its entries, and keep a long one as a single row without a key.
 
     Records without an element are dropped here and not by a filter, which Spark would push below the parser and so
     parse every record again.
     """
-    only_value = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.col("value_cell").alias("value")))
-    entries = F.when(F.col("layout") == LONG, only_value).otherwise(F.map_entries("fields"))
+    entries = F.when(F.col("layout") == LONG, F.array(F.lit(None))).otherwise(F.map_entries("fields"))
     return records.select("*", F.inline(F.when(F.col("element_name").isNotNull(), entries)).alias("year_key", "cell"))
 
 

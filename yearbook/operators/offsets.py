@@ -18,7 +18,7 @@ def with_start_offset(resources: DataFrame, checkpoints: DataFrame | None) -> Da
     saved = checkpoints.where(F.col("source_type") == API).select(
         F.col("source_ref").alias("resource_id"), F.col("last_offset").alias("start_offset")
     )
-    return resources.join(saved, "resource_id", "left").fillna({"start_offset": 0})
+    return lookup_join(resources, saved, "resource_id", "left").fillna({"start_offset": 0})
 
 
 def next_offsets(records: DataFrame) -> DataFrame:
@@ -26,6 +26,11 @@ def next_offsets(records: DataFrame) -> DataFrame:
     return records.groupBy("resource_id").agg((F.max("row_pos") + 1).alias("next_offset"))
 
 
+def reached_offsets(sources: DataFrame) -> DataFrame:
+    """The ``next_offset`` of each resource that these sources of a load have advanced."""
+    return sources.select(F.col("source_ref").alias("resource_id"), "next_offset").dropna().distinct()
+
+
 def save_offsets(checkpoints: DataFrame, offsets: DataFrame, saved_at: datetime) -> DataFrame:
     """The checkpoints after saving one ``next_offset`` per ``resource_id``, even one smaller than the old offset."""
     saved = offsets.select(

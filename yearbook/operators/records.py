@@ -5,15 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.json_values import (
-    ENTRIES,
-    FIELDS,
-    entry_count,
-    field_value,
-    json_kind,
-    scalar_text,
-    with_parsed_json,
-)
+from yearbook.functions.json_values import ENTRIES, FIELDS, field_texts, json_kind, with_parsed_json
 from yearbook.functions.text import is_blank
 from yearbook.operators.skew import lookup_join
 from yearbook.storage.folders import materialize
@@ -26,7 +18,7 @@ def decode_json(rows: DataFrame, text_column: str, default: str = "{}") -> DataF
     collections without entries are empty; 0 and false are not.
     """
     value, kind = F.col("_value"), F.col("json_kind")
-    entries = F.coalesce(entry_count(value.try_cast(FIELDS)), entry_count(value.try_cast(ENTRIES)))
+    entries = F.coalesce(F.array_size(F.map_keys(value.try_cast(FIELDS))), F.array_size(value.try_cast(ENTRIES)))
     is_empty = F.when(kind == "string", is_blank(value.try_cast("string"))).otherwise(
         (kind == "null") | F.col("entry_count").eqNullSafe(0)
     )
@@ -44,9 +36,9 @@ def project_fields(rows: DataFrame, text_column: str, fields: Mapping[str, str])
     """Add one text column for each entry of ``fields``, which maps column names to keys or dotted paths."""
     return (
         with_parsed_json(rows, text_column, "_fields", FIELDS)
-        .withColumns({column: field_value(F.col("_fields"), F.lit(name)) for column, name in fields.items()})
-        .withColumns({column: scalar_text(F.col(column)) for column in fields})
-        .drop("_fields")
+        .withColumn("_texts", field_texts(F.col("_fields"), F.lit(list(fields.values()))))
+        .withColumns({column: F.col("_texts")[index] for index, column in enumerate(fields)})
+        .drop("_fields", "_texts")
     )
 
 

@@ -18,11 +18,25 @@ _SIZE_BUCKETS = 65_536
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows with a possibly hot key to a table with few rows per key.
 
-    Spark broadcasts the lookup if it is small, and otherwise splits hot partitions at run time. It can split only
-    if both sides come straight from a shuffle, which an aggregate or join on the same key does not. Rebalancing
-    the lookup makes sure that it does.
+    Spark broadcasts the lookup if it is small, and otherwise splits hot partitions at run time. It gives up that
+    split if it can save a shuffle instead, because the step before or after the join groups by the same key. Here
+    it is kept from seeing that.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return _forget_partitioning(rows.join(_forget_partitioning(lookup, keys), keys, how), keys)
+
+
+def _forget_partitioning(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The same rows. Spark takes keys that come out of a generator for new columns."""
+    return rows.select(F.inline(F.array(F.struct(*keys))), *(name for name in rows.columns if name not in keys))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows over all shuffle partitions before costly work such as parsing.
+
+    Left to itself, Spark merges partitions by their compressed size, which says little about that work.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def first_per_group(

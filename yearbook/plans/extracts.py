@@ -1,5 +1,6 @@
 """The reading half of a load: each kind of input becomes an ``Extract``, and all extracts are stored alike."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,8 +13,9 @@ from yearbook.operators.offsets import next_offsets, with_start_offset
 from yearbook.operators.skew import lookup_join
 from yearbook.schemas import FILE
 from yearbook.sources.definitions import identify_api_sources, identify_file_sources, with_layout
-from yearbook.sources.files import VALID, file_records, file_verdicts
-from yearbook.sources.responses import page_records, resource_outcomes
+from yearbook.sources.files import VALID, file_records, file_verdicts, scan_files
+from yearbook.sources.responses import page_records, parse_pages, resource_outcomes
+from yearbook.storage.folders import Scratch
 
 SOURCE_COLUMNS = [*SOURCE_KEY, "category", "error_message", "next_offset"]
 FACT_COLUMNS = [
@@ -36,7 +38,8 @@ class Extract:
 
     Attributes:
         sources: One row per source, with an ``error_message`` if it failed and a ``next_offset`` if it advanced.
-        facts: The facts of the sources that did not fail, repeats and unstorable ones included.
+            It comes from a written table and is cheap to read.
+        facts: The facts of the sources that did not fail, repeats and unstorable ones included. Not yet computed.
     """
 
     sources: DataFrame
@@ -47,40 +50,35 @@ class Extract:
         return Extract(self.sources.union(other.sources), self.facts.union(other.facts))
 
 
-def extract_pages(definitions: DataFrame, pages: DataFrame, checkpoints: DataFrame | None) -> Extract:
-    """Read API sources from parsed responses, each from its saved offset."""
-    return _extract_api(definitions, page_records(pages), "row_pos", resource_outcomes(pages), checkpoints)
+def extract_responses(
+    definitions: DataFrame, responses: DataFrame, checkpoints: DataFrame | None, scratch: Scratch
+) -> Extract:
+    """Read API sources from their responses, each from its saved offset."""
+    pages = scratch.keep(parse_pages(responses))
+    sources = scratch.keep(_api_sources(definitions, resource_outcomes(pages), checkpoints))
+    return _extract(sources, _api_facts(page_records(pages), sources, "row_pos"))
 
 
-def extract_records(definitions: DataFrame, records: DataFrame, checkpoints: DataFrame | None) -> Extract:
+def extract_records(
+    definitions: DataFrame, records: DataFrame, checkpoints: DataFrame | None, scratch: Scratch
+) -> Extract:
     """Read API sources from harvested records, each from its saved offset. Refetched records all count."""
     outcomes = next_offsets(records).select(
         "resource_id", F.col("next_offset").alias("end_offset"), _null("error_message", "string")
     )
-    return _extract_api(definitions, records, "record_id", outcomes, checkpoints)
-
-
-def _extract_api(
-    definitions: DataFrame, records: DataFrame, input_id: str, outcomes: DataFrame, checkpoints: DataFrame | None
-) -> Extract:
-    planned = with_start_offset(with_layout(identify_api_sources(definitions)), checkpoints)
-    error = F.coalesce(F.concat(F.lit("Invalid definition: "), "problem"), "error_message")
-    has_loaded = F.col("error_message").isNull()
-    next_offset = F.when(has_loaded & (F.col("end_offset") > F.col("start_offset")), F.col("end_offset"))
-    sources = lookup_join(planned, outcomes, "resource_id", "left").withColumn("error_message", error)
-    paired = lookup_join(records, sources.where(has_loaded), "resource_id")
-    facts = facts_from_records(paired.where(F.col("row_pos") >= F.col("start_offset")), input_id)
-    return _extract(sources.withColumn("next_offset", next_offset), facts)
+    sources = scratch.keep(_api_sources(definitions, outcomes, checkpoints))
+    return _extract(sources, _api_facts(records, sources, "record_id"))
 
 
-def extract_files(blocks: DataFrame) -> Extract:
-    """Read file sources from the blocks of ``scan_files``. A file that is not valid fails as a whole."""
+def extract_files(definitions: DataFrame, files: DataFrame, formats: Collection[str], scratch: Scratch) -> Extract:
+    """Read file sources, each in full. A file that is not valid fails as a whole."""
+    blocks = scratch.keep(scan_files(definitions, files, formats))
     records = identify_file_sources(file_records(blocks.where(F.col("verdict") == VALID)))
     sources = identify_file_sources(file_verdicts(blocks)).select("*", _null("next_offset", "bigint"))
     return _extract(sources, facts_from_cells(records.withColumnRenamed("row_no", "input_id")))
 
 
-def extract_file_rows(file_rows: DataFrame) -> Extract:
+def extract_file_rows(file_rows: DataFrame, scratch: Scratch) -> Extract:
     """Read bulk files that are already split into cells. Each file name is a source."""
     files = file_rows.select("file_name", "category").distinct().groupBy("file_name")
     sources = files.agg(F.min("category").alias("category")).select(
@@ -91,7 +89,23 @@ def extract_file_rows(file_rows: DataFrame) -> Extract:
         _null("error_message", "string"),
         _null("next_offset", "bigint"),
     )
-    return _extract(sources, facts_from_file_rows(file_rows))
+    return _extract(scratch.keep(sources), facts_from_file_rows(file_rows))
+
+
+def _api_sources(definitions: DataFrame, outcomes: DataFrame, checkpoints: DataFrame | None) -> DataFrame:
+    planned = with_start_offset(with_layout(identify_api_sources(definitions)), checkpoints)
+    error = F.coalesce(F.concat(F.lit("Invalid definition: "), "problem"), "error_message")
+    has_advanced = F.col("error_message").isNull() & (F.col("end_offset") > F.col("start_offset"))
+    return (
+        planned.join(outcomes, "resource_id", "left")
+        .withColumn("error_message", error)
+        .withColumn("next_offset", F.when(has_advanced, F.col("end_offset")))
+    )
+
+
+def _api_facts(records: DataFrame, sources: DataFrame, input_id: str) -> DataFrame:
+    paired = lookup_join(records, sources.where(F.col("error_message").isNull()), "resource_id")
+    return facts_from_records(paired.where(F.col("row_pos") >= F.col("start_offset")), input_id)
 
 
 def _extract(sources: DataFrame, facts: DataFrame) -> Extract:

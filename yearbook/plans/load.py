@@ -13,14 +13,13 @@ from yearbook.concurrency import run_together
 from yearbook.operators.merge import SOURCE_KEY
 from yearbook.operators.offsets import with_start_offset
 from yearbook.operators.selection import is_since
-from yearbook.plans.extracts import Extract, extract_files, extract_pages
+from yearbook.plans.extracts import Extract, extract_files, extract_responses
 from yearbook.plans.options import ALL, SINGLE, LoadOptions
 from yearbook.plans.store import Load, store_extract
 from yearbook.schemas import API, FILE
 from yearbook.sources.definitions import identify_api_sources, identify_file_sources
-from yearbook.sources.files import DEFAULT_FORMATS, scan_files
+from yearbook.sources.files import DEFAULT_FORMATS
 from yearbook.sources.portal import Portal, harvest
-from yearbook.sources.responses import parse_pages
 from yearbook.storage.folders import Scratch
 from yearbook.storage.warehouse import Run, Warehouse
 
@@ -47,7 +46,7 @@ class ApiSources:
             responses = harvest(with_start_offset(resources, checkpoints), self.responses, scratch)
         else:
             responses = self.responses.join(resources, "resource_id", "left_semi")
-        return extract_pages(chosen, scratch.keep(parse_pages(responses)), checkpoints)
+        return extract_responses(chosen, responses, checkpoints, scratch)
 
 
 @dataclass(frozen=True)
@@ -66,7 +65,7 @@ class FileSources:
 
     def extract(self, chosen: DataFrame, _checkpoints: DataFrame | None, scratch: Scratch) -> Extract:
         """Read the chosen definitions. Files have no checkpoints: each is read in full."""
-        return extract_files(scratch.keep(scan_files(chosen, self.files, self.formats)))
+        return extract_files(chosen, self.files, self.formats, scratch)
 
 
 Sources = ApiSources | FileSources

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from yearbook.concurrency import run_together
 from yearbook.functions.times import utc_now
 from yearbook.operators.merge import SOURCE_KEY, count_outcomes
+from yearbook.operators.offsets import reached_offsets
 from yearbook.operators.quarantine import with_reject_reason
 from yearbook.operators.run_log import end_events, start_events
 from yearbook.operators.selection import first_facts, is_since
@@ -62,20 +63,18 @@ def write_facts(
     All sources go through one merge, with the result of loading them one after another.
     """
     runs = _runs_before_stop(extract.sources) if options.stop_on_failure else F.lit(True)
+    status = F.when(~runs, NOT_RUN).when(F.col("error_message").isNotNull(), FAILED).otherwise(COMPLETED)
+    sources = extract.sources.withColumns({"status": status, "error_message": F.when(runs, F.col("error_message"))})
 
-    def log_start() -> DataFrame:
-        status = F.when(~runs, NOT_RUN).when(F.col("error_message").isNotNull(), FAILED).otherwise(COMPLETED)
-        outcome = {"status": status, "error_message": F.when(runs, F.col("error_message"))}
-        sources = scratch.keep(extract.sources.withColumns(outcome))
+    def log_start() -> None:
         warehouse.log(start_events(_attempted(sources), run.loaded_at), run, "start")
-        return sources
 
     def stage_facts() -> tuple[DataFrame, DataFrame]:
         produced = scratch.keep(with_reject_reason(extract.facts.where(runs)))
         recent = produced.where(is_since(options.since_year))
         return produced, scratch.keep(first_facts(recent, SOURCE_KEY, options.limit)) if options.limit else recent
 
-    sources, (produced, kept) = run_together(warehouse.spark, log_start, stage_facts)
+    _, (produced, kept) = run_together(warehouse.spark, log_start, stage_facts)
 
     def save_report() -> None:
         # Counted against the table as this run first found it, so that a replay reports the same figures.
@@ -89,9 +88,8 @@ def write_facts(
 
 def finish(load: Load) -> None:
     """Save the offsets of the API sources that advanced, then log how each source ended."""
-    advanced = load.report.where((F.col("status") == COMPLETED) & F.col("next_offset").isNotNull())
-    if load.options.moves_checkpoints and not advanced.isEmpty():
-        offsets = advanced.select(F.col("source_ref").alias("resource_id"), "next_offset").distinct()
+    offsets = reached_offsets(load.report.where(F.col("status") == COMPLETED))
+    if load.options.moves_checkpoints and not offsets.isEmpty():
         load.warehouse.save_offsets(offsets, load.run)
     load.warehouse.log(end_events(_attempted(load.report), load.run.ended_at or utc_now()), load.run, "end")
 

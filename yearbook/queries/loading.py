@@ -108,8 +108,8 @@ def resume_api_load(spark: SparkSession, tables: str) -> DataFrame:
     definitions, records = read_table(spark, tables, "api_sources"), read_for_parsing(spark, tables, "api_records")
     for hour, finishes in enumerate((False, True, True)):
         warehouse = continued_warehouse(spark, tables, folder)
-        extract = extract_records(definitions, records, warehouse.checkpoints.read())
         with Scratch(spark) as scratch:
+            extract = extract_records(definitions, records, warehouse.checkpoints.read(), scratch)
             load = write_facts(extract, warehouse, run_at(LOAD_TIME + timedelta(hours=hour)), scratch)
         if finishes:
             finish(load)
@@ -122,7 +122,7 @@ def scheduled_file_reload(spark: SparkSession, tables: str, first_run: datetime
     rows = read_for_parsing(spark, tables, "file_rows")
     for moment, landed in ((first_run, rows.where(F.col("landed_at") < timestamp(first_run))), (LOAD_TIME, rows)):
         with Scratch(spark) as scratch:
-            store_extract(extract_file_rows(landed), warehouse, run_at(moment), scratch)
+            store_extract(extract_file_rows(landed, scratch), warehouse, run_at(moment), scratch)
     return written_facts(warehouse)
 
 

@@ -10,15 +10,17 @@ from yearbook.sources import files, layouts, responses
 from yearbook.sources.blocks import CSV, XLSX
 from yearbook.sources.definitions import validate_definitions
 from yearbook.sources.tables import read_for_parsing, read_table
-from yearbook.storage.folders import materialize
+from yearbook.storage.folders import Scratch, materialize
 
 logger = logging.getLogger(__name__)
 
+_MAX_LOGGED_PROBLEMS = 100
+
 
 def read_api_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Turn saved responses into positioned records, past retries and overlaps. Failed resources are only logged."""
     records, failures = responses.read_responses(read_for_parsing(spark, tables, "api_responses"))
-    log_problems(failures.select(F.format_string("Resource %s: %s", "resource_id", "error_message")))
+    _report_problems(failures.select(F.format_string("Resource %s: %s", "resource_id", "error_message")))
     key_count = F.array_size(F.array_distinct(F.json_object_keys("record_json")))
     return records.select("resource_id", "row_pos", "response_id", key_count.alias("key_count"), "record_json")
 
@@ -77,15 +79,20 @@ def read_mapped_cells(definitions: DataFrame, dropped: DataFrame, file_format: s
     """The four mapped cells of each record in the configured files of one format. Unreadable files are logged."""
     of_format = files.extension("file_path") == file_format
     blocks = materialize(files.scan_files(definitions.where(of_format), dropped.where(of_format), [file_format]))
-    log_problems(files.file_verdicts(blocks).where(F.col("verdict") == files.UNREADABLE).select("error_message"))
+    _report_problems(files.file_verdicts(blocks).where(F.col("verdict") == files.UNREADABLE).select("error_message"))
     return files.file_records(blocks).drop("file_path", "category", "raw_json")
 
 
-def log_problems(messages: DataFrame) -> None:
-    """Log a warning for each row of a one-column table, fetching one partition at a time."""
-    for (message,) in messages.toLocalIterator(prefetchPartitions=True):
+def _report_problems(messages: DataFrame) -> None:
+    """Log a warning for each row of a one-column table. If there are too many, write them all and log where."""
+    first = messages.head(_MAX_LOGGED_PROBLEMS + 1)
+    for (message,) in first[:_MAX_LOGGED_PROBLEMS]:
         logger.warning("%s", message)
+    if len(first) > _MAX_LOGGED_PROBLEMS:
+        path = f"{Scratch(messages.sparkSession).folder}/problems"
+        messages.write.text(path)
+        logger.warning("There are more problems. The full list is in %s", path)
 
 
 def _definitions_and_files(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables, "file_sources"), read_for_parsing(spark, tables, "source_files")
+    return read_table(spark, tables, "file_sources"), read_table(spark, tables, "source_files")

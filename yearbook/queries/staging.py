@@ -62,7 +62,7 @@ def attach_lineage(spark: SparkSession, tables: str) -> DataFrame:
         "source_id",
         "record_id",
         F.col("year_key").alias("value_from"),
-        F.when(F.col("layout") == WIDE, F.col("cell_text")).alias("cell_text"),
+        F.when(F.col("layout") == WIDE, F.col("value_text")).alias("cell_text"),
         F.array_size(F.array_distinct(F.json_object_keys("raw_json"))).alias("key_count"),
         "raw_json",
     )

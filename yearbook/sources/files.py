@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.operators.skew import spread
 from yearbook.sources.blocks import CSV, XLS, XLSX, Rows, checked_rows, split_into_blocks
 from yearbook.sources.definitions import ROLES
 from yearbook.sources.formats import UnreadableFile
@@ -85,11 +86,16 @@ def scan_files(definitions: DataFrame, files: DataFrame, formats: Collection[str
     ``file_verdicts`` or ``file_records``, and keep them in a written table if both are needed.
     """
     file_format = F.when(extension("file_path").isin(*formats), extension("file_path"))
-    paired = definitions.join(files.select("file_path", "file_bytes"), "file_path", "left").withColumns(
-        {"is_present": F.col("file_bytes").isNotNull(), "file_format": file_format}
+    # A left join could only broadcast the files, never the definitions.
+    present = files.select("file_path", "file_bytes").join(definitions, "file_path")
+    absent = definitions.join(files, "file_path", "left_anti")
+    paired = (
+        present.unionByName(absent, allowMissingColumns=True)
+        .withColumns({"is_present": F.col("file_bytes").isNotNull(), "file_format": file_format})
+        .select(*_DEFINITION.names, "csv_delimiter", "csv_header", "csv_encoding", "file_bytes")
     )
-    needed = paired.select(*_DEFINITION.names, "csv_delimiter", "csv_header", "csv_encoding", "file_bytes")
-    blocks = split_into_blocks(needed, _read_as_defined, pa.unify_schemas([_DEFINITION, _FINDINGS]))
+    columns = pa.unify_schemas([_DEFINITION, _FINDINGS])
+    blocks = split_into_blocks(spread(paired, "source_id"), _read_as_defined, columns)
     absent_roles = F.concat_ws(",", *(F.when(_field_position(role).isNull(), role) for role in ROLES))
     verdict = (
         F.when(~F.col("is_present"), "missing")

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.json_values import ENTRIES, with_parsed_json
-from yearbook.operators.skew import lookup_join
-from yearbook.session import shuffle_partitions
+from yearbook.operators.skew import lookup_join, spread
 from yearbook.storage.folders import materialize
 
 ENVELOPE = "result struct<records: array<string>>"
@@ -81,9 +80,9 @@ def page_records(pages: DataFrame) -> DataFrame:
     """One record per resource and position. Where responses overlap, the later one wins."""
     entries = pages.select("resource_id", "response_id", "page_offset", F.posexplode("records").alias("index", "text"))
     positioned = entries.withColumn("row_pos", F.col("page_offset") + F.col("index"))
-    # Spark would merge these partitions by their compressed size, which says little about the parsing that follows.
-    by_position = positioned.repartition(shuffle_partitions(pages.sparkSession), "row_pos", "resource_id")
-    return by_position.groupBy("row_pos", "resource_id").agg(
+    position = ("row_pos", "resource_id")
+    by_position = spread(positioned, *position).groupBy(*position)
+    return by_position.agg(
         F.max("response_id").alias("response_id"), F.max_by("text", "response_id").alias("record_json")
     )
 

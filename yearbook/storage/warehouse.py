@@ -56,8 +56,7 @@ class Warehouse:
 
     def create_tables(self) -> None:
         """Create the fact, checkpoint and run log tables where they are absent."""
-        for table in (self.facts, self.checkpoints, self.run_log):
-            table.create()
+        run_together(self.spark, self.facts.create, self.checkpoints.create, self.run_log.create)
 
     def add_facts(self, checked: DataFrame, run: Run) -> None:
         """Merge the checked facts without a reject reason, and quarantine the others unless they already are.

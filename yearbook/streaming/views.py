@@ -1,8 +1,6 @@
 """Summary tables that stay current as rows stream in.
 
-Each is a streaming aggregate without a watermark, so no row is too late. Their running state lives in Spark's state
-store and survives restarts. It has one entry per element or figure, so a large warehouse needs the RocksDB store,
-which ``yearbook.session`` selects.
+None has a watermark, so no row is too late, and all go on from their saved state after a restart.
 """
 
 from functools import partial
@@ -13,21 +11,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yearbook.audits.runs import daily_activity
 from yearbook.functions.text import fold
-from yearbook.operators.merge import upsert
 from yearbook.operators.normalize import facts_from_file_rows
 from yearbook.operators.quarantine import accepted_facts, with_reject_reason
 from yearbook.operators.reconcile import figure_key
 from yearbook.schemas import VALUE_TYPE
+from yearbook.session import preferred_settings
 from yearbook.storage.folders import Scratch
 from yearbook.storage.tables import MergeTable, Table
 from yearbook.storage.warehouse import Run
 from yearbook.streaming.batches import StreamOptions, start_stream
 
+# For state with one entry per element and year, which would outgrow the executors' memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_SALTS = 1_024
+
 _TRENDS = "data_year int, category string, record_count bigint, unique_elements bigint, last_update timestamp_ntz"
 _CURRENT_VALUES = f"""
     figure_key binary, row_id bigint, category string, element_name string, unit string, source_ref string,
     data_year int, data_value {VALUE_TYPE}, landed_at timestamp_ntz, reports bigint
 """
+# The first two decide which fact is current.
+_CURRENT_FACT = ("landed_at", "row_id", "category", "element_name", "unit", "source_ref", "data_year", "data_value")
 _DAILY_ACTIVITY = """
     event_day date, source_type string, started_events bigint, completed_events bigint, failed_events bigint,
     new_records bigint, updated_records bigint, failure_rate double
@@ -55,7 +64,10 @@ def maintain_trends(facts: DataFrame, table: Table, options: StreamOptions) -> S
     Streams have no exact distinct count, so first sightings of an element flow into the aggregate as extra rows.
     """
     dated = facts.where(F.col("data_year").isNotNull()).withColumn("category_key", fold("category"))
-    first_sightings = dated.select("data_year", "category_key", fold("element_name").alias("element_key")).distinct()
+    salt = F.pmod(F.hash("hash_key"), F.lit(_SALTS)).alias("salt")
+    sightings = dated.select("data_year", "category_key", fold("element_name").alias("element_key"), salt)
+    # A stream removes repeats only after shuffling them, so a very common element is first thinned out in parts.
+    first_sightings = sightings.distinct().drop("salt").distinct()
     trends = (
         dated.select("data_year", "category_key", "category", "updated_at")
         .unionByName(first_sightings, allowMissingColumns=True)
@@ -67,20 +79,33 @@ def maintain_trends(facts: DataFrame, table: Table, options: StreamOptions) -> S
             F.max("updated_at").alias("last_update"),
         )
     )
-    return start_stream(trends, partial(_replace, table), options, "complete")
+    with preferred_settings(facts.sparkSession, _STATE_ON_DISK):
+        return start_stream(trends, partial(_replace, table), options, "complete")
 
 
 def maintain_current_values(file_rows: DataFrame, table: MergeTable, options: StreamOptions) -> StreamingQuery:
-    """Keep the figure that landed last for every indicator and year. An older one that arrives late loses."""
-    facts = accepted_facts(with_reject_reason(facts_from_file_rows(file_rows))).where(F.col("data_year").isNotNull())
-    fact = F.struct("landed_at", "row_id", "category", "element_name", "unit", "source_ref", "data_year", "data_value")
-    figures = facts.groupBy(figure_key()).agg(F.max(fact).alias("current"), F.count("*").alias("reports"))
-    replace_changed = partial(upsert, keys=["figure_key"], refreshed=table.schema.names)
+    """Keep the figure that landed last for every indicator and year. An older one that arrives late loses.
+
+    A streaming aggregate would hold a second copy of the whole table, so the table itself is the state.
+    """
+    facts = with_reject_reason(facts_from_file_rows(file_rows)).select(*_CURRENT_FACT, "reject_reason")
 
-    def write(changed: DataFrame, run: Run, scratch: Scratch) -> None:
-        table.merge(scratch.keep(changed), replace_changed, run.run_id)
+    def write(batch: DataFrame, run: Run, scratch: Scratch) -> None:
+        dated = accepted_facts(scratch.keep(batch)).where(F.col("data_year").isNotNull())
+        table.merge(dated.select(figure_key(), *_CURRENT_FACT, F.lit(1).alias("reports")), _add_reports, run.run_id)
 
-    return start_stream(figures.select("figure_key", "current.*", "reports"), write, options, "update")
+    return start_stream(facts, write, options)
+
+
+def _add_reports(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    carried = set(stored.columns) - {"figure_key", "reports", *_CURRENT_FACT}
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(reports.withColumn("is_stored", F.lit(False)))
+    figures = both.groupBy("figure_key").agg(
+        F.max(F.struct(*_CURRENT_FACT)).alias("current"),
+        F.sum("reports").alias("reports"),
+        *(F.max_by(name, "is_stored").alias(name) for name in carried),
+    )
+    return figures.select("figure_key", "current.*", "reports", *carried)
 
 
 def maintain_activity(log: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
