@@ -17,7 +17,8 @@ import pyarrow.parquet as pq
 ROLES = ("element", "year", "value", "unit")
 NOT_JSON = object()
 
-_PADDING = "\t\n\v\f\r\ufeff" + "".join(chr(code) for code in range(0x3001) if unicodedata.category(chr(code))[0] == "Z")
+_SEPARATORS = "".join(chr(code) for code in range(0x3001) if unicodedata.category(chr(code))[0] == "Z")
+_PADDING = "\t\n\v\f\r\N{BYTE ORDER MARK}" + _SEPARATORS
 
 
 def table(folder, name):

@@ -32,6 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _load(request: argparse.Namespace, warehouse: Warehouse) -> int:
+    sources, use_checkpoints = read_config(warehouse.spark, request.config)
     options = LoadOptions(
         mode=request.mode,
         selector=request.source,
@@ -39,9 +40,8 @@ def _load(request: argparse.Namespace, warehouse: Warehouse) -> int:
         since_year=request.since,
         limit=request.limit,
         stop_on_failure=request.stop_on_failure,
-        use_checkpoints=not request.no_checkpoints,
+        use_checkpoints=use_checkpoints and not request.no_checkpoints,
     )
-    sources = read_config(warehouse.spark, request.config)
     if request.dry_run:
         preview = preview_load(sources, warehouse.checkpoints.read(), options)
         preview.orderBy("source_type", "source_id").show(request.rows, truncate=False)
@@ -65,12 +65,18 @@ def _stats(request: argparse.Namespace, warehouse: Warehouse) -> int:
 
 def _sql(request: argparse.Namespace, warehouse: Warehouse) -> int:
     register_views(warehouse.facts.read())
-    for name in ("rejects", "checkpoints", "run_log", "load_reports"):
-        getattr(warehouse, name).read().createOrReplaceTempView(name)
+    for name, table in warehouse.bookkeeping_tables().items():
+        table.read().createOrReplaceTempView(name)
     warehouse.spark.sql(request.statement).show(request.rows, truncate=False)
     return 0
 
 
+def _compact(_request: argparse.Namespace, warehouse: Warehouse) -> int:
+    for folder in warehouse.compact(Run()):
+        print(folder)
+    return 0
+
+
 def _publish(request: argparse.Namespace, warehouse: Warehouse) -> int:
     properties = json.loads(request.properties.read_text(encoding="utf-8")) if request.properties else {}
     written = publish_facts(warehouse.facts.read(), Database(request.url, request.table, properties))
@@ -103,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("stats", _stats, "show the headline figures and the facts per category")
     add("sql", _sql, "query the tables and views").add_argument("statement")
+    add("compact", _compact, "gather small appends, and list the folders that may then be removed")
 
     publish = add("publish", _publish, "deliver the facts to a relational database")
     publish.add_argument("url", help="the database's JDBC URL")

@@ -1,8 +1,8 @@
 """Learn from element names which category an indicator belongs to.
 
 The model is a table of votes by term and category, so it can have any number of either. A term (a word or a pair of
-adjacent words) votes for the categories in which it was seen, in proportion to how often, and the more strongly the
-fewer categories share it. Filler such as "number of" thus counts for little, and "dairy cattle" for much.
+adjacent words) votes for a category by how much more of its names have that category than names do in general.
+Filler such as "number of" thus counts for nothing, and "dairy cattle" for much.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,7 @@ from yearbook.functions.text import fold, words
 from yearbook.operators.skew import lookup_join
 from yearbook.storage.folders import materialize
 
-# Sightings in no particular category that are added to each term, so that a term seen once is not taken as proof.
+# Sightings in an average name that are added to each term, so that a term seen once is not taken as proof.
 _DOUBT = 1.0
 _HELD_OUT_DIGITS = ("0", "1", "2")
 
@@ -25,19 +25,20 @@ def labelled_names(facts: DataFrame) -> DataFrame:
 
 def learn_votes(examples: DataFrame) -> DataFrame:
     """The ``vote`` of each ``term`` for each ``category`` in which the labelled names use it."""
-    uses = examples.select(_terms(), F.col("actual_category").alias("category"))
-    sightings = uses.groupBy("term", "category").count()
+    labelled = examples.withColumnRenamed("actual_category", "category")
+    sizes = labelled.groupBy("category").count()
+    priors = sizes.select("category", (F.col("count") / examples.select(F.count("*")).scalar()).alias("prior"))
+    sightings = labelled.select(_terms(), "category").groupBy("term", "category").count()
     # One row per category in each window, however common the term.
-    of_term = Window.partitionBy("term")
-    shares = sightings.withColumn("share", F.col("count") / (F.sum("count").over(of_term) + _DOUBT))
-    purity = F.sum(F.col("share") ** 2).over(of_term)
-    return shares.select("term", "category", (F.col("share") * purity**2).alias("vote"))
+    totals = sightings.withColumn("total", F.sum("count").over(Window.partitionBy("term")))
+    lift = (F.col("count") - F.col("total") * F.col("prior")) / (F.col("total") + _DOUBT)
+    return lookup_join(totals, priors, "category").where(lift > 0).select("term", "category", (lift**2).alias("vote"))
 
 
 def suggest_categories(names: DataFrame, examples: DataFrame) -> DataFrame:
     """Add a ``suggested_category`` to rows with a distinct ``element_key``, as learned from the labelled examples.
 
-    A name without a known term gets the commonest category.
+    A name without a telling term gets the commonest category.
     """
     ballots = lookup_join(names.select("element_key", _terms()), learn_votes(examples), "term")
     tallies = ballots.groupBy("element_key", "category").agg(F.sum("vote").alias("votes"))

@@ -58,20 +58,23 @@ def count_outcomes(produced: DataFrame, checked: DataFrame, stored: DataFrame) -
     """
     is_rejected = F.col("reject_reason").isNotNull()
     first_seen = checked.where(~is_rejected).groupBy("hash_key").agg(F.min(F.struct(*SOURCE_KEY)).alias("source"))
-    unseen = first_seen.join(stored, "hash_key", "left_anti")
+    # Unlike an anti join, this lets Spark broadcast a small load instead of shuffling all stored fingerprints.
+    known = first_seen.join(stored.select("hash_key"), "hash_key")
     tallies = (
         produced.select(*SOURCE_KEY, F.lit("produced").alias("tally"))
         .union(checked.select(*SOURCE_KEY, F.when(is_rejected, "rejected").otherwise("accepted")))
-        .union(unseen.select("source.*", F.lit("new")))
+        .union(first_seen.select("source.*", F.lit("first")))
+        .union(known.select("source.*", F.lit("known")))
     )
 
     def count(*kinds: str) -> Column:
         return F.count_if(F.col("tally").isin(*kinds))
 
+    new = count("first") - count("known")
     return tallies.groupBy(*SOURCE_KEY).agg(
         count("produced").alias("total_records"),
         count("accepted", "rejected").alias("kept_records"),
         count("rejected").alias("rejected_records"),
-        count("new").alias("new_records"),
-        (count("accepted") - count("new")).alias("updated_records"),
+        new.alias("new_records"),
+        (count("accepted") - new).alias("updated_records"),
     )

@@ -1,9 +1,15 @@
-"""Read the sources of a warehouse from a JSON file. ``examples/sources.json`` shows one."""
+"""Read the sources of a warehouse from a JSON file.
+
+``examples/sources.json`` shows the usual layout, whose names are those of the definition tables. A file with a
+``settings`` section is taken to be in the nested layout of ``examples/nested_sources.json``, which has Indonesian
+names and counts time in milliseconds.
+"""
 
 import json
 import posixpath
 from dataclasses import fields
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,12 +19,35 @@ from yearbook.schemas import API_SOURCES, FILE_SOURCES
 from yearbook.sources.files import ALL_FORMATS, read_folder
 from yearbook.sources.portal import HttpTransport, Portal
 
-_SECTIONS = {"portal", "api_sources", "drop_folder", "file_sources"}
+_SECTIONS = {"portal", "api_sources", "drop_folder", "file_sources", "use_checkpoints"}
+
+# The names of the nested layout, and what they are called here.
+_NESTED_SOURCE_NAMES = {
+    "kategori": "category",
+    "elemen_field": "element_field",
+    "tahun_field": "year_field",
+    "nilai_field": "value_field",
+    "satuan_field": "unit_field",
+    "delimiter": "csv_delimiter",
+    "header": "csv_header",
+    "encoding": "csv_encoding",
+}
+_NESTED_PORTAL_NAMES = {"base_url": "base_url", "batch_size": "page_size", "max_retries": "attempts"}
+_NESTED_DURATIONS = ("retry_delay", "timeout")
+
+
+class Config(NamedTuple):
+    """The configured sources, and whether API sources resume at their saved offsets."""
+
+    sources: list[Sources]
+    use_checkpoints: bool
 
 
-def read_config(spark: SparkSession, path: Path) -> list[Sources]:
-    """The configured sources. Each kind is numbered, and later loaded, in the order of the file."""
+def read_config(spark: SparkSession, path: Path) -> Config:
+    """Read a file in either layout. Each kind of source is numbered, and later loaded, in the order of the file."""
     config = json.loads(path.read_text(encoding="utf-8"))
+    if "settings" in config:
+        config = _from_nested_layout(config)
     _check_keys(config, _SECTIONS, set(), str(path))
     sources = []
     if config.get("api_sources"):
@@ -29,7 +58,26 @@ def read_config(spark: SparkSession, path: Path) -> list[Sources]:
         folder = config.get("drop_folder", ".")
         files = read_folder(spark, folder if "://" in folder else str((path.parent / folder).resolve()))
         sources.append(FileSources(definitions, files, ALL_FORMATS))
-    return sources
+    return Config(sources, config.get("use_checkpoints", True))
+
+
+def _from_nested_layout(config: dict) -> dict:
+    settings = config["settings"]
+    portal = {name: settings[key] for key, name in _NESTED_PORTAL_NAMES.items() if settings.get(key)}
+    return {
+        "portal": portal | {key: settings[key] / 1000 for key in _NESTED_DURATIONS if settings.get(key)},
+        "api_sources": list(map(_from_nested_source, config.get("sources", []))),
+        "file_sources": list(map(_from_nested_source, config.get("csv_sources", []))),
+        "use_checkpoints": settings.get("enable_checkpoints", False),
+    }
+
+
+def _from_nested_source(source: dict) -> dict:
+    flat = source | source.get("mapping", {}) | source.get("csv_options", {})
+    # Long and wide mappings have one name each for the unit field, and the other does not count.
+    other_unit = "unit_field" if flat.get("tahun_field") and flat.get("nilai_field") else "satuan_field"
+    unused = {"type", "mapping", "csv_options", other_unit}
+    return {_NESTED_SOURCE_NAMES.get(key, key): value for key, value in flat.items() if key not in unused}
 
 
 def _portal(section: dict) -> Portal:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yearbook.operators.merge import SOURCE_KEY
 from yearbook.operators.normalize import NO_DEFINITION, facts_from_cells, facts_from_file_rows, facts_from_records
 from yearbook.operators.offsets import next_offsets, with_start_offset
-from yearbook.operators.skew import lookup_join
+from yearbook.operators.skew import lookup_join, spread
 from yearbook.schemas import FILE
 from yearbook.sources.definitions import identify_api_sources, identify_file_sources, with_layout
 from yearbook.sources.files import VALID, file_records, file_verdicts, scan_files
@@ -73,7 +73,8 @@ def extract_records(
 def extract_files(definitions: DataFrame, files: DataFrame, formats: Collection[str], scratch: Scratch) -> Extract:
     """Read file sources, each in full. A file that is not valid fails as a whole."""
     blocks = scratch.keep(scan_files(definitions, files, formats))
-    records = identify_file_sources(file_records(blocks.where(F.col("verdict") == VALID)))
+    valid = spread(blocks.where(F.col("verdict") == VALID), "source_id", "rows_before")
+    records = identify_file_sources(file_records(valid))
     sources = identify_file_sources(file_verdicts(blocks)).select("*", _null("next_offset", "bigint"))
     return _extract(sources, facts_from_cells(records.withColumnRenamed("row_no", "input_id")))
 

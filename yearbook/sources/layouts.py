@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.numbers import stripped_number
+from yearbook.operators.skew import spread
 from yearbook.sources.blocks import CSV, XLS, XLSX, Rows, checked_rows, split_into_blocks
 from yearbook.sources.definitions import ROLES
 from yearbook.sources.formats import UnreadableFile
@@ -38,7 +39,7 @@ def detect_layouts(files: DataFrame) -> DataFrame:
     The content decides the format, not the extension. A file that cannot be read has a ``problem`` and no columns.
     """
     blocks = split_into_blocks(files.select("file_path", "file_bytes"), _read_any, _LAYOUT)
-    profiles = _profile_columns(blocks)
+    profiles = _profile_columns(spread(blocks, "file_path", "rows_before"))
     column = F.when(F.col("position").isNotNull(), F.struct("position", *profiles.columns[len(_LAYOUT) + 1 :]))
     per_file = profiles.groupBy(*_LAYOUT.names).agg(F.sort_array(F.collect_list(column)).alias("columns"))
 

@@ -21,6 +21,8 @@ ROWS_PER_BUCKET = 20_000_000
 
 _MAX_BUCKETS = 16_384
 _BUCKET = "source_bucket"
+_MAX_BROADCAST_KEYS = 200_000
+_SMALL_CHANGE_SHARE = 0.1
 
 # A write holds either all rows of the table or a part of them.
 _ALL = "all"
@@ -114,6 +116,11 @@ class Table(_NumberedFolders):
         if not self.has_run(run_id):
             self._write(rows, _ALL, run_id)
 
+    def compact(self, run_id: str) -> None:
+        """Rewrite the many small appends of a table as one write of well-sized files."""
+        if len(self._live_writes()) > 1:
+            self.replace(self.read().hint("rebalance"), run_id)
+
 
 class MergeTable(_NumberedFolders):
     """A table with one row per ``key`` into which changes are merged, and from which no row is ever removed.
@@ -153,18 +160,27 @@ class MergeTable(_NumberedFolders):
         if not change_count:
             self.create()
             return
-        bucket_count = self._bucket_count(row_count)
-        if bucket_count == 1 and _BUCKET not in stored.columns:
-            self._write(combine(stored, changes), _ALL, run_id)
-            return
+        extent, bucket_count = _ALL, self._bucket_count(row_count)
         bucket = F.pmod(F.hash("source_ref"), F.lit(bucket_count))
-        changes = changes.withColumn(_BUCKET, bucket)
         if _BUCKET in stored.columns:
+            changes = changes.withColumn(_BUCKET, bucket)
             extent, stored = _PART, stored.where(F.col(_BUCKET).isin(self._touched_buckets(stored, changes)))
+        elif bucket_count > 1:
+            changes, stored = changes.withColumn(_BUCKET, bucket), stored.withColumn(_BUCKET, bucket)
+
+        if change_count <= min(_MAX_BROADCAST_KEYS, row_count * _SMALL_CHANGE_SHARE):
+            # The many rows that a small change leaves alone are copied without going through its join.
+            keys = F.broadcast(changes.select(self.key))
+            matched, untouched = (stored.join(keys, self.key, how) for how in ("left_semi", "left_anti"))
+            merged = combine(matched, changes).unionByName(untouched)
+        else:
+            merged = combine(stored, changes)
+
+        if _BUCKET in merged.columns:
+            # Rebalancing gathers each bucket into few files and spreads a large one over many tasks.
+            self._write(merged.hint("rebalance", _BUCKET), extent, run_id, _BUCKET)
         else:
-            extent, stored = _ALL, stored.withColumn(_BUCKET, bucket)
-        # Rebalancing gathers each bucket into few files and spreads a large one over many tasks.
-        self._write(combine(stored, changes).hint("rebalance", _BUCKET), extent, run_id, _BUCKET)
+            self._write(merged, extent, run_id)
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer open, rewritten buckets included."""

@@ -54,6 +54,15 @@ class Warehouse:
         self.run_log = Table(spark, f"{folder}/run_log", schemas.RUN_LOG, inherited_run_log)
         self.load_reports = Table(spark, f"{folder}/load_reports", schemas.LOAD_REPORTS)
 
+    def bookkeeping_tables(self) -> dict[str, Table]:
+        """All tables but the facts, by name."""
+        return {
+            "rejects": self.rejects,
+            "checkpoints": self.checkpoints,
+            "run_log": self.run_log,
+            "load_reports": self.load_reports,
+        }
+
     def create_tables(self) -> None:
         """Create the fact, checkpoint and run log tables where they are absent."""
         run_together(self.spark, self.facts.create, self.checkpoints.create, self.run_log.create)
@@ -83,3 +92,9 @@ class Warehouse:
     def patch_log(self, patches: DataFrame, run: Run) -> None:
         """Rewrite the run log with partial updates applied."""
         self.run_log.replace(apply_patches(self.run_log.read(), patches), f"{run.run_id}.patch")
+
+    def compact(self, run: Run) -> list[str]:
+        """Gather the small appends of past runs, and return the folders that no new reader needs any more."""
+        tables = self.bookkeeping_tables().values()
+        run_together(self.spark, *(partial(table.compact, f"{run.run_id}.compact") for table in tables))
+        return [folder for table in (self.facts, *tables) for folder in table.superseded_folders()]
