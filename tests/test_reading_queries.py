@@ -151,3 +151,11 @@ def test_files_are_read_and_unreadable_ones_reported(spark, tables, caplog, quer
     with caplog.at_level(logging.WARNING):
         assert_rows(query(spark, tables), expected)
     assert all(file["file_path"] in caplog.text for file in files if file["verdict"] == "unreadable")
+
+
+def test_problems_too_many_to_log_are_all_written(spark, awkward_tables, caplog, monkeypatch):
+    monkeypatch.setattr(reading, "MAX_LOGGED_PROBLEMS", 2)
+    reading.read_csv_files(spark, awkward_tables)
+    *logged, pointer = (record for record in caplog.records if record.name == reading.__name__)
+    written = {line for (line,) in spark.read.text(*pointer.args).collect()}
+    assert len(logged) == 2 and len(written) == 4 and all(record.getMessage() in written for record in logged)

@@ -156,18 +156,23 @@ def find_conflicts(points: DataFrame) -> DataFrame:
 
 
 def fit_trends(points: DataFrame, min_points: int = 3) -> DataFrame:
-    """The least-squares line of each series, and its value for the year after the last."""
-    value = F.col("data_value").cast("double")
-    slope = F.regr_slope(value, "data_year")
-    forecast_year = F.max("data_year") + 1
+    """The least-squares line of each series, and its value for the year after the last.
+
+    The sums are exact decimals, so that one huge misread figure does not drown the digits of the others.
+    """
+    count, year, value = F.count("*"), F.col("data_year"), F.col("data_value")
+    covariation = count.cast("int") * F.sum(year.cast("smallint") * value) - F.sum(year).cast("int") * F.sum(value)
+    slope = F.try_divide(covariation.cast("double"), count * F.sum(year * year) - F.sum(year) ** 2)
+    forecast_year = F.max(year) + 1
+    forecast_value = F.sum(value).cast("double") / count + slope * (forecast_year - F.avg(year))
     return (
         valued_points(points)
         .groupBy("series_key", *LABELS)
         .agg(
-            F.count("*").cast("int").alias("points"),
+            count.cast("int").alias("points"),
             slope.alias("slope"),
             forecast_year.alias("forecast_year"),
-            (F.avg(value) + slope * (forecast_year - F.avg("data_year"))).alias("forecast_value"),
+            forecast_value.alias("forecast_value"),
         )
         .where(F.col("points") >= min_points)
         .drop("series_key")

@@ -49,7 +49,7 @@ def _load(request: argparse.Namespace, warehouse: Warehouse) -> int:
     run = Run(request.run_id) if request.run_id else Run()
     logger.info("Starting run %s", run.run_id)
     load = run_load(sources, warehouse, options, run)
-    load.report.drop("run_id").orderBy("source_type", "source_id").show(request.rows, truncate=60)
+    load.report.orderBy("source_type", "source_id").show(request.rows, truncate=60)
     _stats(request, warehouse)
     if failure := load.failure():
         logger.error("%s", failure)

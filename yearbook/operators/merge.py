@@ -57,7 +57,9 @@ def count_outcomes(produced: DataFrame, checked: DataFrame, stored: DataFrame) -
     that is not ``stored`` is new for the first source that brings it; every other accepted fact is an update.
     """
     is_rejected = F.col("reject_reason").isNotNull()
-    first_seen = checked.where(~is_rejected).groupBy("hash_key").agg(F.min(F.struct(*SOURCE_KEY)).alias("source"))
+    # The join below implies the null check. Stating it here lets both uses of the aggregate share one shuffle.
+    accepted = checked.where(~is_rejected & F.col("hash_key").isNotNull())
+    first_seen = accepted.groupBy("hash_key").agg(F.min(F.struct(*SOURCE_KEY)).alias("source"))
     # Unlike an anti join, this lets Spark broadcast a small load instead of shuffling all stored fingerprints.
     known = first_seen.join(stored.select("hash_key"), "hash_key")
     tallies = (

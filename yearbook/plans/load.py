@@ -1,6 +1,5 @@
 """The entry points of a load: choose sources, read them, and store or only count their facts."""
 
-import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -8,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.analytics.summaries import register_views, warehouse_statistics
+from yearbook.analytics.summaries import register_views
 from yearbook.concurrency import run_together
 from yearbook.operators.merge import SOURCE_KEY
 from yearbook.operators.offsets import with_start_offset
@@ -23,8 +22,6 @@ from yearbook.sources.portal import Portal, harvest
 from yearbook.storage.folders import Scratch
 from yearbook.storage.warehouse import Run, Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class ApiSources:
@@ -104,11 +101,6 @@ def preview_load(
     return verdicts.join(counts, SOURCE_KEY, "left").fillna(0)
 
 
-def log_statistics(warehouse: Warehouse) -> None:
-    """Log the headline figures with which a run closes."""
-    logger.info("Warehouse statistics: %s", warehouse_statistics(warehouse.facts.read()).first().asDict())
-
-
 def _read(sources: Collection[Sources], options: LoadOptions, checkpoints: DataFrame, scratch: Scratch) -> Extract:
     offsets = checkpoints if options.use_checkpoints else None
     readers = (partial(kind.extract, chosen, offsets, scratch) for kind, chosen in _choose(sources, options))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.analytics.summaries import warehouse_statistics
 from yearbook.concurrency import run_together
 from yearbook.functions.times import utc_now
 from yearbook.operators.merge import SOURCE_KEY, count_outcomes
@@ -25,11 +26,11 @@ from yearbook.storage.warehouse import Run, Warehouse
 
 @dataclass(frozen=True)
 class Load:
-    """A load whose facts are written.
+    """A load whose facts are written. Its two tables last as long as its scratch space.
 
     Attributes:
         report: One row per chosen source, with its status, error message and counts.
-        facts: The facts that the load kept, each with its reject reason. They last as long as the load's scratch.
+        facts: The facts that the load kept, each with its reject reason.
     """
 
     warehouse: Warehouse
@@ -45,6 +46,10 @@ class Load:
         first = self.report.where(F.col("status") == FAILED).orderBy(*SOURCE_KEY).first()
         return f"{first.source_ref}: {first.error_message}" if first else None
 
+    def statistics(self) -> dict:
+        """The headline figures of the warehouse, with which a run closes. They take a scan of the fact table."""
+        return warehouse_statistics(self.warehouse.facts.read()).first().asDict()
+
 
 def store_extract(
     extract: Extract, warehouse: Warehouse, run: Run, scratch: Scratch, options: LoadOptions = LoadOptions()
@@ -58,7 +63,7 @@ def store_extract(
 def write_facts(
     extract: Extract, warehouse: Warehouse, run: Run, scratch: Scratch, options: LoadOptions = LoadOptions()
 ) -> Load:
-    """Log the start, quarantine what cannot be stored, merge the rest, and save the report.
+    """Log the start, quarantine what cannot be stored, merge the rest, and count the outcome.
 
     All sources go through one merge, with the result of loading them one after another.
     """
@@ -76,22 +81,26 @@ def write_facts(
 
     _, (produced, kept) = run_together(warehouse.spark, log_start, stage_facts)
 
-    def save_report() -> None:
+    def make_report() -> DataFrame:
         # Counted against the table as this run first found it, so that a replay reports the same figures.
         counts = count_outcomes(produced, kept, warehouse.facts.read(before_run=run.run_id))
-        report = sources.join(counts, SOURCE_KEY, "left").fillna(0, counts.columns)
-        warehouse.load_reports.append(report.withColumn("run_id", F.lit(run.run_id)), run.run_id)
+        return scratch.keep(sources.join(counts, SOURCE_KEY, "left").fillna(0, counts.columns))
 
-    run_together(warehouse.spark, lambda: warehouse.add_facts(kept, run), save_report)
-    return Load(warehouse, run, options, warehouse.load_reports.read_run(run.run_id), kept)
+    _, report = run_together(warehouse.spark, lambda: warehouse.add_facts(kept, run), make_report)
+    return Load(warehouse, run, options, report, kept)
 
 
 def finish(load: Load) -> None:
-    """Save the offsets of the API sources that advanced, then log how each source ended."""
+    """Save the offsets of the API sources that advanced, then keep the report and log how each source ended."""
+    warehouse, run = load.warehouse, load.run
     offsets = reached_offsets(load.report.where(F.col("status") == COMPLETED))
     if load.options.moves_checkpoints and not offsets.isEmpty():
-        load.warehouse.save_offsets(offsets, load.run)
-    load.warehouse.log(end_events(_attempted(load.report), load.run.ended_at or utc_now()), load.run, "end")
+        warehouse.save_offsets(offsets, run)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.load_reports.append(load.report.withColumn("run_id", F.lit(run.run_id)), run.run_id),
+        lambda: warehouse.log(end_events(_attempted(load.report), run.ended_at or utc_now()), run, "end"),
+    )
 
 
 def _runs_before_stop(sources: DataFrame) -> Column:

@@ -10,7 +10,7 @@ from yearbook.analytics.summaries import CATEGORY_VIEW, register_views
 from yearbook.functions.times import timestamp
 from yearbook.operators.quarantine import accepted_facts
 from yearbook.plans.extracts import extract_file_rows, extract_records
-from yearbook.plans.load import log_statistics, preview_load, run_load, set_up
+from yearbook.plans.load import preview_load, run_load, set_up
 from yearbook.plans.options import SINGLE, LoadOptions
 from yearbook.plans.store import Load, finish, store_extract, write_facts
 from yearbook.queries.common import (
@@ -51,7 +51,7 @@ def ingest_file_sources(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_all_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Load all API sources and then all files, and report each source's status and counts."""
     load = _load(spark, tables, LoadOptions())
-    log_statistics(load.warehouse)
+    logger.info("Run %s closes with %s", load.run.run_id, load.statistics())
     return load.report.select(*_SOURCE_STATUS, "total_records", *_OUTCOME_COUNTS)
 
 
@@ -111,8 +111,8 @@ def resume_api_load(spark: SparkSession, tables: str) -> DataFrame:
         with Scratch(spark) as scratch:
             extract = extract_records(definitions, records, warehouse.checkpoints.read(), scratch)
             load = write_facts(extract, warehouse, run_at(LOAD_TIME + timedelta(hours=hour)), scratch)
-        if finishes:
-            finish(load)
+            if finishes:
+                finish(load)
     return written_facts(continued_warehouse(spark, tables, folder))
 
 

@@ -14,7 +14,7 @@ from yearbook.storage.folders import Scratch, materialize
 
 logger = logging.getLogger(__name__)
 
-_MAX_LOGGED_PROBLEMS = 100
+MAX_LOGGED_PROBLEMS = 100
 
 
 def read_api_responses(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,10 +85,10 @@ def read_mapped_cells(definitions: DataFrame, dropped: DataFrame, file_format: s
 
 def _report_problems(messages: DataFrame) -> None:
     """Log a warning for each row of a one-column table. If there are too many, write them all and log where."""
-    first = messages.head(_MAX_LOGGED_PROBLEMS + 1)
-    for (message,) in first[:_MAX_LOGGED_PROBLEMS]:
+    first = messages.head(MAX_LOGGED_PROBLEMS + 1)
+    for (message,) in first[:MAX_LOGGED_PROBLEMS]:
         logger.warning("%s", message)
-    if len(first) > _MAX_LOGGED_PROBLEMS:
+    if len(first) > MAX_LOGGED_PROBLEMS:
         path = f"{Scratch(messages.sparkSession).folder}/problems"
         messages.write.text(path)
         logger.warning("There are more problems. The full list is in %s", path)

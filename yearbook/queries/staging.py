@@ -82,10 +82,9 @@ def union_sources(spark: SparkSession, tables: str) -> DataFrame:
 
 def wide_records_to_trends(spark: SparkSession, tables: str) -> DataFrame:
     """Go from wide API records straight to the yearly trends of the distinct facts that a load would store."""
-    checked = materialize(
-        with_reject_reason(_record_facts(spark, tables, WIDE)).select("hash_key", "reject_reason", *_CONTENT)
-    )
-    return summaries.yearly_trends(accepted_facts(checked).dropDuplicates(["hash_key"]))
+    counted = ("hash_key", "category", "element_name", "data_year")
+    checked = with_reject_reason(_record_facts(spark, tables, WIDE)).select(*counted, "data_value", "reject_reason")
+    return summaries.yearly_trends(accepted_facts(materialize(checked)).select(*counted).distinct())
 
 
 def _file_facts(spark: SparkSession, tables: str) -> DataFrame:

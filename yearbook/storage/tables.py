@@ -2,7 +2,7 @@
 
 Plain Parquet cannot be updated in place, and a job must not overwrite its own input. Every write therefore goes to
 a new numbered folder, which counts once Spark has marked it with ``_SUCCESS``. The folder carries the id of the run
-that wrote it, so a replayed run finds its work done. A table has one writer at a time, and nothing is ever deleted.
+that wrote it, so a replayed run can see what is done. A table has one writer at a time, and nothing is deleted.
 """
 
 import posixpath
@@ -28,6 +28,8 @@ _SMALL_CHANGE_SHARE = 0.1
 _ALL = "all"
 _PART = "part"
 _RUN_ID = re.compile(r"[A-Za-z0-9_.-]+")
+# Some clusters turn the marker off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Write(NamedTuple):
@@ -54,7 +56,7 @@ class _NumberedFolders:
     def create(self) -> None:
         """Write the table, empty or with its inherited rows, unless it exists."""
         if not self._finished_writes():
-            self._write(self._read([]), _ALL, "created")
+            self._write(self._read([]), _ALL, "table.created")
 
     def has_run(self, run_id: str) -> bool:
         """Whether this run has finished its write."""
@@ -86,7 +88,7 @@ class _NumberedFolders:
         attempts = find_paths(self.spark, f"{self.folder}/write=*")
         number = _Write.at(attempts[-1]).number + 1 if attempts else 1
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema), *partition_by)
-        writer = typed.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by)
+        writer = typed.write.options(**PARQUET_OPTIONS, **_MARK_SUCCESS).partitionBy(*partition_by)
         writer.parquet(f"{self.folder}/write={number:09d}_{extent}_{run_id}")
 
 
@@ -148,13 +150,11 @@ class MergeTable(_NumberedFolders):
         return self._read_with_buckets(before_run).drop(_BUCKET)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], run_id: str) -> None:
-        """Write ``combine(stored, changes)`` over the affected rows, unless this run has already done so.
+        """Write ``combine(stored, changes)`` over the affected rows, even if this run has merged before.
 
         ``changes`` is read more than once and should be a written table. Both arguments of ``combine`` may have an
         extra column, which it must carry along, preferring the stored row's value.
         """
-        if self.has_run(run_id):
-            return
         stored = self._read_with_buckets()
         change_count, row_count = _count_rows(changes, stored)
         if not change_count:

@@ -1,4 +1,4 @@
-"""The tables of a warehouse and the writes that a load makes to them. Repeating a run's write changes nothing."""
+"""The tables of a warehouse and the writes that a load makes to them. Repeating a write doubles nothing."""
 
 import uuid
 from dataclasses import dataclass, field
@@ -70,14 +70,15 @@ class Warehouse:
     def add_facts(self, checked: DataFrame, run: Run) -> None:
         """Merge the checked facts without a reject reason, and quarantine the others unless they already are.
 
-        The facts are read more than once and should come from a written table.
+        A replayed run does both again, since its sources may have changed in the meantime. The facts are read more
+        than once and should come from a written table.
         """
         merge = partial(merge_facts, loaded_at=run.loaded_at)
         rejects = unseen_rejects(checked, self.rejects.read()).withColumn("rejected_at", timestamp(run.loaded_at))
         run_together(
             self.spark,
             lambda: self.facts.merge(accepted_facts(checked), merge, run.run_id),
-            lambda: self.rejects.append(rejects, run.run_id),
+            lambda: self.rejects.append(rejects, f"{run.run_id}.{uuid.uuid4().hex[:8]}"),
         )
 
     def save_offsets(self, offsets: DataFrame, run: Run) -> None:

@@ -91,6 +91,8 @@ def maintain_current_values(file_rows: DataFrame, table: MergeTable, options: St
     facts = with_reject_reason(facts_from_file_rows(file_rows)).select(*_CURRENT_FACT, "reject_reason")
 
     def write(batch: DataFrame, run: Run, scratch: Scratch) -> None:
+        if table.has_run(run.run_id):
+            return
         dated = accepted_facts(scratch.keep(batch)).where(F.col("data_year").isNotNull())
         table.merge(dated.select(figure_key(), *_CURRENT_FACT, F.lit(1).alias("reports")), _add_reports, run.run_id)
 
