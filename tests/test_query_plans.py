@@ -10,6 +10,9 @@ NATIVE_QUERIES = [
     merging.classify_incoming,
     merging.load_counts,
     merging.withdrawn_facts,
+    reports.approx_distinct_elements,
+    reports.approx_frequent_elements,
+    reports.approx_value_quantiles,
     reports.category_stats,
     reports.page_facts,
     reports.yearly_trends,

@@ -6,11 +6,18 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.row_by_row import fold, table
+from yearbook.analytics import sketches
 from yearbook.queries import reports
 
 pytestmark = pytest.mark.parametrize("tables", ["large_tables", "awkward_tables", "empty_tables"], indirect=True)
 
 
+@pytest.fixture(autouse=True)
+def merge_in_two_steps(monkeypatch, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 1)
+
+
 def test_distinct_counts_are_within_five_percent(spark, tables):
     groups = defaultdict(list, {None: table(tables, "stored_facts")})
     for fact in groups[None]:

@@ -1,4 +1,8 @@
-"""Estimates from mergeable sketches: one pass over the facts, and a shuffle whose size does not grow with them."""
+"""Estimates from mergeable sketches, in one pass over the facts.
+
+Each task shuffles a few sketches of fixed size. They are merged in two steps, because a very large table has so many
+tasks that a single one could not take in the sketches of all.
+"""
 
 import math
 
@@ -15,6 +19,7 @@ _DISTINCT_SKETCH_BITS = 14
 # A quantile sketch of this size misses a rank by about 0.2 percent at most.
 _QUANTILE_SKETCH_SIZE = 1_600
 _UNITS_PER_VALUE = 10_000
+_TASKS_PER_MERGE = 512
 
 
 def estimate_distinct(facts: DataFrame) -> DataFrame:
@@ -25,14 +30,18 @@ def estimate_distinct(facts: DataFrame) -> DataFrame:
         key = F.when(F.col(column).isNotNull(), F.xxhash64(fold(column)))
         return F.hll_sketch_agg(key, _DISTINCT_SKETCH_BITS).alias(column)
 
-    spellings = facts.groupBy("category").agg(F.count("*").alias("facts"), sketch("element_name"), sketch("source_ref"))
+    parts = (
+        _with_part(facts)
+        .groupBy("category", "part")
+        .agg(F.count("*").alias("facts"), sketch("element_name"), sketch("source_ref"))
+    )
     estimates = (
         F.coalesce(F.sum("facts"), F.lit(0)).alias("record_count"),
         F.hll_sketch_estimate(F.hll_union_agg("element_name")).alias("approx_elements"),
         F.hll_sketch_estimate(F.hll_union_agg("source_ref")).alias("approx_sources"),
     )
-    by_category = spellings.groupBy(fold("category").alias("key")).agg(F.min("category").alias("category"), *estimates)
-    return by_category.drop("key").unionByName(spellings.agg(*estimates), allowMissingColumns=True)
+    by_category = parts.groupBy(fold("category").alias("key")).agg(F.min("category").alias("category"), *estimates)
+    return by_category.drop("key").unionByName(parts.agg(*estimates), allowMissingColumns=True)
 
 
 def estimate_quantiles(facts: DataFrame) -> DataFrame:
@@ -40,22 +49,20 @@ def estimate_quantiles(facts: DataFrame) -> DataFrame:
 
     The sketch holds ten-thousandths as integers, because a double cannot hold all 18 digits of a value.
     """
-    units = (F.col("data_value") * _UNITS_PER_VALUE).cast("bigint")
+    sketch = F.kll_sketch_agg_bigint((F.col("data_value") * _UNITS_PER_VALUE).cast("bigint"), _QUANTILE_SKETCH_SIZE)
+    keys = {"category_key": fold("category"), "unit_key": fold("unit")}
+    labels = (F.min("category").alias("category"), F.min("unit").alias("unit"))
     groups = (
-        facts.where(F.col("data_value").isNotNull())
-        .groupBy(fold("category"), fold("unit"))
-        .agg(
-            F.min("category").alias("category"),
-            F.min("unit").alias("unit"),
-            F.count("*").alias("valued_count"),
-            F.kll_sketch_agg_bigint(units, _QUANTILE_SKETCH_SIZE).alias("sketch"),
-        )
+        _with_part(facts.where(F.col("data_value").isNotNull()).withColumns(keys))
+        .groupBy(*keys, "part")
+        .agg(*labels, F.count("*").alias("facts"), sketch.alias("sketch"))
+        .groupBy(*keys)
+        .agg(*labels, F.sum("facts").alias("valued_count"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
     )
 
     def quantile(rank: float) -> Column:
-        return (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)") / _UNITS_PER_VALUE).cast(
-            VALUE_TYPE
-        )
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)")
+        return (found / _UNITS_PER_VALUE).cast(VALUE_TYPE)
 
     return groups.select(
         "category", "unit", "valued_count", *(quantile(rank).alias(name) for name, rank in QUANTILES.items())
@@ -67,13 +74,19 @@ def frequent_elements(facts: DataFrame, share: float = 0.002) -> DataFrame:
 
     The sketch errs by at most 3.5 facts in as many as it has counters, which here is under a fifth of ``share``.
     """
-    names = F.lit(math.ceil(2 / share))
-    counters = F.lit(math.ceil(20 / share))
-    top = facts.agg(
-        F.count("*").alias("total"), F.call_function("approx_top_k", fold("element_name"), names, counters).alias("top")
-    )
-    return (
-        top.select("total", F.inline("top").alias("element_key", "approx_count"))
-        .where(F.col("approx_count") > 0.75 * share * F.col("total"))
-        .drop("total")
+    names, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share))
+    sketch = F.call_function("approx_top_k_accumulate", fold("element_name"), counters)
+    merged = (
+        _with_part(facts)
+        .groupBy("part")
+        .agg(F.count("*").alias("facts"), sketch.alias("sketch"))
+        # Without a grouping, a task that has no sketch would try to combine nothing, which fails.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("facts").alias("facts"), F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"))
     )
+    top = F.inline(F.call_function("approx_top_k_estimate", "sketch", names)).alias("element_key", "approx_count")
+    return merged.select("facts", top).where(F.col("approx_count") > 0.75 * share * F.col("facts")).drop("facts")
+
+
+def _with_part(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("part", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))

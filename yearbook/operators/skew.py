@@ -44,17 +44,14 @@ def first_per_group(
 ) -> DataFrame:
     """Keep the first ``count`` rows of each group and number them from 1 in the column ``position``.
 
-    Each input partition is cut before the groups are gathered, so a hot group sends at most ``count`` rows per
-    partition to its task. Spark does that by itself only for small counts.
+    For a small count, Spark cuts each input partition before it gathers the groups. For a large one it would gather
+    them whole, so hot groups are numbered in pieces instead. ``keys`` must be free of nulls.
     """
-
-    def cut(table: DataFrame, *group: str) -> DataFrame:
-        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return table.withColumn(position, number).where(F.col(position) <= count)
-
-    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows.withColumn(_PIECE, F.spark_partition_id()), *keys, _PIECE).drop(_PIECE)
-    return cut(rows, *keys)
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        numbered = with_row_numbers(rows, list(keys), list(order), position)
+    return numbered.where(F.col(position) <= count).withColumn(position, F.col(position).cast("int"))
 
 
 def with_neighbours(
@@ -86,7 +83,7 @@ def with_neighbours(
 
 
 def with_row_numbers(
-    rows: DataFrame, keys: list[str], order: list[str], name: str, small_group: int = SMALL_GROUP_ROWS
+    rows: DataFrame, keys: list[str], order: list[Column | str], name: str, small_group: int = SMALL_GROUP_ROWS
 ) -> DataFrame:
     """Number the rows of each group from 1, as a long. ``keys`` must be free of nulls."""
 
@@ -112,6 +109,6 @@ def _has_hot_group(rows: DataFrame, keys: list[str], small_group: int) -> bool:
     return bool(total) and largest > max(small_group, total / shuffle_partitions(rows.sparkSession) / 2)
 
 
-def _cut_into_pieces(rows: DataFrame, order: list[str]) -> DataFrame:
+def _cut_into_pieces(rows: DataFrame, order: list[Column | str]) -> DataFrame:
     """Label consecutive ranges of even size. The bounds are sampled, so the labels are fixed by writing them."""
     return materialize(rows.repartitionByRange(*order).withColumn(_PIECE, F.spark_partition_id()))

@@ -138,7 +138,7 @@ def bootstrap_warehouse(spark: SparkSession, tables: str) -> DataFrame:
 def publish_facts_database(spark: SparkSession, tables: str, first_cut: datetime = datetime(2025, 7, 1)) -> DataFrame:
     """Publish the older facts and then all of them to a relational database, and read its table back.
 
-    The setting ``spark.yearbook.database.url`` names the database. Without it, an in-memory Derby database stands
+    The setting ``spark.yearbook.database.url`` names the database. Without it, an embedded Derby database stands
     in, which only this process sees and which therefore serves local mode only.
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
