@@ -79,16 +79,21 @@ def test_a_growing_table_keeps_one_row_per_key_even_if_rows_change_their_source(
         assert_rows(table.read(), expected.values())
 
 
-def test_a_small_merge_rewrites_only_the_bucket_of_its_source(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), ENTRIES, "id", rows_per_bucket=100)
-    entries = spark.range(1_000).select("id", (F.col("id") % 50).cast("string").alias("source_ref"), F.lit(1))
-    table.merge(entries.toDF("id", "source_ref", "amount"), replace_entries, "first")
-    table.merge(spark.createDataFrame([(7, "7", 2), (2_000, "7", 2)], ENTRIES), replace_entries, "second")
-
-    (rewritten,) = tmp_path.glob("*second/source_bucket=*")
-    assert spark.read.parquet(str(rewritten)).count() < 200
+@pytest.mark.parametrize(
+    "changes",
+    [[(7, "7", 2), (57, "7", 2)], [(2_000 + source, str(source), 2) for source in range(50)]],
+    ids=["updates of one source", "inserts of all sources"],
+)
+def test_a_small_merge_rewrites_only_one_bucket(spark, tmp_path, changes):
+    table = MergeTable(spark, str(tmp_path), ENTRIES, "id", rows_per_bucket=64)
+    entries = [(id_, str(id_ % 50), 1) for id_ in range(1_000)]
+    table.merge(spark.createDataFrame(entries, ENTRIES), replace_entries, "first")
+    table.merge(spark.createDataFrame(changes, ENTRIES), replace_entries, "second")
+
+    (rewritten,) = tmp_path.glob("*second/bucket=*")
+    assert spark.read.parquet(str(rewritten)).where("id < 1000").count() < 200
     assert [Path(folder).name for folder in table.superseded_folders()] == [rewritten.name]
-    assert table.read().agg(F.count("*"), F.sum("amount")).first() == (1_001, 1_003)
+    assert_rows(table.read(), {row[0]: row for row in entries + changes}.values())
 
 
 def test_a_bucketed_fact_table_holds_what_a_plain_one_would(spark, awkward_tables, tmp_path):

@@ -12,7 +12,7 @@ from yearbook.concurrency import run_together
 from yearbook.operators.merge import SOURCE_KEY
 from yearbook.operators.offsets import with_start_offset
 from yearbook.operators.selection import is_since
-from yearbook.plans.extracts import Extract, extract_files, extract_responses
+from yearbook.plans.extracts import Extract, extract_file_rows, extract_files, extract_responses
 from yearbook.plans.options import ALL, SINGLE, LoadOptions
 from yearbook.plans.store import Load, store_extract
 from yearbook.schemas import API, FILE
@@ -75,14 +75,29 @@ def set_up(warehouse: Warehouse) -> None:
 
 
 def run_load(
-    sources: Collection[Sources], warehouse: Warehouse, options: LoadOptions = LoadOptions(), run: Run | None = None
+    sources: Collection[Sources],
+    warehouse: Warehouse,
+    options: LoadOptions = LoadOptions(),
+    run: Run | None = None,
+    scratch: Scratch | None = None,
 ) -> Load:
-    """Load the sources that the options choose. A failing source raises nothing: see ``Load.failure``."""
-    scratch = Scratch(warehouse.spark)
+    """Load the sources that the options choose. A failing source raises nothing: see ``Load.failure``.
+
+    The staged facts stay until the application ends. One that loads again and again should pass its own ``scratch``.
+    """
+    scratch = scratch or Scratch(warehouse.spark)
     extract = _read(sources, options, warehouse.checkpoints.read(), scratch)
     return store_extract(extract, warehouse, run or Run(), scratch, options)
 
 
+def run_bulk_load(
+    file_rows: DataFrame, warehouse: Warehouse, run: Run | None = None, scratch: Scratch | None = None
+) -> Load:
+    """Load file rows that are already split into cells, such as those of ``read_bulk_csv``."""
+    scratch = scratch or Scratch(warehouse.spark)
+    return store_extract(extract_file_rows(file_rows, scratch), warehouse, run or Run(), scratch)
+
+
 def preview_load(
     sources: Collection[Sources], checkpoints: DataFrame, options: LoadOptions = LoadOptions()
 ) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from yearbook.analytics.summaries import CATEGORY_VIEW, register_views
 from yearbook.functions.times import timestamp
 from yearbook.operators.quarantine import accepted_facts
-from yearbook.plans.extracts import extract_file_rows, extract_records
-from yearbook.plans.load import preview_load, run_load, set_up
+from yearbook.plans.extracts import extract_records
+from yearbook.plans.load import preview_load, run_bulk_load, run_load, set_up
 from yearbook.plans.options import SINGLE, LoadOptions
-from yearbook.plans.store import Load, finish, store_extract, write_facts
+from yearbook.plans.store import Load, finish, write_facts
 from yearbook.queries.common import (
     LOAD_TIME,
     all_sources,
@@ -122,7 +122,7 @@ def scheduled_file_reload(spark: SparkSession, tables: str, first_run: datetime
     rows = read_for_parsing(spark, tables, "file_rows")
     for moment, landed in ((first_run, rows.where(F.col("landed_at") < timestamp(first_run))), (LOAD_TIME, rows)):
         with Scratch(spark) as scratch:
-            store_extract(extract_file_rows(landed, scratch), warehouse, run_at(moment), scratch)
+            run_bulk_load(landed, warehouse, run_at(moment), scratch)
     return written_facts(warehouse)
 
 

@@ -22,7 +22,7 @@ def read_bulk_csv(
     encoding: str = "utf8",
     quoted_line_breaks: bool = False,
 ) -> DataFrame:
-    """The rows of a file, or a folder of files of one layout, ready for ``extract_file_rows``.
+    """The rows of a file, or a folder of files of one layout, ready for ``run_bulk_load``.
 
     ``fields`` maps the four roles to header names, or to positions from ``"0"``. A malformed row fails the job that
     reads it. Files with ``quoted_line_breaks`` cannot be split, and are read by one task each.

@@ -5,13 +5,14 @@ a new numbered folder, which counts once Spark has marked it with ``_SUCCESS``.
 that wrote it, so a replayed run can see what is done. A table has one writer at a time, and nothing is deleted.
 """
 
+import math
 import posixpath
 import re
 from collections.abc import Callable
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +21,7 @@ from yearbook.storage.folders import PARQUET_OPTIONS, find_paths
 ROWS_PER_BUCKET = 20_000_000
 
 _MAX_BUCKETS = 16_384
-_BUCKET = "source_bucket"
+_BUCKET = "bucket"
 _MAX_BROADCAST_KEYS = 200_000
 _SMALL_CHANGE_SHARE = 0.1
 
@@ -127,9 +128,10 @@ class Table(_NumberedFolders):
 class MergeTable(_NumberedFolders):
     """A table with one row per ``key`` into which changes are merged, and from which no row is ever removed.
 
-    A small table is simply rewritten. One that outgrows ``rows_per_bucket`` is split into buckets by
-    ``source_ref``, and a merge rewrites only the buckets that it touches: of each bucket, the newest folder counts.
-    A row stays in the bucket where it was first stored, so the number of buckets can grow with the table.
+    A small table is simply rewritten. One that outgrows ``rows_per_bucket`` is split into buckets, and a merge
+    rewrites only those that it touches: of each bucket, the newest folder counts. The new rows of a merge go to as
+    few buckets as their number needs, those of one ``source_ref`` together. A row then stays in its bucket, so the
+    number of buckets can grow with the table.
     """
 
     def __init__(
@@ -161,12 +163,13 @@ class MergeTable(_NumberedFolders):
             self.create()
             return
         extent, bucket_count = _ALL, self._bucket_count(row_count)
-        bucket = F.pmod(F.hash("source_ref"), F.lit(bucket_count))
+        if _BUCKET in stored.columns or bucket_count > 1:
+            first_bucket = F.pmod(F.hash(F.lit(run_id)), F.lit(bucket_count))
+            changes = changes.withColumn(_BUCKET, (first_bucket + self._bucket_by_source(change_count)) % bucket_count)
         if _BUCKET in stored.columns:
-            changes = changes.withColumn(_BUCKET, bucket)
             extent, stored = _PART, stored.where(F.col(_BUCKET).isin(self._touched_buckets(stored, changes)))
         elif bucket_count > 1:
-            changes, stored = changes.withColumn(_BUCKET, bucket), stored.withColumn(_BUCKET, bucket)
+            stored = stored.withColumn(_BUCKET, self._bucket_by_source(row_count))
 
         if change_count <= min(_MAX_BROADCAST_KEYS, row_count * _SMALL_CHANGE_SHARE):
             # The many rows that a small change leaves alone are copied without going through its join.
@@ -188,13 +191,17 @@ class MergeTable(_NumberedFolders):
         return super().superseded_folders() + sorted(set(buckets) - set(_newest_of_each(buckets)))
 
     def _bucket_count(self, row_count: int) -> int:
-        """A power of two, so that a source's rows end up in few buckets however often the number changes."""
-        return min(2 ** ((row_count - 1) // self.rows_per_bucket).bit_length(), _MAX_BUCKETS)
+        return min(math.ceil(row_count / self.rows_per_bucket), _MAX_BUCKETS)
+
+    def _bucket_by_source(self, row_count: int) -> Column:
+        return F.pmod(F.hash("source_ref"), F.lit(self._bucket_count(row_count)))
 
     def _touched_buckets(self, stored: DataFrame, changes: DataFrame) -> list[int]:
-        matched = stored.join(changes.select(self.key).distinct(), self.key, "left_semi")
-        buckets = matched.select(_BUCKET).union(changes.select(_BUCKET)).distinct()
-        return [row[_BUCKET] for row in buckets.collect()]
+        """The buckets of the matched rows, and those to which new rows go."""
+        incoming = changes.select(self.key, F.col(_BUCKET).alias("new_bucket")).distinct()
+        matched = stored.select(self.key, _BUCKET).join(incoming, self.key, "left_semi")
+        buckets = incoming.join(matched, self.key, "left").select(F.coalesce(_BUCKET, "new_bucket")).distinct()
+        return [bucket for (bucket,) in buckets.collect()]
 
     def _bucket_folders(self, writes: list[_Write]) -> list[str]:
         parents = {write.folder for write in writes}
