@@ -5,11 +5,12 @@ import io
 
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 
 from tests.workbooks import xls_record, xls_with, xlsx_of, xlsx_with
-from yearbook.sources.blocks import CSV, checked_rows
+from yearbook.sources.blocks import CSV, read_records, split_cells
 from yearbook.sources.formats import UnreadableFile, xls
-from yearbook.sources.formats.delimited import decode, read_csv
+from yearbook.sources.formats.delimited import csv_records, decode
 from yearbook.sources.formats.xlsx import read_xlsx
 
 CELLS = strategies.text('ab ",;|\t\r\né', max_size=6)
@@ -34,22 +35,29 @@ LEGACY_CELLS = [
 LEGACY_WORKBOOK = xls_with(b"".join(LEGACY_CELLS), SHARED_STRINGS)
 
 
-@settings(database=None)
-@given(strategies.lists(strategies.lists(CELLS, min_size=3, max_size=3)), strategies.sampled_from(",;|\t"))
-def test_whatever_a_csv_writer_writes_is_read_back(rows, delimiter):
+def cells_of(spark, text, delimiter):
+    records = spark.createDataFrame([(record,) for record in csv_records(text, delimiter)], "record string")
+    return [cells for (cells,) in records.select(split_cells(F.col("record"), F.lit(delimiter))).collect()]
+
+
+@pytest.mark.parametrize("delimiter", ",;|\t\\.")
+@settings(max_examples=4, deadline=None, database=None)
+@given(strategies.lists(strategies.lists(CELLS, min_size=3, max_size=3), min_size=100, max_size=100))
+def test_whatever_a_csv_writer_writes_is_read_back(spark, delimiter, rows):
     written = io.StringIO()
     csv.writer(written, delimiter=delimiter).writerows(rows)
-    assert list(read_csv(written.getvalue(), delimiter)) == [[cell.strip() for cell in row] for row in rows]
+    assert cells_of(spark, written.getvalue(), delimiter) == [[cell.strip() for cell in row] for row in rows]
 
 
-def test_csv_allows_padded_quotes_blank_lines_and_long_delimiters():
-    assert list(read_csv(' "a::b" ::c\r\n \r\n""::\n', "::")) == [["a::b", "c"], ["", ""]]
+def test_csv_allows_padded_quotes_blank_lines_long_delimiters_and_long_cells(spark):
+    assert cells_of(spark, ' "a::b" ::c\r\n \r\n""::\n:x::y:', "::") == [["a::b", "c"], ["", ""], [":x", "y:"]]
+    assert cells_of(spark, "x" * 200_000 + ',"' + '""y' * 100_000 + '"', ",") == [["x" * 200_000, '"y' * 100_000]]
 
 
 @pytest.mark.parametrize("text", ['a,b\n5" pipe,c', 'a,b\n"open,c\n', 'a,b\n"x"y,c', "a,b\nc", "a,b\nc,d,e"])
 def test_damaged_csv_is_refused(text):
     with pytest.raises(UnreadableFile, match=" 2"):
-        list(read_csv(text, ","))
+        list(csv_records(text, ","))
 
 
 def test_encodings():
@@ -60,10 +68,9 @@ def test_encodings():
 
 def test_a_large_file_is_checked_to_its_end_and_read_whole():
     content = "".join(f"{number},x\n" for number in range(120_000)).encode()
-    count, rows = checked_rows(content, CSV, None, None)
-    assert count == 120_000 and [int(number) for number, _ in rows] == list(range(count))
+    assert read_records(content, CSV, None, ",") == content.decode().split()
     with pytest.raises(UnreadableFile):
-        checked_rows(content + b"cut", CSV, None, None)
+        read_records(content + b"cut", CSV, None, ",")
 
 
 def test_xlsx_cells_of_every_kind():

@@ -1,14 +1,18 @@
-"""Split files into blocks of records on the executors, in parallel across files."""
+"""Split files into blocks of records, and records into cells.
+
+Only finding the records needs a whole file, and that is all that Python does. Each record stays one text in CSV form,
+and Spark splits it into cells wherever its block has been sent, so a large file's work is spread over many tasks.
+"""
 
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from yearbook.functions.text import WHITE_SPACE
-from yearbook.sources.formats.delimited import decode, read_csv
+from yearbook.functions.text import WHITE_SPACE, trim
+from yearbook.sources.formats.delimited import as_csv_record, csv_records, decode
 from yearbook.sources.formats.xls import read_xls
 from yearbook.sources.formats.xlsx import read_xlsx
 
@@ -16,20 +20,27 @@ CSV = ".csv"
 XLSX = ".xlsx"
 XLS = ".xls"
 
-Rows = Iterator[list[str]]
 # Takes a file's row as a dict. Gives what it found out about the file, and the file's records.
-FileReader = Callable[[dict], tuple[dict, Rows]]
+FileReader = Callable[[dict], tuple[dict, list[str]]]
 
-_BLOCK = pa.schema({"rows_before": pa.int64(), "records": pa.list_(pa.list_(pa.string()))})
+_BLOCK = pa.schema({"rows_before": pa.int64(), "records": pa.list_(pa.string())})
 _RECORDS_PER_BLOCK = 1_000
-_RECORDS_IN_MEMORY = 50_000
+_RECORDS_PER_BATCH = 50_000
+
+
+def read_records(content: bytes, file_format: str, encoding: str | None, delimiter: str | None) -> list[str]:
+    """The non-empty records of a file. Those of a workbook are separated by commas. Raises ``UnreadableFile``."""
+    if file_format == CSV:
+        return list(csv_records(decode(content, encoding), delimiter))
+    sheet = read_xls(content) if file_format == XLS else read_xlsx(content)
+    return [as_csv_record(row) for row in sheet if "".join(row).strip(WHITE_SPACE)]
 
 
 def split_into_blocks(files: DataFrame, read: FileReader, columns: pa.Schema) -> DataFrame:
     """Read each file and give its ``records`` in blocks, each with the number of ``rows_before`` it.
 
     Every block also has the ``columns``, taken from the file's row or from the reader's findings. A file without
-    records gives one empty block. Blocks let later stages spread the records of a large file over many tasks.
+    records gives one empty block.
     """
     schema = pa.unify_schemas([columns, _BLOCK])
 
@@ -38,7 +49,7 @@ def split_into_blocks(files: DataFrame, read: FileReader, columns: pa.Schema) ->
         for block in (block for batch in batches for file in batch.to_pylist() for block in _blocks(file, read)):
             blocks.append(block)
             size += 1 + len(block["records"])
-            if size >= _RECORDS_IN_MEMORY:
+            if size >= _RECORDS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(blocks, schema)
                 blocks, size = [], 0
         if blocks:
@@ -49,26 +60,17 @@ def split_into_blocks(files: DataFrame, read: FileReader, columns: pa.Schema) ->
 
 def _blocks(file: dict, read: FileReader) -> Iterator[dict]:
     findings, records = read(file)
-    rows_before = 0
-    while (block := list(islice(records, _RECORDS_PER_BLOCK))) or not rows_before:
-        yield file | findings | {"rows_before": rows_before, "records": block}
-        rows_before += _RECORDS_PER_BLOCK
+    for start in range(0, max(len(records), 1), _RECORDS_PER_BLOCK):
+        yield file | findings | {"rows_before": start, "records": records[start : start + _RECORDS_PER_BLOCK]}
 
 
-def checked_rows(content: bytes, file_format: str, encoding: str | None, delimiter: str | None) -> tuple[int, Rows]:
-    """The number of non-empty rows in a file, and these rows with their cells trimmed.
-
-    The file is read to its end first, so that damage anywhere raises ``UnreadableFile`` before any row is used. A
-    large file is then read a second time instead of being held in memory.
-    """
+def split_cells(record: Column, delimiter: Column) -> Column:
+    """The trimmed and unquoted cells of a record that ``read_records`` has found sound."""
 
-    def open_rows() -> Rows:
-        if file_format == CSV:
-            return read_csv(decode(content, encoding), delimiter or ",")
-        sheet = read_xls(content) if file_format == XLS else read_xlsx(content)
-        return filter(any, ([cell.strip(WHITE_SPACE) for cell in row] for row in sheet))
+    def unquote(cell: Column) -> Column:
+        inside = F.replace(F.regexp_extract(cell, r'(?s)"(.*)"', 1), F.lit('""'), F.lit('"'))
+        return trim(F.when(cell.contains('"'), inside).otherwise(cell))
 
-    rows = open_rows()
-    held = list(islice(rows, _RECORDS_IN_MEMORY))
-    further = sum(1 for _ in rows)
-    return len(held) + further, open_rows() if further else iter(held)
+    separator = F.regexp_replace(delimiter, r"\p{Punct}", r"\\$0")
+    cell = F.replace(F.lit('<d>((?:[^"<d>]++|"[^"]*+"|(?!<d>)[^"])*+)'), F.lit("<d>"), separator)
+    return F.transform(F.regexp_extract_all(F.concat(delimiter, record), cell, 1), unquote)

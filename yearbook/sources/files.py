@@ -1,19 +1,18 @@
 """Read and validate many CSV files and workbooks, each by its own definition.
 
-Executors split the files into cells, in parallel across files; mapping and validation are Spark expressions. A file
-is read by one task. CSV files too large for that go through ``yearbook.sources.bulk_csv``.
+A file is one value of up to 2 GB here. Larger CSV files go through ``yearbook.sources.bulk_csv``.
 """
 
 from collections.abc import Collection
-from itertools import chain
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.functions.text import is_supplied
 from yearbook.operators.skew import spread
-from yearbook.sources.blocks import CSV, XLS, XLSX, Rows, checked_rows, split_into_blocks
+from yearbook.sources.blocks import CSV, XLS, XLSX, read_records, split_cells, split_into_blocks
 from yearbook.sources.definitions import ROLES
 from yearbook.sources.formats import UnreadableFile
 from yearbook.storage.folders import modification_time, qualified_path
@@ -37,9 +36,11 @@ _DEFINITION = pa.schema(
         **{f"{role}_field": pa.string() for role in ROLES},
         "is_present": pa.bool_(),
         "file_format": pa.string(),
+        "delimiter": pa.string(),
+        "has_header": pa.bool_(),
     }
 )
-_FINDINGS = pa.schema({"problem": pa.string(), "field_names": pa.list_(pa.string()), "data_rows": pa.int64()})
+_FINDINGS = pa.schema({"problem": pa.string(), "first_record": pa.string(), "data_rows": pa.int64()})
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,18 +86,17 @@ def scan_files(definitions: DataFrame, files: DataFrame, formats: Collection[str
     ``unsupported``, ``unreadable``, ``no_data``, ``missing_fields`` and ``valid``. Pass the blocks to
     ``file_verdicts`` or ``file_records``, and keep them in a written table if both are needed.
     """
-    file_format = F.when(extension("file_path").isin(*formats), extension("file_path"))
-    # A left join could only broadcast the files, never the definitions.
-    present = files.select("file_path", "file_bytes").join(definitions, "file_path")
-    absent = definitions.join(files, "file_path", "left_anti")
-    paired = (
-        present.unionByName(absent, allowMissingColumns=True)
-        .withColumns({"is_present": F.col("file_bytes").isNotNull(), "file_format": file_format})
-        .select(*_DEFINITION.names, "csv_delimiter", "csv_header", "csv_encoding", "file_bytes")
-    )
+    paired = spread(_pair_with_files(definitions, files, formats), "source_id")
+    first_cells = split_cells(F.col("first_record"), F.col("delimiter"))
+    names = F.transform(first_cells, lambda cell, at: F.when(F.col("has_header"), cell).otherwise(at.cast("string")))
     columns = pa.unify_schemas([_DEFINITION, _FINDINGS])
-    blocks = split_into_blocks(spread(paired, "source_id"), _read_as_defined, columns)
-    absent_roles = F.concat_ws(",", *(F.when(_field_position(role).isNull(), role) for role in ROLES))
+    blocks = split_into_blocks(paired, _read_as_defined, columns).withColumn("field_names", names).drop("first_record")
+    mapped = F.array(*(F.nullif(f"{role}_field", F.lit("")) for role in ROLES))
+    return _with_verdict(blocks.withColumn("role_positions", F.transform(mapped, _position_of)))
+
+
+def _with_verdict(blocks: DataFrame) -> DataFrame:
+    absent_roles = F.concat_ws(",", *(F.when(_role_position(role).isNull(), role) for role in ROLES))
     verdict = (
         F.when(~F.col("is_present"), "missing")
         .when(F.col("file_format").isNull(), "unsupported")
@@ -127,38 +127,59 @@ def file_verdicts(blocks: DataFrame) -> DataFrame:
 
 def file_records(blocks: DataFrame) -> DataFrame:
     """One row per definition and data record: ``row_no``, the mapped cells as ``<role>_text``, and ``raw_json``."""
-    located = blocks.withColumns({f"{role}_position": _field_position(role) for role in ROLES})
-    records = located.select("*", F.posexplode("records").alias("index", "cells"))
-    return records.select(
+    names = F.array_distinct("field_names")
+    located = blocks.withColumns({"names": names, "positions": F.transform(names, _position_of)})
+    records = located.select("*", F.posexplode("records").alias("index", "record"))
+    # A filter on the cells cannot be pushed below this generator, where it would split each record a second time.
+    split = records.withColumn("parts", split_cells(F.col("record"), F.col("delimiter"))).withColumn(
+        "cells", F.explode(F.array("parts"))
+    )
+
+    def cell(position: Column) -> Column:
+        return F.try_element_at("cells", position)
+
+    return split.select(
         "source_id",
         "file_path",
         "category",
         (F.col("rows_before") + F.col("index") + 1).alias("row_no"),
-        *(F.nullif(F.try_element_at("cells", f"{role}_position"), F.lit("")).alias(f"{role}_text") for role in ROLES),
-        F.to_json(F.map_from_arrays("field_names", "cells")).alias("raw_json"),
+        *(F.nullif(cell(_role_position(role)), F.lit("")).alias(f"{role}_text") for role in ROLES),
+        F.to_json(F.map_from_arrays("names", F.transform("positions", cell))).alias("raw_json"),
     )
 
 
-def _field_position(role: str) -> Column:
-    """The place, from 1, of the field that the definition maps to a role; null if the file has no such field."""
-    name = F.nullif(f"{role}_field", F.lit(""))
-    return F.nullif(F.array_position("field_names", name), F.lit(0)).cast("int")
+def _pair_with_files(definitions: DataFrame, files: DataFrame, formats: Collection[str]) -> DataFrame:
+    """Each definition with the bytes of its file, if there is one, and with the options that apply to that."""
+    # A left join could only broadcast the files, never the definitions.
+    present = files.select("file_path", "file_bytes").join(definitions, "file_path")
+    absent = definitions.join(files, "file_path", "left_anti")
+    file_format = extension("file_path")
+    reading = {
+        "is_present": F.col("file_bytes").isNotNull(),
+        "file_format": F.when(file_format.isin(*formats), file_format),
+        "delimiter": F.when((file_format == CSV) & is_supplied("csv_delimiter"), F.col("csv_delimiter")).otherwise(","),
+        "has_header": (file_format != CSV) | F.coalesce("csv_header", F.lit(True)),
+    }
+    paired = present.unionByName(absent, allowMissingColumns=True).withColumns(reading)
+    return paired.select(*_DEFINITION.names, "csv_encoding", "file_bytes")
+
+
+def _position_of(name: Column) -> Column:
+    """The place, from 1, of the last field of that name; null if the file has none."""
+    from_end = F.nullif(F.array_position(F.reverse("field_names"), name), F.lit(0))
+    return (F.size("field_names") + 1 - from_end).cast("int")
+
+
+def _role_position(role: str) -> Column:
+    return F.col("role_positions")[ROLES.index(role)]
 
 
-def _read_as_defined(file: dict) -> tuple[dict, Rows]:
-    """The field names and data records of a file. Of fields with the same name, the last counts."""
+def _read_as_defined(file: dict) -> tuple[dict, list[str]]:
     if not (file["is_present"] and file["file_format"]):
-        return {}, iter(())
+        return {}, []
     try:
-        count, rows = checked_rows(file["file_bytes"], file["file_format"], file["csv_encoding"], file["csv_delimiter"])
+        records = read_records(file["file_bytes"], file["file_format"], file["csv_encoding"], file["delimiter"])
     except UnreadableFile as problem:
-        return {"problem": str(problem)}, iter(())
-    if not count:
-        return {"data_rows": 0}, rows
-    first = next(rows)
-    if file["file_format"] == CSV and file["csv_header"] is False:
-        return {"field_names": list(map(str, range(len(first)))), "data_rows": count}, chain([first], rows)
-    positions = {name: position for position, name in enumerate(first)}
-    # Rows of a sheet end at their last cell.
-    records = ([row[position] if position < len(row) else "" for position in positions.values()] for row in rows)
-    return {"field_names": list(positions), "data_rows": count - 1}, records
+        return {"problem": str(problem)}, []
+    data = records[1:] if file["has_header"] else records
+    return {"first_record": records[0] if records else None, "data_rows": len(data)}, data

@@ -1,4 +1,4 @@
-"""Strict splitting of CSV files.
+"""Find and check the records of CSV files.
 
 Spark's own reader takes one delimiter and encoding for all files of a scan, and like Python's it reads past stray
 quotes, which would load a damaged file as shifted figures.
@@ -19,38 +19,35 @@ def decode(content: bytes, encoding: str | None) -> str:
     return content.decode(_CODECS.get((encoding or "").lower(), "utf-8"), "replace").removeprefix("\ufeff")
 
 
-def read_csv(text: str, delimiter: str) -> Iterator[list[str]]:
-    """The records of a CSV text with their cells trimmed, and without empty lines. All have the same length."""
+def csv_records(text: str, delimiter: str) -> Iterator[str]:
+    """The text of each record, without empty lines. All are soundly quoted and have the same number of fields."""
     width = None
-    for number, record in enumerate(_split(text, delimiter), 1):
-        width = width or len(record)
-        if len(record) != width:
-            raise UnreadableFile(f"record {number} has {len(record)} fields instead of {width}")
-        yield [cell.strip(WHITE_SPACE) for cell in record]
+    for number, record in enumerate(_records(text, delimiter), 1):
+        fields = 1 + '"'.join(record.split('"')[::2]).count(delimiter)
+        width = width or fields
+        if fields != width:
+            raise UnreadableFile(f"record {number} has {fields} fields instead of {width}")
+        yield record
+
 
+def as_csv_record(cells: list[str]) -> str:
+    """The comma-separated text of a row."""
+    return ",".join('"' + cell.replace('"', '""') + '"' for cell in cells)
 
-def _split(text: str, delimiter: str) -> Iterator[list[str]]:
+
+def _records(text: str, delimiter: str) -> Iterator[str]:
     separator = re.escape(delimiter)
     padding = rf"(?:(?!{separator})[ \t\r])*+"
-    quoted = rf'{padding}"((?:[^"]++|"")*+)"{padding}'
-    cell = re.compile(rf'(?:{quoted}|([^"\n]*?))(?:({separator})|\n|\Z)')
+    quoted = rf'{padding}(?:"[^"]*+")++{padding}'
+    bare = rf'(?:[^"\n{separator}]++|(?!{separator})[^"\n])*+'
+    record = re.compile(rf'([^"\n]*+|(?:{quoted}|{bare})(?:{separator}(?:{quoted}|{bare}))*+)(?:\n|\Z)')
 
     position = 0
     while position < len(text):
-        line_end = text.find("\n", position)
-        line = text[position:] if line_end < 0 else text[position:line_end]
-        if '"' not in line:
-            position += len(line) + 1
-            if delimiter in line or line.strip(WHITE_SPACE):
-                yield line.split(delimiter)
-            continue
-        record, goes_on = [], True
-        while goes_on:
-            match = cell.match(text, position)
-            if not match:
-                line_number = text.count("\n", 0, position) + 1
-                raise UnreadableFile(f"stray or unclosed quote in line {line_number}")
-            inside_quotes, bare, goes_on = match.groups()
-            record.append(bare if inside_quotes is None else inside_quotes.replace('""', '"'))
-            position = match.end()
-        yield record
+        match = record.match(text, position)
+        if not match:
+            line_number = text.count("\n", 0, position) + 1
+            raise UnreadableFile(f"stray or unclosed quote in line {line_number}")
+        position = match.end()
+        if delimiter in match[1] or match[1].strip(WHITE_SPACE):
+            yield match[1]

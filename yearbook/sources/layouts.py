@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.numbers import stripped_number
 from yearbook.operators.skew import spread
-from yearbook.sources.blocks import CSV, XLS, XLSX, Rows, checked_rows, split_into_blocks
+from yearbook.sources.blocks import CSV, XLS, XLSX, read_records, split_cells, split_into_blocks
 from yearbook.sources.definitions import ROLES
 from yearbook.sources.formats import UnreadableFile
 from yearbook.sources.formats.delimited import decode
@@ -66,11 +66,12 @@ def detect_layouts(files: DataFrame) -> DataFrame:
 
 def _profile_columns(blocks: DataFrame) -> DataFrame:
     """One row per file and column, and one without a position for a file that has none."""
-    rows = blocks.select("*", F.posexplode_outer("records").alias("index", "row"))
+    rows = blocks.select("*", F.posexplode_outer("records").alias("index", "record"))
+    row = split_cells(F.col("record"), F.coalesce("csv_delimiter", F.lit(",")))
     cells = rows.select(
         *_LAYOUT.names,
         (F.col("rows_before") + F.col("index")).alias("line"),
-        F.posexplode_outer("row").alias("position", "cell"),
+        F.posexplode_outer(row).alias("position", "cell"),
     )
     cell, line = F.col("cell"), F.col("line")
     follows_line = cell.rlike(r"^\d+$") & (F.abs(stripped_number(cell) - line) <= 1 + line / 10)
@@ -120,8 +121,8 @@ def _best_position(fit: Callable[[Column], Column], taken: Column) -> Column:
     return F.array_min(F.transform(free, lambda column: F.struct(-fit(column), column["position"].alias("at"))))["at"]
 
 
-def _read_any(file: dict) -> tuple[dict, Rows]:
-    """What can be told about a file, and its rows if there is a way to read it."""
+def _read_any(file: dict) -> tuple[dict, list[str]]:
+    """What can be told about a file, and its records if there is a way to read it."""
     content = file["file_bytes"]
     file_format = next((kind for start, kind in _SIGNATURES.items() if content.startswith(start)), CSV)
     encoding = _detect_encoding(content) if file_format == CSV else None
@@ -129,10 +130,10 @@ def _read_any(file: dict) -> tuple[dict, Rows]:
     for delimiter in _likely_delimiters(decode(content, encoding)) if file_format == CSV else [None]:
         layout = {"file_format": file_format.lstrip("."), "csv_encoding": encoding, "csv_delimiter": delimiter}
         try:
-            return layout, checked_rows(content, file_format, encoding, delimiter)[1]
+            return layout, read_records(content, file_format, encoding, delimiter)
         except UnreadableFile as problem:
             failures.append(layout | {"problem": str(problem)})
-    return failures[0], iter(())
+    return failures[0], []
 
 
 def _detect_encoding(content: bytes) -> str:
