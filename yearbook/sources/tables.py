@@ -29,10 +29,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, spread over all cores even if its files are small.
+    """Read a table whose rows are costly to process."""
+    return over_all_cores(read_table(spark, folder, name))
+
+
+def over_all_cores(table: DataFrame) -> DataFrame:
+    """Spread a freshly read table over all cores even if its files are small.
 
     Spark sizes tasks by compressed bytes, and a megabyte of JSON is seconds of work. A large table is not shuffled.
     """
-    table = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
+    cores = table.sparkSession.sparkContext.defaultParallelism
     return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
