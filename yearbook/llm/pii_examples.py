@@ -18,7 +18,7 @@ from yearbook.llm.tagger import SPANS
 PERSONAL_PATTERNS = {
     "contact": (
         "[~@~.~]", "[~.~@~.~]", "[~.##@~#.~.~]", "[~.#@~#.~.~]", "[*.*@~-~.~]", "[~_~##@~.~.~]",
-        "[~ at ~ dot ~]", "[~.~ (at) ~ (dot) ~]", "[~(at)~.~]",
+        "[~.~ (at) ~ (dot) ~]", "[~(at)~.~]",
         "[+# (###) ###-####]", "[+## ## #### ####]", "[+## ### #######]", "[+###########]", "[+#-###-###-####]",
         "[(###) ###-####]", "[###-###-####]", "[###.###.####]",
         "call [###-####]", "tel. [#### ######]", "phone: [##########]", "mobile [### ### ####]", "fax [##### ######]",
@@ -48,12 +48,20 @@ HARMLESS_PATTERNS = (
     "version #.#", "Version #.#.#", "v#.##.#", "page ###", "#### ####", "## ## ##", "## *", "### * *",
     "order ########", "^^-####", "ISBN ###-#-##-######-#", "~=##", "~.~", "https://~.~/~/####", "@~", "~-~", "~'~",
     "%" * 8, "%" * 32, '~ = "' + "%" * 40 + '"', "~=" + "%" * 18, "^^^^#^^^^^##^^^#^^^^", "^^^",
-    "* *", "* * *", "^^^ * * *", "*, * #.#.", "at ~ ~", "at *", "is * *", "is *", "at", "is", "a dot", "the name",
-    "the street", "the road", "call ~", "my ~", "account ~", "card ~", "phone ~", "box ~",
+    "^", "^^^ ^^^ ^^^", "^~^", "**", "~*", "~^", "*^~^", "~^~^", "~ ~ ~ ~", "* ~", "~. *", "*. *.", "* * * *", "|",
+    "* *", "* * *", "^^^ * * *", "*, * #.#.", "^^-^^", "^^ ^^-^^ #.#", "*-*", "~-~-~", "^^^-^^-^^", "(~)", "(^)", "*:",
+    "is * *", "is *", "the name", "the street", "the road", "call ~", "account ~", "card ~", "phone ~", "box ~",
 )
 
+# The spelled-out words also stand in the patterns above, but far more often in plain prose.
+PLAIN_PATTERNS = (*"~~~~~~~~~~~~*", "at", "is", "my", "a")
 
-def seed_examples(spark: SparkSession, lines: int = 2_000, seed: int = 0) -> DataFrame:
+# What follows the items of a line: the marks of prose, or the clutter that scraped text often has.
+PROSE_ENDINGS = ("", "", "", "", "", ",", ".", ".")
+CLUTTER_ENDINGS = ("!!", ".!!", "***", ".###", ",&&&", ";", " |", " -")
+
+
+def seed_examples(spark: SparkSession, lines: int = 4_000, seed: int = 0) -> DataFrame:
     """A table of ``text`` and ``spans`` for ``fit_tagger``. The same seed gives the same table."""
     draw = random.Random(seed)
     table = pa.Table.from_pylist([_line(draw) for _ in range(lines)])
@@ -61,20 +69,29 @@ def seed_examples(spark: SparkSession, lines: int = 2_000, seed: int = 0) -> Dat
 
 
 def _line(draw: random.Random) -> dict:
-    text, spans = "", []
-    # Some lines are cluttered with marks, as scraped text often is.
-    endings = ("", "", "", "", "", "", ",", ".") if draw.random() < 0.85 else ("!!", "***", "###", ";", " |", " -")
-    for _ in range(draw.randint(1, 12)):
+    text, spans, ending = "", [], "."
+    endings = PROSE_ENDINGS if draw.random() < 0.85 else CLUTTER_ENDINGS
+    shouts = draw.random() < 0.1
+    for _ in range(draw.randint(1, 16)):
         chance, kind = draw.random(), draw.choice(list(PERSONAL_PATTERNS))
-        patterns = PERSONAL_PATTERNS[kind] if chance < 0.15 else HARMLESS_PATTERNS if chance < 0.33 else "~~~~*"
-        before, *marked = re.split(r"[\[\]]", "".join(_fill(symbol, draw) for symbol in draw.choice(patterns)))
-        text += before
-        if marked:
-            spans.append({"kind": kind, "start": len(text), "end": len(text) + len(marked[0])})
-        text += "".join(marked) + draw.choice(endings) + " "
+        if chance < 0.12:
+            before, span, after = re.split(r"[\[\]]", _item(PERSONAL_PATTERNS[kind], draw))
+            spans.append({"kind": kind, "start": len(text + before), "end": len(text + before + span)})
+            text += before + span + after
+        elif chance < 0.27:
+            text += " ".join([_item(HARMLESS_PATTERNS, draw)] * draw.choice((1,) * 9 + (5,)))
+        else:
+            word = _item(PLAIN_PATTERNS, draw)
+            text += word.upper() if shouts else word.capitalize() if ending.startswith(".") else word
+        ending = draw.choice(endings)
+        text += f"{ending} "
     return {"text": text.rstrip(), "spans": spans}
 
 
+def _item(patterns: tuple[str, ...], draw: random.Random) -> str:
+    return "".join(_fill(symbol, draw) for symbol in draw.choice(patterns))
+
+
 def _fill(symbol: str, draw: random.Random) -> str:
     if symbol in "~*":
         word = "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 8)))

@@ -115,7 +115,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_and_read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, read the archives back, and give the size and digest of the payload that came back for each."""
+    """Archive all pages, read the archives back, and give the size and digest of each payload that came back."""
     archives = f"{Scratch(spark).folder}/archives"
     archive_pages(spark.read.parquet(table_path(folder, "pages")), archives, datetime.now(UTC))
     size = F.octet_length("payload").cast("bigint")

@@ -30,6 +30,9 @@ _CONTEXT = (-2, -1, 0, 1, 2)
 # Label 0 is outside any span. Kind k, counted from 0, begins with label 2k + 1 and goes on with 2k + 2.
 _OUTSIDE = 0
 
+# In training, each true label must win against this handicap (softmax-margin; Gimpel and Smith, 2010).
+_MARGIN = 5
+
 _MARKS = string.punctuation.encode()
 _MARKS_BEFORE_A_SPAN = _MARKS.translate(None, b"+(")
 
@@ -102,12 +105,19 @@ class SpanTagger:
 
 
 def fit_tagger(
-    examples: DataFrame, max_examples: int = 20_000, max_chars: int = 2_000, max_cues: int = 200, steps: int = 60
+    examples: DataFrame,
+    max_examples: int = 20_000,
+    max_chars: int = 2_000,
+    max_cues: int = 200,
+    steps: int = 80,
+    rarity: float = 100,
 ) -> SpanTagger:
     """Learn from a small table of ``text`` and ``spans``, a list of ``kind``, ``start`` and ``end`` in code points.
 
     At most ``max_examples`` rows of at most ``max_chars`` are collected for this, chosen by a hash. A word belongs to
     a span if it overlaps it. Null spans are ignored, and a tagger that has seen none finds none.
+
+    A training table is usually much richer in spans than a corpus. The odds of each span are divided by ``rarity``.
     """
     usable = examples.select(whole_text().alias("text"), "spans").where(F.length("text") <= max_chars)
     table = usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow()
@@ -122,18 +132,22 @@ def fit_tagger(
     before = np.roll(labels, 1)
     before[tokens.lines[:-1]] = n_labels
     seen_uses = np.bincount(before * n_labels + labels, minlength=(n_labels + 1) * n_labels).reshape(-1, n_labels)
+    is_true = np.eye(n_labels)[labels]
     slots = [(forms[:, None] * n_labels + np.arange(n_labels)).ravel() for forms in context]
 
     def gradient(model: Parameters) -> Parameters:
         """Of the negative log-likelihood: the counts that the model expects, less those that were seen."""
-        errors, uses = expectations(_emissions(matrix @ model["weights"], context), model["transitions"], chains)
-        errors[np.arange(len(labels)), labels] -= 1
+        emissions = _emissions(matrix @ model["weights"], context) - _MARGIN * is_true
+        chances, uses = expectations(emissions, model["transitions"], chains)
+        errors = chances - is_true
         by_form = [np.bincount(slot, errors.ravel(), len(matrix) * n_labels).reshape(-1, n_labels) for slot in slots]
         return {"weights": matrix.T @ np.stack(by_form), "transitions": uses - seen_uses}
 
     shapes = {"weights": (len(_CONTEXT), len(features), n_labels), "transitions": seen_uses.shape}
     untrained = {name: np.zeros(shape) for name, shape in shapes.items()}
-    model = minimize(untrained, gradient, steps, rate=0.3, penalties=dict.fromkeys(untrained, 0.2))
+    model = minimize(untrained, gradient, steps, rate=0.5, penalties=dict.fromkeys(untrained, 0.2))
+    model["transitions"][:, 1::2] -= np.log(rarity)
+    model["transitions"][[_OUTSIDE, -1], 2::2] -= np.log(rarity)
     return SpanTagger(kinds, cues, features, **{name: values.astype(np.float32) for name, values in model.items()})
 
 
@@ -201,8 +215,9 @@ def _labels(texts: Texts, tokens: _Tokens, span_lists: list) -> tuple[tuple[str,
 
 
 def _cue_words(tokens: _Tokens, labels: np.ndarray, most: int, least_uses: int = 5) -> tuple[str, ...]:
-    """The words of letters that stand most often in or just before a span."""
+    """The words of several letters that stand most often in or just before a span."""
     inside = np.flatnonzero(labels != _OUTSIDE)
     nearby = np.unique(np.maximum(inside[:, None] + np.arange(min(_CONTEXT), 1), 0))
-    uses = Counter(word for word in tokens.bare_words().take(tokens.numbers[nearby]).to_pylist() if word.isalpha())
+    words = tokens.bare_words().take(tokens.numbers[nearby]).to_pylist()
+    uses = Counter(word for word in words if word.isalpha() and len(word) > 1)
     return tuple(word for word, count in uses.most_common(most) if count >= least_uses)

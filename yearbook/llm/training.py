@@ -51,10 +51,10 @@ def minimize(
     means = {name: np.zeros_like(value) for name, value in parameters.items()}
     squares = {name: np.zeros_like(value) for name, value in parameters.items()}
     for step in range(1, steps + 1):
-        size = rate * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        size = rate * (1 - (step - 1) / steps) / (1 - 0.9**step) ** 0.5
         for name, slope in gradient(parameters).items():
             slope = slope + penalties.get(name, 0) * parameters[name]
             means[name] += 0.1 * (slope - means[name])
-            squares[name] += 0.001 * (slope**2 - squares[name])
+            squares[name] += 0.1 * (slope**2 - squares[name])
             parameters[name] -= size * means[name] / (np.sqrt(squares[name]) + 1e-8)
     return parameters
