@@ -20,6 +20,7 @@ from yearbook.llm.texts import (
     binaries,
     bounds_of,
     evaluated_once,
+    list_bounds,
     lists,
     over_texts,
     owners_of,
@@ -146,8 +147,7 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 def _flat_anchors(fingerprints: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     positions, hashes = (pc.struct_field(fingerprints, name) for name in ("positions", "hashes"))
-    bounds = bounds_of(pc.list_value_length(hashes).fill_null(0).to_numpy())
-    return bounds, positions.flatten().to_numpy(), hashes.flatten().to_numpy().view(np.uint64)
+    return list_bounds(hashes), positions.flatten().to_numpy(), hashes.flatten().to_numpy().view(np.uint64)
 
 
 def _numbered_anchors(fingerprints: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -127,6 +127,11 @@ def lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def list_bounds(values: pa.Array) -> np.ndarray:
+    """The bounds of each list among the items of all. A null list is an empty one."""
+    return bounds_of(pc.list_value_length(values).fill_null(0).to_numpy())
+
+
 def structs(**fields: pa.Array | np.ndarray) -> pa.Array:
     """An array of structs from an array for each field."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

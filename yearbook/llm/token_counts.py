@@ -18,6 +18,7 @@ from yearbook.llm.texts import (
     bounds_of,
     evaluated_once,
     in_batches,
+    list_bounds,
     lists,
     over_texts,
     owners_of,
@@ -135,7 +136,7 @@ def _characters_before(texts: Texts) -> np.ndarray:
 def _count_batch(texts: Texts, section_lists: pa.Array, locator: _TokenLocator, rule: str) -> pa.Array:
     characters = _characters_before(texts)
     token_starts, token_ends, token_bounds = locator.spans(texts, characters)
-    bounds = bounds_of(pc.list_value_length(section_lists).fill_null(0).to_numpy())
+    bounds = list_bounds(section_lists)
     listed, starts, ends = _disjoint_spans(section_lists.flatten(), owners_of(bounds), characters[texts.bounds])
 
     tokens, chosen = _allocate(token_starts, token_ends, starts, ends, rule)
