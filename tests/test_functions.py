@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import row_by_row as model
 from yearbook.functions import numbers, text
+from yearbook.functions.json_values import scalar_text
 from yearbook.functions.times import timestamp
 
 few_large_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -80,10 +81,16 @@ def test_fold_agrees_with_unicode_for_every_character_that_has_case_or_accents(s
     long_established = unicodedata.ucd_3_2_0
     characters = (chr(code) for code in range(sys.maxunicode + 1) if long_established.category(chr(code))[0] != "C")
     samples = [f"A{each}z" for each in characters if unicodedata.decomposition(each) or unicodedata.combining(each)]
-    samples += ["ΟΔΟΣ", "Straße", "m²", "", None]
+    samples += [f"É{chr(code)}🌾" for code in range(0xAC00, 0xD7A4)]
+    samples += ["ΟΔΟΣ", "Straße", "m²", "병상 수", unicodedata.normalize("NFD", "병상 수"), "", None]
     assert evaluate(spark, text.fold, "string", samples) == list(map(model.fold, samples))
 
 
+def test_json_numbers_are_written_as_their_shortest_plain_decimal(spark):
+    cases = {"1e23": "1" + "0" * 23, "8.41e21": "841" + "0" * 19, "-1.50e-7": "-0.00000015", "-0.0": "0", "1e999": None}
+    assert evaluate(spark, lambda number: scalar_text(F.parse_json(number)), "string", cases) == list(cases.values())
+
+
 def test_digest_keeps_apart_what_a_separator_would_merge(spark):
     pairs = [("a|b", "c"), ("a", "b|c"), ("null", "a"), (None, "a"), ("a", None), ("", "a"), (None, None)]
     keys = evaluate(spark, lambda pair: F.hex(text.digest(pair[0], pair[1])), "array<string>", pairs * 2)

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.functions.numbers import finite, plain_decimal
+
 FIELDS = "map<string,variant>"
 ENTRIES = "array<variant>"
 
-# Enough decimal places to write the smallest double without an exponent.
-_PLAIN_LAYOUT = "0." + "#" * 340
+# Spark's parser refuses strings of over 20 million characters, and very large values. No shorter text meets either.
+_SAFE_BYTES = 16 << 20
 
 
 def with_parsed_json(rows: DataFrame, text_column: str, into: str, as_type: str = "variant") -> DataFrame:
@@ -29,6 +31,11 @@ def with_parsed_json(rows: DataFrame, text_column: str, into: str, as_type: str
     )
 
 
+def may_exceed_parser(text: Column | str) -> Column:
+    """Whether a text is so long that failing to parse it does not show it to be malformed."""
+    return F.coalesce(F.octet_length(text) > _SAFE_BYTES, F.lit(False))
+
+
 def json_kind(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null`` for a parsed value."""
     kind_by_type = {
@@ -51,9 +58,12 @@ def string_value(value: Column) -> Column:
 
 
 def scalar_text(value: Column) -> Column:
-    """A string unescaped, a number as a plain decimal, a boolean as ``true`` or ``false``; else null."""
+    """A string unescaped, a number as its shortest plain decimal, a boolean as ``true`` or ``false``; else null.
+
+    A number beyond the range of a double is null too.
+    """
     value_type = F.schema_of_variant(value)
-    fraction = F.call_function("format_number", value.try_cast("double") + 0.0, F.lit(_PLAIN_LAYOUT))
+    fraction = F.transform(F.array(finite(value.try_cast("double"))), plain_decimal)[0]
     return F.when(value_type.isin("STRING", "BIGINT", "BOOLEAN"), value.try_cast("string")).when(
         value_type.startswith("DECIMAL") | (value_type == "DOUBLE"), fraction
     )

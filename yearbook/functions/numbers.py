@@ -45,9 +45,12 @@ def _integer_prefix(text: Column) -> Column:
 
 
 def _number_prefix(text: Column) -> Column:
-    number = F.regexp_substr(text, F.lit(_NUMBER)).try_cast("double")
-    finite = F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
-    return _without_negative_zero(finite)
+    return finite(F.regexp_substr(text, F.lit(_NUMBER)).try_cast("double"))
+
+
+def finite(number: Column) -> Column:
+    """A double with null in place of an infinity, and 0 in place of -0."""
+    return _without_negative_zero(F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf"))))
 
 
 def _without_negative_zero(number: Column) -> Column:

@@ -16,6 +16,13 @@ WHITE_SPACE = (
 
 _ADDRESS_PART = r"[^@\s\p{Z}\x{FEFF}]"
 
+# Unicode composes Hangul syllables in order from 19 initials, 21 vowels and 28 finals, the first of which is none.
+_SYLLABLE = r"[\x{AC00}-\x{D7A3}]"
+_FIRST_SYLLABLE = 0xAC00
+_INITIALS = "".join(map(chr, range(0x1100, 0x1113)))
+_VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
+_FINALS = "".join(map(chr, range(0x11A7, 0x11C3)))
+
 
 def trim(text: Column | str) -> Column:
     """Remove padding from both ends."""
@@ -58,13 +65,17 @@ def fold(text: Column | str) -> Column:
     """The key under which spellings that differ only in case and accents are equal.
 
     Letters lose the combining marks of their canonical decomposition and are lower-cased. Spark's accent-blind
-    collation is no substitute, as it also equates ``m²`` with ``m2`` and skips invisible characters. Hangul
-    syllables carry no marks and stay composed.
+    collation is no substitute, as it also equates ``m²`` with ``m2`` and skips invisible characters.
     """
     composed, bare = _bare_letters()
     unaccented = F.regexp_replace(F.translate(text, composed, bare), r"\p{M}", "")
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.lower(unaccented))
+    has_syllables = F.regexp_like(text, F.lit(_SYLLABLE))
+    return (
+        F.when(is_ascii, F.lower(text))
+        .when(has_syllables, F.array_join(F.transform(F.split(F.lower(unaccented), ""), _as_jamo), ""))
+        .otherwise(F.lower(unaccented))
+    )
 
 
 def words(text: Column | str) -> Column:
@@ -80,6 +91,18 @@ def digest(*parts: Column) -> Column:
     return F.coalesce(F.unhex(F.sha2(F.to_json(F.array(*(part.cast("string") for part in parts))), 256)), F.lit(b""))
 
 
+def _as_jamo(character: Column) -> Column:
+    """A Hangul syllable as its two or three letters. Any other character stays."""
+    number = F.ascii(character) - _FIRST_SYLLABLE
+    opening, final = F.floor(number / len(_FINALS)), number % len(_FINALS)
+    letters = F.concat(
+        F.substr(F.lit(_INITIALS), F.floor(opening / len(_VOWELS)) + 1, F.lit(1)),
+        F.substr(F.lit(_VOWELS), opening % len(_VOWELS) + 1, F.lit(1)),
+        F.substr(F.lit(_FINALS), final + 1, F.least(final, F.lit(1))),
+    )
+    return F.when(character.rlike(_SYLLABLE), letters).otherwise(character)
+
+
 @cache
 def _bare_letters() -> tuple[str, str]:
     """Every character that decomposes canonically into one letter and any marks, and that letter."""

@@ -8,7 +8,7 @@ load is given by ``source_id``, ``input_id`` (the row or record) and ``key_pos``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.json_values import FIELDS, field_texts, scalar_text, with_parsed_json
+from yearbook.functions.json_values import FIELDS, field_texts, may_exceed_parser, scalar_text, with_parsed_json
 from yearbook.functions.numbers import leading_integer, leading_number, stripped_integer, stripped_number
 from yearbook.functions.text import clean_text, is_blank
 from yearbook.operators.fingerprint import with_fingerprint
@@ -69,15 +69,19 @@ def pair_with_definitions(records: DataFrame, api_definitions: DataFrame, layout
     return lookup_join(records, usable, "resource_id")
 
 
-def facts_from_records(paired_records: DataFrame, input_id: str = "record_id") -> DataFrame:
+def facts_from_records(
+    paired_records: DataFrame, input_id: str = "record_id", keep_oversized: bool = False
+) -> DataFrame:
     """The facts of API records that are paired with their definitions, long and wide ones in a single pass.
 
     A long record gives one fact. A wide record gives one for each key in which the definition's pattern is found,
     even if the cell is empty; the fact has that key as ``year_key``. A record that is no JSON object or names no
     element gives none. The column named by ``input_id`` orders the records.
+
+    With ``keep_oversized``, a record that is too large to parse gives one row without an element, for the quarantine.
     """
-    cells = _one_row_per_cell(_with_mapped_fields(paired_records))
-    is_long = F.col("layout") == LONG
+    cells = _one_row_per_cell(_with_mapped_fields(paired_records), keep_oversized)
+    is_long = F.col("year_key").isNull()
     captured_year = F.get(F.regexp_extract_all("year_key", F.col("year_pattern"), 1), 0)
     facts = cells.where(is_long | captured_year.isNotNull()).withColumns(
         {
@@ -124,14 +128,18 @@ def _with_mapped_fields(paired_records: DataFrame) -> DataFrame:
     )
 
 
-def _one_row_per_cell(records: DataFrame) -> DataFrame:
+def _one_row_per_cell(records: DataFrame, keep_oversized: bool) -> DataFrame:
     """Explode a wide record into its entries, and keep a long one as a single row without a key.
 
     Records without an element are dropped here and not by a filter, which Spark would push below the parser and so
     parse every record again.
     """
-    entries = F.when(F.col("layout") == LONG, F.array(F.lit(None))).otherwise(F.map_entries("fields"))
-    return records.select("*", F.inline(F.when(F.col("element_name").isNotNull(), entries)).alias("year_key", "cell"))
+    single = F.array(F.lit(None))
+    entries = F.when(F.col("layout") == LONG, single).otherwise(F.map_entries("fields"))
+    rows = F.when(F.col("element_name").isNotNull(), entries)
+    if keep_oversized:
+        rows = rows.when(F.col("fields").isNull() & may_exceed_parser("record_json"), single)
+    return records.select("*", F.inline(rows).alias("year_key", "cell"))
 
 
 def _record_with_value_from() -> Column:

@@ -12,7 +12,10 @@ _REJECT_IDENTITY = ["source_type", "source_id", "source_ref", "input_id", "key_p
 
 
 def with_reject_reason(facts: DataFrame) -> DataFrame:
-    """Add ``reject_reason``: the first storage limit that a fact breaks, or null."""
+    """Add ``reject_reason``: the first storage limit that a fact breaks, or null.
+
+    A row without an element stands for a record that was too large to parse.
+    """
 
     def too_long(column: str):
         return F.length(column) > MAX_LENGTHS[column]
@@ -21,7 +24,8 @@ def with_reject_reason(facts: DataFrame) -> DataFrame:
         return F.col(column).isNotNull() & F.col(column).try_cast(stored_type).isNull()
 
     reason = (
-        F.when(too_long("category"), "category_too_long")
+        F.when(F.col("element_name").isNull(), "record_too_large")
+        .when(too_long("category"), "category_too_long")
         .when(too_long("element_name"), "element_too_long")
         .when(overflows("data_year", "int"), "year_out_of_range")
         .when(overflows("data_value", VALUE_TYPE), "value_out_of_range")
@@ -32,8 +36,13 @@ def with_reject_reason(facts: DataFrame) -> DataFrame:
 
 
 def accepted_facts(checked: DataFrame) -> DataFrame:
-    """The facts without a reject reason, in the stored types. Values round to four places, halves away from zero."""
-    return checked.where(F.col("reject_reason").isNull()).withColumns(
+    """The facts without a reject reason, in the stored types."""
+    return in_stored_types(checked.where(F.col("reject_reason").isNull()))
+
+
+def in_stored_types(facts: DataFrame) -> DataFrame:
+    """Years and values as the fact table holds them. Values round to four places, halves away from zero."""
+    return facts.withColumns(
         {"data_year": F.col("data_year").try_cast("int"), "data_value": F.col("data_value").try_cast(VALUE_TYPE)}
     )
 

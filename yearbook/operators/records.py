@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.json_values import ENTRIES, FIELDS, field_texts, json_kind, with_parsed_json
+from yearbook.functions.json_values import ENTRIES, FIELDS, field_texts, json_kind, may_exceed_parser, with_parsed_json
 from yearbook.functions.text import is_blank
 from yearbook.operators.skew import lookup_join
 from yearbook.storage.folders import materialize
@@ -15,7 +15,8 @@ def decode_json(rows: DataFrame, text_column: str, default: str = "{}") -> DataF
     """Describe the JSON value of a text column, taking ``default`` in place of malformed text.
 
     Adds ``is_valid``, ``json_kind``, ``entry_count``, ``is_empty`` and ``decoded_json``. Null, blank strings and
-    collections without entries are empty; 0 and false are not.
+    collections without entries are empty; 0 and false are not. Of a text that is too large for Spark's parser nothing
+    is known: it stays as it is, and the other four columns are null.
     """
     value, kind = F.col("_value"), F.col("json_kind")
     entries = F.coalesce(F.array_size(F.map_keys(value.try_cast(FIELDS))), F.array_size(value.try_cast(ENTRIES)))
@@ -24,10 +25,11 @@ def decode_json(rows: DataFrame, text_column: str, default: str = "{}") -> DataF
     )
     return (
         with_parsed_json(rows, text_column, "_value")
-        .withColumns({"is_valid": value.isNotNull(), "_value": F.coalesce(value, F.parse_json(F.lit(default)))})
+        .withColumn("is_valid", F.when(value.isNotNull() | ~may_exceed_parser(text_column), value.isNotNull()))
+        .withColumn("_value", F.when(~F.col("is_valid"), F.parse_json(F.lit(default))).otherwise(value))
         .withColumns({"json_kind": json_kind(value), "entry_count": entries})
         .withColumn("is_empty", is_empty)
-        .withColumn("decoded_json", F.when(F.col("is_valid"), F.col(text_column)).otherwise(default))
+        .withColumn("decoded_json", F.when(~F.col("is_valid"), default).otherwise(F.col(text_column)))
         .drop("_value")
     )
 
