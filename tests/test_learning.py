@@ -98,6 +98,21 @@ def test_reworded_copies_are_matched_and_mere_namesakes_are_not(spark):
     assert {(row.series_count, row.source_count) for row in rows} == {(1, 1), (4, 4)}
 
 
+def test_a_generic_name_or_a_single_source_links_nothing(spark):
+    chance, series = random.Random(5), []
+
+    def figures(count):
+        return [chance.randrange(1_001, 9_999, 2) for _ in range(count)]
+
+    for number in range(40):
+        copied, repeated = figures(6), figures(6)
+        series += [(source, f"Ward beds in district {number}", "beds", 2015, copied) for source in ("office", "portal")]
+        series += [("annex", f"{name} of area {number}", "t", 2015, repeated) for name in ("Rice grown", "Rice sold")]
+        series.append((f"town {number}", "Subtotal", "beds", 2015, [*figures(5), 1_201 + 2 * (number // 4)]))
+    sizes = match_indicators(points_of(spark, series)).selectExpr("left(element_name, 4)", "series_count").distinct()
+    assert rows_of(sizes) == [("Rice", 1), ("Subt", 1), ("Ward", 2)]
+
+
 def test_every_series_is_in_the_catalogue_once(spark, tables):
     series = trends.trend_series(spark, tables).select(*LABELS).distinct()
     assert rows_of(catalogue.match_indicators_across_sources(spark, tables), *LABELS) == rows_of(series)

@@ -7,7 +7,10 @@ with the same trusted clue are joined. Which clues deserve trust is learned from
   Comparing the two counts tells, for each kind of clue and number of digits, what share of its matches is chance.
   That share rises with the size of the warehouse, so the bar adjusts itself.
 * Wording. A name is trusted if the sources that use it mostly agree on its figures, as they do not for "Total".
-  Where they have few years in common, names of the same length stand in.
+  Where they have few years in common, names of the same length stand in. A name whose sources mostly disagree is
+  generic, and it takes a run of figures, not a single one, to link a series of that name.
+
+A clue links series only if they come from different sources.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,13 +26,18 @@ _MAX_DIGITS = 20
 _MAX_WORDS = 8
 # How many comparisons the agreement among names of the same length is worth.
 _PRIOR_COMPARISONS = 2
+# From so many comparisons on, a name's disagreement shows it to be generic.
+_TELLING_COMPARISONS = 10
+_WORDING = ["wording", "measure"]
 
 
 def match_indicators(points: DataFrame, max_chance_share: float = 0.05, min_agreement: float = 0.5) -> DataFrame:
     """One row per series, with the id and commonest name of its indicator and that indicator's series and sources."""
     points = materialize(points.withColumns(_descriptions()))
     series = points.select("series_key", *LABELS).distinct()
-    links = _figure_links(points, max_chance_share).union(_wording_links(points, min_agreement))
+    names = materialize(_agreement_by_name(points))
+    links = _figure_links(_with_generic_names(points, names, min_agreement), max_chance_share)
+    links = links.union(_wording_links(points, names, min_agreement))
     members = with_component(series, "series_key", links)
 
     names = members.groupBy("component", "element_name").count()
@@ -72,6 +80,7 @@ def _figure_clues(points: DataFrame) -> DataFrame:
             F.lit(kind).alias("kind"),
             F.when(figures[-1].isNotNull(), F.least(F.length(digits), F.lit(_MAX_DIGITS))).alias("digits"),
             F.xxhash64(*context, *figures).alias("clue"),
+            (F.lit(length > 1) | ~F.col("is_generic")).alias("may_link"),
         )
 
     clues = F.array(
@@ -80,7 +89,7 @@ def _figure_clues(points: DataFrame) -> DataFrame:
         clue("unit and two figures", 2, "topic", "measure"),
         clue("three figures", 3),
     )
-    return runs.select("series_key", "data_year", F.inline(clues)).where(F.col("digits").isNotNull())
+    return runs.select("series_key", "source_ref", "data_year", F.inline(clues)).where(F.col("digits").isNotNull())
 
 
 def _figure_links(points: DataFrame, max_chance_share: float) -> DataFrame:
@@ -99,30 +108,45 @@ def _figure_links(points: DataFrame, max_chance_share: float) -> DataFrame:
     # One row per kind of clue.
     bars = F.broadcast(levels.where("trusted").groupBy("kind").agg(F.min("digits").alias("min_digits")))
     shared = coinciding.join(bars, "kind").where((holders > 1) & (F.col("digits") >= F.col("min_digits")))
-    return _star_links(lookup_join(clues, shared, [*key, "data_year"], "left_semi"), [*key, "data_year"])
+    in_year = [*key, "data_year"]
+    return _star_links(lookup_join(clues.where("may_link"), shared, in_year, "left_semi"), in_year)
 
 
-def _wording_links(points: DataFrame, min_agreement: float) -> DataFrame:
-    key = ["wording", "measure"]
+def _agreement_by_name(points: DataFrame) -> DataFrame:
+    """How often the figures under each name were ``compared``, and how often they ``agreed``."""
     alike, reports = F.col("count").cast("double"), F.sum("count")
     # In a year with n reports, n - 1 comparisons are made, and they agree as often as two of these reports do.
-    names = materialize(
+    return (
         points.where(F.col("data_value") != 0)
-        .groupBy(*key, "word_count", "data_year", "data_value")
+        .groupBy(*_WORDING, "word_count", "data_year", "data_value")
         .count()
-        .groupBy(*key, "word_count", "data_year")
+        .groupBy(*_WORDING, "word_count", "data_year")
         .agg((reports - 1).alias("compared"), (F.sum(alike * (alike - 1)) / reports).alias("agreed"))
-        .groupBy(*key, "word_count")
+        .groupBy(*_WORDING, "word_count")
         .agg(F.sum("compared").alias("compared"), F.sum("agreed").alias("agreed"))
     )
+
+
+def _with_generic_names(points: DataFrame, names: DataFrame, min_agreement: float) -> DataFrame:
+    compared = F.sum("compared")
+    is_generic = (compared >= _TELLING_COMPARISONS) & (F.sum("agreed") < min_agreement * compared)
+    verdicts = names.groupBy("wording").agg(is_generic.alias("is_generic"))
+    return lookup_join(points, verdicts.where("is_generic"), "wording", "left").fillna({"is_generic": False})
+
+
+def _wording_links(points: DataFrame, names: DataFrame, min_agreement: float) -> DataFrame:
     # One row per number of words.
     priors = F.broadcast(names.groupBy("word_count").agg((F.sum("agreed") / (F.sum("compared") + 1)).alias("prior")))
     agreement = (F.col("agreed") + F.col("prior") * _PRIOR_COMPARISONS) / (F.col("compared") + _PRIOR_COMPARISONS)
     trusted = names.join(priors, "word_count").where(agreement >= min_agreement)
-    return _star_links(lookup_join(points.select("series_key", *key).distinct(), trusted, key, "left_semi"), key)
+    series = points.select("series_key", "source_ref", *_WORDING).distinct()
+    return _star_links(lookup_join(series, trusted, _WORDING, "left_semi"), _WORDING)
 
 
 def _star_links(holders: DataFrame, key: list[str]) -> DataFrame:
-    """Link every series to the first of those that hold the same key."""
-    firsts = holders.groupBy(*key).agg(F.min("series_key").alias("first_key"))
-    return lookup_join(holders, firsts, key).select("series_key", "first_key")
+    """Link every series to the first of those that hold the same key, if more than one source holds it."""
+    source = F.xxhash64("source_ref")
+    firsts = holders.groupBy(*key).agg(
+        F.min("series_key").alias("first_key"), (F.min(source) < F.max(source)).alias("is_shared")
+    )
+    return lookup_join(holders, firsts.where("is_shared"), key).select("series_key", "first_key")
