@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.numbers import local_number
 from yearbook.functions.text import fold, shorten
+from yearbook.operators.skew import with_row_numbers
+
+# The most rows that one task gathers to find a page.
+_GATHERED_ROWS = 100_000
 
 
 def search_facts(
@@ -34,16 +38,20 @@ def search_facts(
 def page_facts(facts: DataFrame, order: Sequence[Column | str], page: int, page_size: int = 100) -> DataFrame:
     """One page, counted from 1, of the sorted facts, with each row's ``list_position`` and the ``total_records``.
 
-    The fingerprint breaks ties, so pages neither overlap nor skip. Only the rows up to the page's end are gathered.
+    The fingerprint breaks ties, so pages neither overlap nor skip. For an early page, only the rows up to its end
+    are gathered. For a deep one, the whole table is numbered in ranges.
     """
     if page < 1 or page_size < 1:
         raise ValueError(f"The page and its size must be positive, got {page} and {page_size}")
-    position = F.row_number().over(Window.orderBy(*order, "hash_key")).cast("bigint")
+    order, last = [*order, "hash_key"], page * page_size
+    if last <= _GATHERED_ROWS:
+        position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+        numbered = facts.orderBy(*order).limit(last).withColumn("list_position", position)
+    else:
+        numbered = with_row_numbers(facts.withColumn("list", F.lit(0)), ["list"], order, "list_position")
     return (
-        facts.orderBy(*order, "hash_key")
-        .limit(page * page_size)
-        .select(position.alias("list_position"), "*")
-        .where(F.col("list_position") > (page - 1) * page_size)
+        numbered.select("list_position", *facts.columns)
+        .where(F.col("list_position").between(last - page_size + 1, last))
         .withColumn("total_records", facts.select(F.count("*")).scalar())
     )
 
