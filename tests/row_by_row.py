@@ -254,7 +254,7 @@ def audited_files(folder):
         path = definition["file_path"]
         if path not in contents:
             return {"verdict": "missing"}
-        if not path.lower().endswith((".csv", ".xlsx")):
+        if not path.lower().endswith((".csv", ".xlsx", ".xls")):
             return {"verdict": "unsupported"}
         try:
             rows = csv_rows(contents[path], definition) if path.lower().endswith("csv") else sheet_rows(contents[path])
@@ -308,3 +308,42 @@ def load(sources, stored, moment, since_year=0, limit=None, stop_on_failure=Fals
 
 def stored_facts(folder):
     return {row["hash_key"]: row for row in table(folder, "stored_facts")}
+
+
+def yearly_trends(facts):
+    dated = (fact | {"key": (fact["data_year"], fold(fact["category"]))} for fact in facts)
+    return [
+        (year, min(fact["category"] for fact in group), len(group), len({fold(fact["element_name"]) for fact in group}))
+        for (year, _), group in grouped(dated, "key").items()
+        if year is not None
+    ]
+
+
+def rebuilt_facts(folder):
+    """Each stored fact as its first definition reads its record, with the ``outcome`` and the ``new_hash_key``."""
+    definitions = {}
+    for row in ordered(table(folder, "api_sources"), "source_id"):
+        definitions.setdefault(("api", row["resource_id"], row["category"]), row)
+    for row in ordered(table(folder, "file_sources"), "source_id"):
+        definitions.setdefault(("csv", row["file_path"].split("/")[-1], row["category"]), row)
+
+    def rebuild(old):
+        definition = definitions.get((old["source_type"], old["source_ref"], old["category"]))
+        if not definition:
+            return "no_definition", old
+        record = parse_json(old["raw_json"])
+        if old["source_type"] == "api":
+            own_keys = (None, record.get("__value_from__")) if isinstance(record, dict) else ()
+            facts = [fact for fact in facts_of_record(definition, record) if fact["year_key"] in own_keys]
+        else:
+            cells = [field(record, definition[f"{role}_field"]) for role in ROLES]
+            facts = [file_fact(old["category"], *cells, old["source_ref"], record=record)] if clean(cells[0]) else []
+        if not any(map(is_storable, facts)):
+            return "rejected" if facts else "no_fact", old
+        (new,) = merge({}, facts, None).values()
+        differs = any(new[name] != old[name] for name in ("element_name", "data_year", "data_value", "unit"))
+        return "rekeyed" if new["hash_key"] != old["hash_key"] else "restored" if differs else "unchanged", new
+
+    for old in table(folder, "stored_facts"):
+        outcome, new = rebuild(old)
+        yield new | {"hash_key": old["hash_key"], "new_hash_key": new["hash_key"], "outcome": outcome}

@@ -83,7 +83,7 @@ def test_xlsx_cells_of_every_kind():
     assert list(read_xlsx(xlsx_with(rows, strings))) == [
         ["Ward beds", "a\rb", "", "25", "0.0000001"],
         [],
-        ["false", "x", "", ""],
+        ["false", "x", "#DIV/0!", ""],
         [""] * 27 + ["0"],
     ]
 
@@ -92,7 +92,7 @@ def test_xls_cells_of_every_kind():
     assert xls.read_xls(LEGACY_WORKBOOK) == [
         ["Beds", "Café北", "", "unit"],
         ["25", "-7", "12.34", "1.5"],
-        ["8.39", "ha", "true", "false"],
+        ["8.39", "ha", "true", "false", "#DIV/0!"],
     ]
 
 

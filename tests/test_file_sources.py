@@ -1,63 +1,104 @@
 import json
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from tests import row_by_row as model
 from tests.awkward_tables import FILES, table_of
 from tests.comparing import assert_rows, rows_of
 from tests.test_file_formats import LEGACY_WORKBOOK
 from tests.workbooks import xlsx_of
-from yearbook.plans.extracts import extract_file_rows
+from yearbook.plans.load import FileSources
 from yearbook.queries.reading import detect_file_layouts
-from yearbook.sources.bulk_csv import read_bulk_csv
-from yearbook.sources.files import ALL_FORMATS, file_records, file_verdicts, read_folder, scan_files
+from yearbook.sources.drop_folder import DropFolder
+from yearbook.sources.files import file_records, file_verdicts, read_files, scan_files
 from yearbook.sources.layouts import detect_layouts
-from yearbook.storage.folders import Scratch
-
-FIELDS = {"element": "name", "year": "Ref. year", "value": "value", "unit": "unit"}
-
-
-def test_a_folder_gives_the_same_files_as_a_table(spark, tmp_path):
-    dropped = FILES | {"a/50% + more.csv": b"x"}
-    for path, content in dropped.items():
-        (tmp_path / "drop box" / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "drop box" / path).write_bytes(content)
-    files = read_folder(spark, f"{tmp_path}/drop box/").collect()
-    assert {file.file_path: file.file_bytes for file in files} == dropped
-    assert all(file.modified_at for file in files)
-
-
-def test_legacy_workbooks_are_read_only_if_accepted(spark):
-    mapping = {"element_field": "Beds", "year_field": "Café北", "value_field": "Beds", "unit_field": "unit"}
-    definitions = table_of(spark, "file_sources", [{"source_id": 1, "file_path": "old.XLS", **mapping}])
-    files = table_of(spark, "source_files", [{"file_path": "old.XLS", "file_bytes": LEGACY_WORKBOOK}])
-    assert rows_of(file_verdicts(scan_files(definitions, files)), "verdict") == [("unsupported",)]
-    assert rows_of(file_records(scan_files(definitions, files, ALL_FORMATS)), "row_no", "year_text", "unit_text") == [
-        (1, "-7", "1.5"),
-        (2, "ha", "false"),
-    ]
-
-
-def test_a_bulk_file_is_split_over_tasks_and_keeps_its_order(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "4096"})
-    lines = ["unit;name; Ref. year ;value", *(f't;"Café ""{number}""";2024;1,{number:03}' for number in range(900))]
-    (tmp_path / "big + 1%.csv").write_text("\n".join(lines), "latin-1")
-    rows = read_bulk_csv(spark, str(tmp_path), "trade", FIELDS, delimiter=";", encoding="latin1")
-    assert rows.rdd.getNumPartitions() > 4
-
-    facts = extract_file_rows(rows, Scratch(spark)).facts.orderBy("input_id").collect()
-    expected = (model.file_fact("trade", f'Café "{n}"', "2024", str(1000 + n), "t", "big + 1%.csv") for n in range(900))
-    assert [fact.hash_key for fact in facts] == [fact["hash_key"] for fact in expected]
-    assert json.loads(facts[0].raw_json) == {"unit": "t", "name": 'Café "0"', "Ref. year": "2024", "value": "1,000"}
-
-
-def test_a_bulk_file_must_have_its_fields_and_even_rows(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("name,Ref. year,value,unit\nBeds,2024\n")
-    with pytest.raises(ValueError, match="no field for year"):
-        read_bulk_csv(spark, str(tmp_path), "trade", FIELDS | {"year": "period"})
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        read_bulk_csv(spark, str(tmp_path), "trade", FIELDS).collect()
+from yearbook.sources.tables import read_table
+from yearbook.storage.folders import Scratch, scratch_scope
+from yearbook.storage.reports import report_failures
+
+HEADER = b"name,year,value,unit\n"
+
+# Made-up files on which CSV dialects tend to differ. The last three are damaged on purpose.
+CONTESTED_FILES = {
+    "padded.csv": HEADER + '\u00a0 "Beds" ,2024,"1,5"\u3000,t\r\n\r\n'.encode() * 9,
+    "marked.csv": b'\xef\xbb\xbf\n\n"name",year,value,unit\n' + b'"Two\nlines, ""quoted""\n",2024,1,\n' * 9,
+    "stray.csv": HEADER + b'Be"ds,2024,1,t\n' + b"Beds,2024,1,t\n" * 9,
+    "strays.csv": HEADER + b'Be"ds,2024,1,t\n' * 10,
+    "narrowing.csv": HEADER + b"Long enough to fill a part,2024,1\n" * 9,
+}
+
+
+def definitions_of(spark, paths, **options):
+    mapping = {"element_field": "name", "year_field": "year", "value_field": "value", "unit_field": "unit"}
+    rows = [{"source_id": 100 + at, "file_path": path, "category": "trade"} for at, path in enumerate(paths)]
+    return table_of(spark, "file_sources", [row | mapping | options for row in rows])
+
+
+def files_of(spark, contents):
+    return table_of(spark, "source_files", [{"file_path": path, "file_bytes": data} for path, data in contents.items()])
+
+
+def drop(folder, contents):
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+
+
+@pytest.mark.parametrize("part_bytes", [7, 1 << 20])
+def test_a_folder_read_in_parts_gives_what_a_table_of_whole_files_does(spark, awkward_tables, tmp_path, part_bytes):
+    drop(tmp_path / "drop box", FILES | CONTESTED_FILES)
+    definitions = read_table(spark, awkward_tables, "file_sources").union(definitions_of(spark, CONTESTED_FILES))
+    whole = scan_files(definitions, files_of(spark, FILES | CONTESTED_FILES))
+    in_parts = scan_files(definitions, DropFolder(f"{tmp_path}/drop box/", part_bytes))
+    verdicts = rows_of(file_verdicts(whole).drop("error_message"))
+    assert rows_of(file_verdicts(in_parts).drop("error_message")) == verdicts
+    assert [verdict[3:5] for verdict in verdicts if verdict[0] >= 100] == [("valid", 9)] * 2 + [("unreadable", None)] * 3
+    assert rows_of(file_records(in_parts)) == rows_of(file_records(whole))
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_exactly_the_defined_paths_are_read_and_each_fails_alone(spark, tmp_path, scheme):
+    sound = ["_2024.csv", ".hidden/50% + more.csv", "../beside.csv", f"{tmp_path}/elsewhere/absolute.csv"]
+    others = {"empty.csv": b"", "large.xlsx": xlsx_of([["a"]]), "undefined.xlsx": b"x" * 999}
+    drop(tmp_path / "drop", dict.fromkeys(sound, HEADER + b"Beds,2024,1,t") | others)
+    definitions = definitions_of(spark, [*sound, "empty.csv", "large.xlsx", "absent.csv"])
+    verdicts = file_verdicts(scan_files(definitions, DropFolder(f"{scheme}{tmp_path}/drop", max_bytes=500)))
+    assert [row.verdict for row in sorted(verdicts.collect())] == ["valid"] * 4 + ["no_data", "unreadable", "missing"]
+
+
+def test_a_large_file_is_split_over_tasks_and_numbered_through(spark, tmp_path):
+    lines = ["unit;name; year ;value", *(f't;"Café\n""{number}""";2024;1,{number:03}' for number in range(900))]
+    (tmp_path / "big.csv").write_text("\n".join(lines), "latin-1")
+    definitions = definitions_of(spark, ["big.csv"], csv_delimiter=";", csv_encoding="latin1")
+    source = FileSources(definitions, DropFolder(str(tmp_path), part_bytes=1000, max_bytes=1000))
+
+    facts = source.extract(None, Scratch(spark)).facts.orderBy("input_id").collect()
+    expected = (model.file_fact("trade", f'Café\n"{n}"', "2024", str(1000 + n), "t", "big.csv") for n in range(900))
+    assert [(fact.input_id, fact.hash_key) for fact in facts] == list(enumerate((f["hash_key"] for f in expected), 1))
+    assert json.loads(facts[0].raw_json) == {"unit": "t", "name": 'Café\n"0"', "year": "2024", "value": "1,000"}
+
+
+def test_every_unreadable_file_is_reported_where_it_outlives_the_job(spark):
+    broken = {f"{number}.csv": b'never "closed' for number in range(150)}
+    with scratch_scope(spark):
+        report = report_failures(read_files(definitions_of(spark, broken), files_of(spark, broken))[1], "files")
+    assert {row.file_path for row in spark.read.parquet(report).collect()} == broken.keys()
+
+
+def test_legacy_workbooks_are_read_unless_left_out(spark):
+    definitions = definitions_of(spark, ["old.XLS"], element_field="Beds", year_field="Café北", value_field="Beds")
+    files = files_of(spark, {"old.XLS": LEGACY_WORKBOOK})
+    assert rows_of(file_verdicts(scan_files(definitions, files, [".xlsx"])), "verdict") == [("unsupported",)]
+    records = file_records(scan_files(definitions, files))
+    assert rows_of(records, "row_no", "year_text", "unit_text") == [(1, "-7", "1.5"), (2, "ha", "false")]
+
+
+def test_a_failed_formula_is_read_as_its_text_but_loads_as_no_figure(spark):
+    definitions = definitions_of(spark, ["a.xlsx"])
+    files = files_of(spark, {"a.xlsx": xlsx_of([["name", "year", "value", "unit"], ["Beds", 2024, "#DIV/0!", "t"]])})
+    assert rows_of(read_files(definitions, files)[0], "value_text") == [("#DIV/0!",)]
+    facts = FileSources(definitions, files).extract(None, Scratch(spark)).facts
+    assert rows_of(facts, "data_year", "data_value") == [(2024, None)]
 
 
 def test_layouts_are_told_from_content_alone(spark):

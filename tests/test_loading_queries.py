@@ -1,11 +1,17 @@
 """Whole loads, which take all sources in one merge, end as if the sources had been loaded one after another."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from tests import row_by_row as model
-from tests.comparing import assert_rows
-from yearbook.queries import loading, streams
+from tests.comparing import assert_rows, rows_of
+from yearbook.analytics import explorer
+from yearbook.operators.rebuild import rebuild_facts, rebuilt_table
+from yearbook.queries import loading, merging, reports, streams
 from yearbook.queries.common import LOAD_TIME
+from yearbook.sources.tables import read_table
+from yearbook.storage.folders import materialize
+
+DEFINITION_TABLES = ("api_sources", "file_sources")
 
 
 def expected_load(tables, chosen=lambda source: True, **options):
@@ -108,6 +114,38 @@ def test_published_facts_come_back_unchanged(spark, tables):
     assert_rows(loading.publish_facts_database(spark, tables), expected)
 
 
+def test_the_published_views_equal_those_of_the_warehouse(spark, tables):
+    categories, trends = rows_of(reports.category_stats(spark, tables)), rows_of(reports.yearly_trends(spark, tables))
+    expected = [("category_stats", category, None, *counts) for category, *counts in categories]
+    expected += [("yearly_trends", category, year, *counts, None, None, None) for year, category, *counts in trends]
+    assert_rows(loading.publish_reporting_views(spark, tables), expected)
+
+
+def test_the_trend_view_follows_three_loads_and_a_compaction(spark, tables):
+    stored, rows, expected = model.stored_facts(tables), model.table(tables, "file_rows"), []
+    for stage, end in enumerate((datetime.min, datetime(2026, 1, 26), datetime(2026, 1, 27), datetime.max, datetime.max)):
+        model.merge(stored, model.facts_of_file_rows([row for row in rows if row["landed_at"] < end]), LOAD_TIME)
+        expected += [(stage, *row) for row in model.yearly_trends(stored.values())]
+    assert_rows(loading.compact_fact_table(spark, tables), expected)
+
+
+def test_stored_facts_are_rebuilt_from_their_records(spark, tables):
+    assert_rows(merging.rebuild_stored_facts(spark, tables), model.rebuilt_facts(tables))
+
+
+def test_rebuilding_a_rebuilt_table_changes_nothing(spark, sample_tables):
+    stored, *definitions = (read_table(spark, sample_tables, name) for name in ("stored_facts", *DEFINITION_TABLES))
+    once = materialize(rebuilt_table(rebuild_facts(stored, *definitions)))
+    assert once.count() == once.select("hash_key").distinct().count() > 0
+    assert rebuild_facts(once, *definitions).where("outcome in ('rekeyed', 'restored')").isEmpty()
+
+
+def test_a_deep_page_is_numbered_like_an_early_one(spark, sample_tables, monkeypatch):
+    gathered = rows_of(reports.page_facts(spark, sample_tables))
+    monkeypatch.setattr(explorer, "_GATHERED_ROWS", 0)
+    assert rows_of(reports.page_facts(spark, sample_tables)) == gathered != []
+
+
 def test_streamed_files_equal_one_load(spark, tables):
     stored = {}
     model.load(filter(is_file, model.read_sources(tables, {})), stored, LOAD_TIME)

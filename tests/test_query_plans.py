@@ -47,12 +47,24 @@ def test_work_on_single_rows_needs_no_shuffle(plan_of, query):
 
 @pytest.mark.parametrize(
     "query",
-    [staging.union_sources, reading.decode_json_column, reading.project_nested_fields, checks.audit_misread_numbers],
+    [
+        staging.union_sources,
+        staging.wide_records_to_trends,
+        reading.decode_json_column,
+        reading.project_nested_fields,
+        checks.audit_misread_numbers,
+    ],
 )
 def test_each_record_is_parsed_once(plan_of, query):
     assert plan_of(query).count("parseJson") == 1
 
 
+@pytest.mark.parametrize("query", [reports.category_stats, reports.yearly_trends])
+def test_a_view_scans_the_facts_once_and_joins_nothing(plan_of, query):
+    plan = plan_of(query)
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_the_year_filter_reaches_the_scan(plan_of):
     assert "GreaterThanOrEqual(data_year,2019)" in plan_of(reports.search_facts)
 

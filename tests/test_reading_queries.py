@@ -2,13 +2,14 @@
 
 import json
 import logging
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
 from tests import row_by_row as model
 from tests.comparing import assert_rows, in_order
 from yearbook.queries import checks, reading, staging
+from yearbook.storage import reports
 
 
 def record_facts(tables):
@@ -19,6 +20,12 @@ def parsed_records(tables):
     return [row | {"record": model.parse_json(row["record_json"])} for row in model.table(tables, "api_records")]
 
 
+def reported(spark, caplog):
+    """The rows of the failure reports to which the log points."""
+    paths = [record.args[-1] for record in caplog.records if record.name == reports.__name__]
+    return spark.read.parquet(*paths).collect() if paths else []
+
+
 def canonical(value, sort_keys=True):
     """JSON text in which the spelling of numbers and the spacing no longer matter."""
     numbers = {"parse_int": float, "parse_float": lambda text: float(text) + 0.0}
@@ -100,14 +107,8 @@ def test_all_sources_unite_with_their_fingerprints(spark, tables):
 
 
 def test_wide_records_become_trends(spark, tables):
-    wide = [fact for fact in record_facts(tables) if fact["year_key"] is not None and fact["data_year"] is not None]
-    groups = defaultdict(list)
-    for fact in model.merge({}, wide, None).values():
-        groups[fact["data_year"], model.fold(fact["category"])].append(fact)
-    expected = [
-        (year, min(fact["category"] for fact in facts), len(facts), len({model.fold(f["element_name"]) for f in facts}))
-        for (year, _), facts in groups.items()
-    ]
+    wide = [fact for fact in record_facts(tables) if fact["year_key"] is not None]
+    expected = model.yearly_trends(model.merge({}, wide, None).values())
     assert_rows(staging.wide_records_to_trends(spark, tables), expected)
 
 
@@ -121,7 +122,8 @@ def test_responses_become_records_and_failures_are_reported(spark, tables, caplo
     ]
     with caplog.at_level(logging.WARNING):
         assert with_canonical_json(reading.read_api_responses(spark, tables), sort_keys=False) == in_order(expected)
-    assert all(f"Resource {resource}: The page at offset" in caplog.text for resource in failed)
+    report = reported(spark, caplog)
+    assert {row.resource_id for row in report} == failed and all("page at offset" in row.error_message for row in report)
 
 
 def test_page_coverage(spark, tables):
@@ -150,12 +152,5 @@ def test_files_are_read_and_unreadable_ones_reported(spark, tables, caplog, quer
     ]
     with caplog.at_level(logging.WARNING):
         assert_rows(query(spark, tables), expected)
-    assert all(file["file_path"] in caplog.text for file in files if file["verdict"] == "unreadable")
-
-
-def test_problems_too_many_to_log_are_all_written(spark, awkward_tables, caplog, monkeypatch):
-    monkeypatch.setattr(reading, "MAX_LOGGED_PROBLEMS", 2)
-    reading.read_csv_files(spark, awkward_tables)
-    *logged, pointer = (record for record in caplog.records if record.name == reading.__name__)
-    written = {line for (line,) in spark.read.text(*pointer.args).collect()}
-    assert len(logged) == 2 and len(written) == 4 and all(record.getMessage() in written for record in logged)
+    unreadable = [file["source_id"] for file in files if file["verdict"] == "unreadable"]
+    assert sorted(row.source_id for row in reported(spark, caplog)) == unreadable

@@ -1,6 +1,5 @@
 import random
 from datetime import datetime
-from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,16 +9,14 @@ from pyspark.sql import functions as F
 from tests import row_by_row as model
 from tests.comparing import assert_rows, rows_of
 from yearbook.concurrency import run_together
-from yearbook.operators.merge import upsert
 from yearbook.operators.normalize import facts_from_file_rows
 from yearbook.operators.quarantine import with_reject_reason
 from yearbook.sources.tables import read_table, table_path
-from yearbook.storage.folders import Scratch
+from yearbook.storage.folders import Scratch, materialize, scratch_scope
 from yearbook.storage.tables import MergeTable, Table
 from yearbook.storage.warehouse import Run, Warehouse
 
 ENTRIES = "id bigint, source_ref string, amount bigint"
-replace_entries = partial(upsert, keys=["id"], refreshed=("source_ref", "amount"))
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
@@ -31,6 +28,17 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_a_scope_frees_what_its_jobs_took_and_nothing_else(spark):
+    def kept_file():
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    earlier = kept_file()
+    with scratch_scope(spark):
+        within = [kept_file(), *run_together(spark, kept_file)]
+        assert all(file.exists() for file in within)
+    assert not any(file.exists() for file in within) and earlier.exists() and kept_file().exists()
+
+
 def test_each_run_appends_or_replaces_once(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint")
     assert table.read().isEmpty()
@@ -68,42 +76,59 @@ def test_a_run_id_cannot_leave_the_tables_folder(spark, tmp_path):
 
 
 def test_a_growing_table_keeps_one_row_per_key_even_if_rows_change_their_source(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), ENTRIES, "id", rows_per_bucket=40)
+    table = MergeTable(spark, str(tmp_path), ENTRIES, "id")
     chance, expected = random.Random(3), {}
     for run in range(5):
         ids = chance.sample(range(150), 30)
         changes = {id_: (id_, chance.choice([None, *"aabcd"]), chance.choice([None, run])) for id_ in ids}
-        table.merge(spark.createDataFrame(list(changes.values()), ENTRIES), replace_entries, str(run))
+        table.merge(spark.createDataFrame(list(changes.values()), ENTRIES), str(run))
         assert_rows(table.read(before_run=str(run)), expected.values())
         expected |= changes
         assert_rows(table.read(), expected.values())
 
 
-@pytest.mark.parametrize(
-    "changes",
-    [[(7, "7", 2), (57, "7", 2)], [(2_000 + source, str(source), 2) for source in range(50)]],
-    ids=["updates of one source", "inserts of all sources"],
-)
-def test_a_small_merge_rewrites_only_one_bucket(spark, tmp_path, changes):
-    table = MergeTable(spark, str(tmp_path), ENTRIES, "id", rows_per_bucket=64)
-    entries = [(id_, str(id_ % 50), 1) for id_ in range(1_000)]
-    table.merge(spark.createDataFrame(entries, ENTRIES), replace_entries, "first")
-    table.merge(spark.createDataFrame(changes, ENTRIES), replace_entries, "second")
-
-    (rewritten,) = tmp_path.glob("*second/bucket=*")
-    assert spark.read.parquet(str(rewritten)).where("id < 1000").count() < 200
-    assert [Path(folder).name for folder in table.superseded_folders()] == [rewritten.name]
-    assert_rows(table.read(), {row[0]: row for row in entries + changes}.values())
-
-
-def test_a_bucketed_fact_table_holds_what_a_plain_one_would(spark, awkward_tables, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), table_path(awkward_tables, "stored_facts"), rows_per_bucket=200)
+def test_compacting_changes_no_row_fails_harmlessly_and_lets_filters_skip(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), ENTRIES, "id", sorted_by=("source_ref", "amount"))
+    for run in range(3):
+        rows = spark.range(run * 30_000, 120_000).selectExpr("id", "id % 5 as source_ref", f"(id + {run}) % 6 as amount")
+        table.merge(rows, str(run))
+    checksum = ("count(*)", "bit_xor(xxhash64(*))")
+    before = table.read().selectExpr(*checksum).first()
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(table.read().where("assert_true(id != 7, 'disk full') is null"), "compact")
+    assert table.read().selectExpr(*checksum).first() == before
+
+    table.compact("compact")
+    assert table.read().selectExpr(*checksum).first() == before and len(table.superseded_folders()) == 3
+    for condition in ("source_ref = '3'", "amount = 2"):
+        filtered = table.read().where(condition)
+        found = len(filtered.collect())
+        scan = filtered._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert found <= scan.metrics().apply("numOutputRows").value() < 2 * found
+
+
+def test_merges_into_an_inherited_table_are_never_read_without_it(spark, tmp_path):
+    spark.createDataFrame([(1, "a", 1), (2, "a", 1)], ENTRIES).write.parquet(f"{tmp_path}/old")
+    table = MergeTable(spark, f"{tmp_path}/new", ENTRIES, "id", f"{tmp_path}/old")
+    table.merge(spark.createDataFrame([(2, "b", 2)], ENTRIES), "run")
+    forgetful = MergeTable(spark, f"{tmp_path}/new", ENTRIES, "id")
+    with pytest.raises(ValueError, match="inherited"):
+        forgetful.read()
+    table.compact("compact")
+    assert rows_of(forgetful.read()) == [(1, "a", 1), (2, "b", 2)]
+
+
+def test_each_load_and_reload_writes_only_its_own_facts(spark, awkward_tables, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), table_path(awkward_tables, "stored_facts"))
     expected, rows = model.stored_facts(awkward_tables), model.table(awkward_tables, "file_rows")
     for day, name in enumerate(("two.csv", "one.csv", "two.csv"), 1):
         run = Run(loaded_at=datetime(2026, 2, day))
         incoming = read_table(spark, awkward_tables, "file_rows").where(F.col("file_name") == name)
-        warehouse.add_facts(with_reject_reason(facts_from_file_rows(incoming)), run)
-        model.merge(expected, model.facts_of_file_rows(model.grouped(rows, "file_name")[name]), run.loaded_at)
+        warehouse.add_facts(with_reject_reason(facts_from_file_rows(incoming)), run, Scratch(spark))
+        facts = model.facts_of_file_rows(model.grouped(rows, "file_name")[name])
+        model.merge(expected, facts, run.loaded_at)
+        (written,) = tmp_path.glob(f"facts/*{run.run_id}")
+        assert spark.read.parquet(str(written)).count() == len(model.merge({}, facts, None)) < len(expected)
     assert_rows(warehouse.facts.read().drop("raw_json"), expected.values())
 
 

@@ -5,7 +5,7 @@ minimum of text only by sorting, so the whole table goes through hash aggregates
 and labels are picked from what remains.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.text import fold
@@ -14,12 +14,41 @@ FACTS_VIEW = "facts"
 CATEGORY_VIEW = "category_stats"
 TREND_VIEW = "yearly_trends"
 
+_FOLDED_VIEW = "folded_facts"
 
-def register_views(facts: DataFrame) -> None:
-    """Offer these facts and their two standard summaries to SQL. Call it again to see a later load."""
+# Spark looks up the names in a SQL view anew for each query, so these two follow the facts without being redefined.
+_CATEGORY_STATS = """
+    SELECT min(category) AS category, sum(records) AS total_records, count(DISTINCT element_key) AS unique_elements,
+        min(min_year) AS min_year, max(max_year) AS max_year, count(DISTINCT source_key) AS data_sources
+    FROM (
+        SELECT category_key, category, element_key, source_key,
+            count(*) AS records, min(data_year) AS min_year, max(data_year) AS max_year
+        FROM {facts} GROUP BY ALL
+    )
+    GROUP BY category_key
+"""
+_YEARLY_TRENDS = """
+    SELECT data_year, min(category) AS category, sum(records) AS record_count,
+        count(DISTINCT element_key) AS unique_elements
+    FROM (
+        SELECT data_year, category_key, category, element_key, count(*) AS records
+        FROM {facts} WHERE data_year IS NOT NULL GROUP BY ALL
+    )
+    GROUP BY data_year, category_key
+    ORDER BY data_year, category
+"""
+
+
+def show_in_views(facts: DataFrame) -> None:
+    """Let the name of the fact table stand for these facts, in SQL and in the views over it."""
     facts.createOrReplaceTempView(FACTS_VIEW)
-    category_stats(facts).createOrReplaceTempView(CATEGORY_VIEW)
-    yearly_trends(facts).createOrReplaceTempView(TREND_VIEW)
+    _folded(facts).createOrReplaceTempView(_FOLDED_VIEW)
+
+
+def define_views(spark: SparkSession) -> None:
+    """Define the category and trend views over whatever ``show_in_views`` was last given."""
+    for name, query in ((CATEGORY_VIEW, _CATEGORY_STATS), (TREND_VIEW, _YEARLY_TRENDS)):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query.format(facts=_FOLDED_VIEW)}")
 
 
 def warehouse_statistics(facts: DataFrame) -> DataFrame:
@@ -50,38 +79,12 @@ def facts_per_category(facts: DataFrame) -> DataFrame:
 
 def category_stats(facts: DataFrame) -> DataFrame:
     """For each category: its facts, distinct elements, range of years and number of sources."""
-    totals = (
-        facts.groupBy("category", "source_ref")
-        .agg(F.count("*").alias("record_count"), *_year_range())
-        .groupBy(_category_key())
-        .agg(
-            _label("category"),
-            F.sum("record_count").alias("total_records"),
-            *_year_range("min_year", "max_year"),
-            F.count_distinct(fold("source_ref")).alias("data_sources"),
-        )
-    )
-    elements = facts.groupBy(_category_key()).agg(_unique_elements())
-    return totals.join(elements, "category_key").select(
-        "category", "total_records", "unique_elements", "min_year", "max_year", "data_sources"
-    )
+    return facts.sparkSession.sql(_CATEGORY_STATS, facts=_folded(facts))
 
 
 def yearly_trends(facts: DataFrame) -> DataFrame:
     """For each year and category, in that order: the facts and distinct elements. Facts without a year are left out."""
-    dated = facts.where(F.col("data_year").isNotNull())
-    totals = (
-        dated.groupBy("data_year", "category")
-        .count()
-        .groupBy("data_year", _category_key())
-        .agg(_label("category"), F.sum("count").alias("record_count"))
-    )
-    elements = dated.groupBy("data_year", _category_key()).agg(_unique_elements())
-    return (
-        totals.join(elements, ["data_year", "category_key"])
-        .select("data_year", "category", "record_count", "unique_elements")
-        .orderBy("data_year", "category")
-    )
+    return facts.sparkSession.sql(_YEARLY_TRENDS, facts=_folded(facts))
 
 
 def filter_facets(facts: DataFrame) -> DataFrame:
@@ -137,8 +140,9 @@ def _label(column: str) -> Column:
     return F.min(column).alias(column)
 
 
-def _unique_elements() -> Column:
-    return F.count_distinct(fold("element_name")).alias("unique_elements")
+def _folded(facts: DataFrame) -> DataFrame:
+    keys = {"category_key": "category", "element_key": "element_name", "source_key": "source_ref"}
+    return facts.withColumns({key: fold(name) for key, name in keys.items() if name in facts.columns})
 
 
 def _year_range(lowest: str = "data_year", highest: str = "data_year") -> tuple[Column, Column]:

@@ -6,10 +6,10 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from yearbook.analytics.summaries import facts_per_category, register_views, warehouse_statistics
+from yearbook.analytics.summaries import facts_per_category, warehouse_statistics
 from yearbook.plans.config import read_config
 from yearbook.plans.load import preview_load, run_load
-from yearbook.plans.options import ALL, MODES, LoadOptions
+from yearbook.plans.options import ALL, MODES, SINGLE, LoadOptions
 from yearbook.session import build_session
 from yearbook.storage.database import Database, publish_facts
 from yearbook.storage.warehouse import Run, Warehouse
@@ -20,7 +20,7 @@ Command = Callable[[argparse.Namespace, Warehouse], int]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a source failed, and 2 for a wrong argument or configuration."""
+    """Run one command. The exit code is 1 if a source failed or would fail, and 2 for a wrong argument or setting."""
     parser = _parser()
     request = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -45,7 +45,8 @@ def _load(request: argparse.Namespace, warehouse: Warehouse) -> int:
     if request.dry_run:
         preview = preview_load(sources, warehouse.checkpoints.read(), options)
         preview.orderBy("source_type", "source_id").show(request.rows, truncate=False)
-        return 0
+        matches_nothing = options.mode == SINGLE and preview.isEmpty()
+        return 1 if matches_nothing or not preview.where("would_fail").isEmpty() else 0
     run = Run(request.run_id) if request.run_id else Run()
     logger.info("Starting run %s", run.run_id)
     load = run_load(sources, warehouse, options, run)
@@ -64,7 +65,7 @@ def _stats(request: argparse.Namespace, warehouse: Warehouse) -> int:
 
 
 def _sql(request: argparse.Namespace, warehouse: Warehouse) -> int:
-    register_views(warehouse.facts.read())
+    warehouse.define_views()
     for name, table in warehouse.bookkeeping_tables().items():
         table.read().createOrReplaceTempView(name)
     warehouse.spark.sql(request.statement).show(request.rows, truncate=False)
@@ -109,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("stats", _stats, "show the headline figures and the facts per category")
     add("sql", _sql, "query the tables and views").add_argument("statement")
-    add("compact", _compact, "gather small appends, and list the folders that may then be removed")
+    add("compact", _compact, "gather merges and appends, and list the folders that may then be removed")
 
     publish = add("publish", _publish, "deliver the facts to a relational database")
     publish.add_argument("url", help="the database's JDBC URL")

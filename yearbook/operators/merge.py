@@ -12,8 +12,9 @@ from yearbook.functions.times import timestamp
 SOURCE_KEY = ["source_type", "source_id", "source_ref"]
 LOAD_ORDER = ["source_type", "source_id", "input_id", "key_pos"]
 
-# The columns of a stored fact that a matching incoming fact replaces.
+# The columns of a stored fact that a matching incoming fact replaces, and those that it leaves.
 REFRESHED_COLUMNS = ("data_value", "unit", "raw_json", "source_type", "source_ref", "updated_at")
+KEPT_COLUMNS = ("category", "element_name", "data_year", "ingested_at")
 
 
 def last_per_fingerprint(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -43,40 +44,40 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: list[str], refreshed: Co
     return old.join(new, keys, "full_outer").select(*keys, *map(merged, others))
 
 
-def merge_facts(stored: DataFrame, accepted: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The fact table after a load: unseen facts are inserted, known ones refreshed, and none deleted."""
+def merged_facts(accepted: DataFrame, known: DataFrame, loaded_at: datetime) -> DataFrame:
+    """The rows that a load writes: its unseen facts, and the ``known`` ones refreshed.
+
+    ``known`` has the ``hash_key`` and the ``KEPT_COLUMNS`` of the stored facts that the load brings again.
+    """
     times = {"ingested_at": timestamp(loaded_at), "updated_at": timestamp(loaded_at)}
-    content = [name for name in stored.columns if name not in ("hash_key", *times)]
-    return upsert(stored, last_per_fingerprint(accepted, content).withColumns(times), ["hash_key"], REFRESHED_COLUMNS)
+    content = [name for name in (*KEPT_COLUMNS, *REFRESHED_COLUMNS) if name not in times]
+    incoming = last_per_fingerprint(accepted, content).withColumns(times)
+    kept = F.struct(*KEPT_COLUMNS)
+    matched = incoming.join(known.select("hash_key", kept.alias("kept")), "hash_key", "left")
+    return matched.withColumn("kept", F.coalesce("kept", kept)).select("hash_key", "kept.*", *REFRESHED_COLUMNS)
 
 
-def count_outcomes(produced: DataFrame, checked: DataFrame, stored: DataFrame) -> DataFrame:
+def count_outcomes(produced: DataFrame, checked: DataFrame, known: DataFrame) -> DataFrame:
     """What a load does for each source that produced facts.
 
     ``checked`` are those of the ``produced`` facts that the load keeps, with their reject reasons. A fingerprint
-    that is not ``stored`` is new for the first source that brings it; every other accepted fact is an update.
+    that is not ``known`` is new for the first source that brings it; every other accepted fact is an update.
     """
     is_rejected = F.col("reject_reason").isNotNull()
-    # The join below implies the null check. Stating it here lets both uses of the aggregate share one shuffle.
-    accepted = checked.where(~is_rejected & F.col("hash_key").isNotNull())
-    first_seen = accepted.groupBy("hash_key").agg(F.min(F.struct(*SOURCE_KEY)).alias("source"))
-    # Unlike an anti join, this lets Spark broadcast a small load instead of shuffling all stored fingerprints.
-    known = first_seen.join(stored.select("hash_key"), "hash_key")
+    first_seen = checked.where(~is_rejected).groupBy("hash_key").agg(F.min(F.struct(*SOURCE_KEY)).alias("source"))
     tallies = (
         produced.select(*SOURCE_KEY, F.lit("produced").alias("tally"))
         .union(checked.select(*SOURCE_KEY, F.when(is_rejected, "rejected").otherwise("accepted")))
-        .union(first_seen.select("source.*", F.lit("first")))
-        .union(known.select("source.*", F.lit("known")))
+        .union(first_seen.join(known, "hash_key", "left_anti").select("source.*", F.lit("new")))
     )
 
     def count(*kinds: str) -> Column:
         return F.count_if(F.col("tally").isin(*kinds))
 
-    new = count("first") - count("known")
     return tallies.groupBy(*SOURCE_KEY).agg(
         count("produced").alias("total_records"),
         count("accepted", "rejected").alias("kept_records"),
         count("rejected").alias("rejected_records"),
-        new.alias("new_records"),
-        (count("accepted") - new).alias("updated_records"),
+        count("new").alias("new_records"),
+        (count("accepted") - count("new")).alias("updated_records"),
     )

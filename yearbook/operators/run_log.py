@@ -10,8 +10,7 @@ from yearbook.functions.times import timestamp
 from yearbook.schemas import COMPLETED, FAILED, STARTED
 
 COUNT_COLUMNS = ("total_records", "new_records", "updated_records")
-
-_SOURCE_COLUMNS = ("source_type", "source_id", "source_ref", "category")
+LOGGED_SOURCE_COLUMNS = ("source_type", "source_id", "source_ref", "category")
 
 # Spark's generated ids hold the row's number within its partition in these bits.
 _ROW_IN_PARTITION = 2**33 - 1
@@ -20,7 +19,7 @@ _ROW_IN_PARTITION = 2**33 - 1
 def start_events(sources: DataFrame, at: datetime) -> DataFrame:
     """A ``started`` event for each source."""
     return sources.select(
-        *_SOURCE_COLUMNS,
+        *LOGGED_SOURCE_COLUMNS,
         F.lit(STARTED).alias("status"),
         *(F.lit(0).alias(name) for name in COUNT_COLUMNS),
         F.lit(None).alias("error_message"),
@@ -29,10 +28,16 @@ def start_events(sources: DataFrame, at: datetime) -> DataFrame:
     )
 
 
+def failure_events(sources: DataFrame, error: Exception, at: datetime) -> DataFrame:
+    """A ``failed`` event for each source of a run that an error has ended, with that error but not its stack trace."""
+    message = f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
+    return start_events(sources, at).withColumns({"status": F.lit(FAILED), "error_message": F.lit(message)})
+
+
 def end_events(report: DataFrame, at: datetime) -> DataFrame:
     """A ``completed`` or ``failed`` event for each source of a load report. Only the former has ``completed_at``."""
     return report.select(
-        *_SOURCE_COLUMNS,
+        *LOGGED_SOURCE_COLUMNS,
         "status",
         *COUNT_COLUMNS,
         F.nullif("error_message", F.lit("")).alias("error_message"),

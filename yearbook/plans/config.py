@@ -6,7 +6,6 @@ names and counts time in milliseconds.
 """
 
 import json
-import posixpath
 from dataclasses import fields
 from pathlib import Path
 from typing import NamedTuple
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from yearbook.plans.load import ApiSources, FileSources, Sources
 from yearbook.schemas import API_SOURCES, FILE_SOURCES
-from yearbook.sources.files import ALL_FORMATS, read_folder
+from yearbook.sources.drop_folder import DropFolder
 from yearbook.sources.portal import HttpTransport, Portal
 
 _SECTIONS = {"portal", "api_sources", "drop_folder", "file_sources", "use_checkpoints"}
@@ -56,8 +55,8 @@ def read_config(spark: SparkSession, path: Path) -> Config:
     if config.get("file_sources"):
         definitions = _definitions(spark, config["file_sources"], FILE_SOURCES, "file_path")
         folder = config.get("drop_folder", ".")
-        files = read_folder(spark, folder if "://" in folder else str((path.parent / folder).resolve()))
-        sources.append(FileSources(definitions, files, ALL_FORMATS))
+        files = DropFolder(folder if "://" in folder else str((path.parent / folder).resolve()))
+        sources.append(FileSources(definitions, files))
     return Config(sources, config.get("use_checkpoints", True))
 
 
@@ -93,8 +92,6 @@ def _definitions(spark: SparkSession, entries: list[dict], schema: str, location
     for number, entry in enumerate(entries, 1):
         _check_keys(entry, allowed, {"category", location}, f"source {entry.get(location, number)}")
         rows.append(entry | {"source_id": number})
-        if "file_path" in entry:
-            rows[-1]["file_path"] = posixpath.normpath(entry["file_path"])
     return spark.createDataFrame(rows, schema)
 
 

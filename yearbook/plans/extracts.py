@@ -13,11 +13,12 @@ from yearbook.operators.offsets import next_offsets, with_start_offset
 from yearbook.operators.skew import lookup_join, spread
 from yearbook.schemas import FILE
 from yearbook.sources.definitions import identify_api_sources, identify_file_sources, with_layout
-from yearbook.sources.files import VALID, file_records, file_verdicts, scan_files
-from yearbook.sources.responses import page_records, parse_pages, resource_outcomes
+from yearbook.sources.drop_folder import DropFolder
+from yearbook.sources.files import VALID, file_records, file_verdicts, scan_files, without_error_results
+from yearbook.sources.responses import count_positions, page_records, parse_pages, resource_outcomes
 from yearbook.storage.folders import Scratch
 
-SOURCE_COLUMNS = [*SOURCE_KEY, "category", "error_message", "next_offset"]
+SOURCE_COLUMNS = [*SOURCE_KEY, "category", "error_message", "next_offset", "missing_records"]
 FACT_COLUMNS = [
     *SOURCE_KEY,
     "input_id",
@@ -55,7 +56,10 @@ def extract_responses(
 ) -> Extract:
     """Read API sources from their responses, each from its saved offset."""
     pages = scratch.keep(parse_pages(responses))
-    sources = scratch.keep(_api_sources(definitions, resource_outcomes(pages), checkpoints))
+    positions = count_positions(with_start_offset(pages, checkpoints))
+    outcomes = resource_outcomes(pages).join(positions, "resource_id", "left")
+    missing = F.col("next_offset") - F.col("start_offset") - F.col("positions")
+    sources = scratch.keep(_api_sources(definitions, outcomes, checkpoints).withColumn("missing_records", missing))
     return _extract(sources, _api_facts(page_records(pages), sources, "row_pos"))
 
 
@@ -70,11 +74,13 @@ def extract_records(
     return _extract(sources, _api_facts(records, sources, "record_id"))
 
 
-def extract_files(definitions: DataFrame, files: DataFrame, formats: Collection[str], scratch: Scratch) -> Extract:
+def extract_files(
+    definitions: DataFrame, files: DataFrame | DropFolder, formats: Collection[str], scratch: Scratch
+) -> Extract:
     """Read file sources, each in full. A file that is not valid fails as a whole."""
-    blocks = scratch.keep(scan_files(definitions, files, formats))
+    blocks = scan_files(definitions, files, formats, scratch)
     valid = spread(blocks.where(F.col("verdict") == VALID), "source_id", "rows_before")
-    records = identify_file_sources(file_records(valid))
+    records = identify_file_sources(without_error_results(file_records(valid)))
     sources = identify_file_sources(file_verdicts(blocks)).select("*", _null("next_offset", "bigint"))
     return _extract(sources, facts_from_cells(records.withColumnRenamed("row_no", "input_id")))
 
@@ -106,10 +112,12 @@ def _api_sources(definitions: DataFrame, outcomes: DataFrame, checkpoints: DataF
 
 def _api_facts(records: DataFrame, sources: DataFrame, input_id: str) -> DataFrame:
     paired = lookup_join(records, sources.where(F.col("error_message").isNull()), "resource_id")
-    return facts_from_records(paired.where(F.col("row_pos") >= F.col("start_offset")), input_id)
+    return facts_from_records(paired.where(F.col("row_pos") >= F.col("start_offset")), input_id, keep_oversized=True)
 
 
 def _extract(sources: DataFrame, facts: DataFrame) -> Extract:
+    if "missing_records" not in sources.columns:
+        sources = sources.select("*", _null("missing_records", "bigint"))
     return Extract(sources.select(*SOURCE_COLUMNS), facts.select(*FACT_COLUMNS))
 
 

@@ -1,23 +1,24 @@
 """The entry points of a load: choose sources, read them, and store or only count their facts."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.analytics.summaries import register_views
 from yearbook.concurrency import run_together
 from yearbook.operators.merge import SOURCE_KEY
 from yearbook.operators.offsets import with_start_offset
+from yearbook.operators.run_log import LOGGED_SOURCE_COLUMNS
 from yearbook.operators.selection import is_since
 from yearbook.plans.extracts import Extract, extract_file_rows, extract_files, extract_responses
 from yearbook.plans.options import ALL, SINGLE, LoadOptions
-from yearbook.plans.store import Load, store_extract
+from yearbook.plans.store import Load, load_sources
 from yearbook.schemas import API, FILE
 from yearbook.sources.definitions import identify_api_sources, identify_file_sources
-from yearbook.sources.files import DEFAULT_FORMATS
+from yearbook.sources.drop_folder import DropFolder
+from yearbook.sources.files import FORMATS
 from yearbook.sources.portal import Portal, harvest
 from yearbook.storage.folders import Scratch
 from yearbook.storage.warehouse import Run, Warehouse
@@ -36,23 +37,23 @@ class ApiSources:
         """The definitions with their ``source_ref``."""
         return identify_api_sources(self.definitions)
 
-    def extract(self, chosen: DataFrame, checkpoints: DataFrame | None, scratch: Scratch) -> Extract:
-        """Read the chosen definitions. No other resource is fetched or parsed."""
-        resources = chosen.select("resource_id")
+    def extract(self, checkpoints: DataFrame | None, scratch: Scratch) -> Extract:
+        """Read the defined resources. No other resource is fetched or parsed."""
+        resources = self.definitions.select("resource_id")
         if isinstance(self.responses, Portal):
             responses = harvest(with_start_offset(resources, checkpoints), self.responses, scratch)
         else:
             responses = self.responses.join(resources, "resource_id", "left_semi")
-        return extract_responses(chosen, responses, checkpoints, scratch)
+        return extract_responses(self.definitions, responses, checkpoints, scratch)
 
 
 @dataclass(frozen=True)
 class FileSources:
-    """File source definitions, the files (from a table or ``read_folder``), and the extensions to accept."""
+    """File source definitions, the table or the folder that holds their files, and the extensions to accept."""
 
     definitions: DataFrame
-    files: DataFrame
-    formats: Collection[str] = DEFAULT_FORMATS
+    files: DataFrame | DropFolder
+    formats: Collection[str] = FORMATS
 
     source_type = FILE
 
@@ -60,18 +61,18 @@ class FileSources:
         """The definitions with their ``source_ref``."""
         return identify_file_sources(self.definitions)
 
-    def extract(self, chosen: DataFrame, _checkpoints: DataFrame | None, scratch: Scratch) -> Extract:
-        """Read the chosen definitions. Files have no checkpoints: each is read in full."""
-        return extract_files(chosen, self.files, self.formats, scratch)
+    def extract(self, _checkpoints: DataFrame | None, scratch: Scratch) -> Extract:
+        """Read the defined files. They have no checkpoints: each is read in full."""
+        return extract_files(self.definitions, self.files, self.formats, scratch)
 
 
 Sources = ApiSources | FileSources
 
 
 def set_up(warehouse: Warehouse) -> None:
-    """Create the warehouse's tables where they are absent, and define its views. Existing rows stay."""
+    """Create the warehouse's tables where they are absent, and define views that follow them. Existing rows stay."""
     warehouse.create_tables()
-    register_views(warehouse.facts.read())
+    warehouse.define_views()
 
 
 def run_load(
@@ -83,19 +84,22 @@ def run_load(
 ) -> Load:
     """Load the sources that the options choose. A failing source raises nothing: see ``Load.failure``.
 
-    The staged facts stay until the application ends. One that loads again and again should pass its own ``scratch``.
+    The staged facts stay until the application ends, unless the load runs in a ``scratch_scope`` or gets a ``scratch``.
     """
     scratch = scratch or Scratch(warehouse.spark)
-    extract = _read(sources, options, warehouse.checkpoints.read(), scratch)
-    return store_extract(extract, warehouse, run or Run(), scratch, options)
+    kinds = _choose(sources, options)
+    chosen = reduce(DataFrame.union, (kind.identified().select(*LOGGED_SOURCE_COLUMNS) for kind in kinds))
+    read = partial(_read, kinds, options, warehouse.checkpoints.read(), scratch)
+    return load_sources(chosen, read, warehouse, run or Run(), scratch, options)
 
 
 def run_bulk_load(
     file_rows: DataFrame, warehouse: Warehouse, run: Run | None = None, scratch: Scratch | None = None
 ) -> Load:
-    """Load file rows that are already split into cells, such as those of ``read_bulk_csv``."""
+    """Load file rows that are already split into cells."""
     scratch = scratch or Scratch(warehouse.spark)
-    return store_extract(extract_file_rows(file_rows, scratch), warehouse, run or Run(), scratch)
+    extract = extract_file_rows(file_rows, scratch)
+    return load_sources(extract.sources, lambda: extract, warehouse, run or Run(), scratch)
 
 
 def preview_load(
@@ -106,7 +110,7 @@ def preview_load(
     For each chosen source it tells whether it ``would_fail``, the ``total_records`` that it gives, and how many
     of them the load ``would_process`` after its year filter and limit.
     """
-    extract = _read(sources, options, checkpoints, Scratch(checkpoints.sparkSession))
+    extract = _read(_choose(sources, options), options, checkpoints, Scratch(checkpoints.sparkSession))
     recent = F.count_if(is_since(options.since_year))
     counts = extract.facts.groupBy(*SOURCE_KEY).agg(
         F.count("*").alias("total_records"),
@@ -116,13 +120,13 @@ def preview_load(
     return verdicts.join(counts, SOURCE_KEY, "left").fillna(0)
 
 
-def _read(sources: Collection[Sources], options: LoadOptions, checkpoints: DataFrame, scratch: Scratch) -> Extract:
+def _read(kinds: Collection[Sources], options: LoadOptions, checkpoints: DataFrame, scratch: Scratch) -> Extract:
     offsets = checkpoints if options.use_checkpoints else None
-    readers = (partial(kind.extract, chosen, offsets, scratch) for kind, chosen in _choose(sources, options))
+    readers = (partial(kind.extract, offsets, scratch) for kind in kinds)
     return reduce(Extract.union, run_together(scratch.spark, *readers))
 
 
-def _choose(sources: Collection[Sources], options: LoadOptions) -> list[tuple[Sources, DataFrame]]:
+def _choose(sources: Collection[Sources], options: LoadOptions) -> list[Sources]:
     """Each kind of source to read, with those of its definitions that the options choose."""
     kinds = sorted(
         (kind for kind in sources if options.mode in (ALL, SINGLE, kind.source_type)), key=lambda kind: kind.source_type
@@ -134,12 +138,12 @@ def _choose(sources: Collection[Sources], options: LoadOptions) -> list[tuple[So
     if options.mode == SINGLE:
         return [_first_match(kinds, options.selector)]
     in_category = F.col("category") == options.only_category if options.only_category else F.lit(True)
-    return [(kind, kind.definitions.where(in_category)) for kind in kinds]
+    return [replace(kind, definitions=kind.definitions.where(in_category)) for kind in kinds]
 
 
-def _first_match(kinds: list[Sources], selector: str) -> tuple[Sources, DataFrame]:
+def _first_match(kinds: list[Sources], selector: str) -> Sources:
     for kind in kinds:
         matches = kind.identified().where((F.col("source_ref") == selector) | (F.col("category") == selector))
         if first := matches.select("source_id").orderBy("source_id").first():
-            return kind, kind.definitions.where(F.col("source_id") == first.source_id)
-    return kinds[0], kinds[0].definitions.limit(0)
+            return replace(kind, definitions=kind.definitions.where(F.col("source_id") == first.source_id))
+    return replace(kinds[0], definitions=kinds[0].definitions.limit(0))

@@ -4,6 +4,7 @@ In this order a stop at any point is harmless. The next run reads the same recor
 time neither loses nor doubles a fact.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from yearbook.functions.times import utc_now
 from yearbook.operators.merge import SOURCE_KEY, count_outcomes
 from yearbook.operators.offsets import reached_offsets
 from yearbook.operators.quarantine import with_reject_reason
-from yearbook.operators.run_log import end_events, start_events
+from yearbook.operators.run_log import end_events, failure_events, start_events
 from yearbook.operators.selection import first_facts, is_since
 from yearbook.plans.extracts import Extract
 from yearbook.plans.options import SINGLE, LoadOptions
@@ -29,7 +30,8 @@ class Load:
     """A load whose facts are written. Its two tables last as long as its scratch space.
 
     Attributes:
-        report: One row per chosen source, with its status, error message and counts.
+        report: One row per chosen source, with its status, error message and counts. ``missing_records`` counts the
+            positions that an API source's offset has passed although no page held them.
         facts: The facts that the load kept, each with its reject reason.
     """
 
@@ -51,19 +53,46 @@ class Load:
         return warehouse_statistics(self.warehouse.facts.read()).first().asDict()
 
 
-def store_extract(
-    extract: Extract, warehouse: Warehouse, run: Run, scratch: Scratch, options: LoadOptions = LoadOptions()
+def load_sources(
+    chosen: DataFrame,
+    read: Callable[[], Extract],
+    warehouse: Warehouse,
+    run: Run,
+    scratch: Scratch,
+    options: LoadOptions = LoadOptions(),
 ) -> Load:
-    """Write everything that a load leaves behind."""
-    load = write_facts(extract, warehouse, run, scratch, options)
-    finish(load)
-    return load
+    """Log the start of the ``chosen`` sources, ``read`` them, and write everything that a load leaves behind.
+
+    An error is logged as the failure of each started source before it is raised. Which sources a strict load starts
+    is only known once they are read, so it logs their start then.
+    """
+
+    def log_start(sources: DataFrame) -> None:
+        warehouse.log(start_events(sources, run.loaded_at), run, "start")
+
+    try:
+        if not options.stop_on_failure:
+            log_start(chosen)
+        extract = read()
+        if options.stop_on_failure:
+            chosen = extract.sources.where(_runs_before_stop(extract.sources))
+            log_start(chosen)
+        load = write_facts(extract, warehouse, run, scratch, options)
+        finish(load)
+        return load
+    except Exception as error:
+        try:
+            log_start(chosen)
+            warehouse.log(failure_events(chosen, error, run.ended_at or utc_now()), run, "failure")
+        except Exception as log_error:
+            error.add_note(f"The failure could not be logged either: {log_error}")
+        raise
 
 
 def write_facts(
     extract: Extract, warehouse: Warehouse, run: Run, scratch: Scratch, options: LoadOptions = LoadOptions()
 ) -> Load:
-    """Log the start, quarantine what cannot be stored, merge the rest, and count the outcome.
+    """Quarantine what cannot be stored, merge the rest, and count the outcome.
 
     All sources go through one merge, with the result of loading them one after another.
     """
@@ -71,22 +100,12 @@ def write_facts(
     status = F.when(~runs, NOT_RUN).when(F.col("error_message").isNotNull(), FAILED).otherwise(COMPLETED)
     sources = extract.sources.withColumns({"status": status, "error_message": F.when(runs, F.col("error_message"))})
 
-    def log_start() -> None:
-        warehouse.log(start_events(_attempted(sources), run.loaded_at), run, "start")
-
-    def stage_facts() -> tuple[DataFrame, DataFrame]:
-        produced = scratch.keep(with_reject_reason(extract.facts.where(runs)))
-        recent = produced.where(is_since(options.since_year))
-        return produced, scratch.keep(first_facts(recent, SOURCE_KEY, options.limit)) if options.limit else recent
-
-    _, (produced, kept) = run_together(warehouse.spark, log_start, stage_facts)
-
-    def make_report() -> DataFrame:
-        # Counted against the table as this run first found it, so that a replay reports the same figures.
-        counts = count_outcomes(produced, kept, warehouse.facts.read(before_run=run.run_id))
-        return scratch.keep(sources.join(counts, SOURCE_KEY, "left").fillna(0, counts.columns))
-
-    _, report = run_together(warehouse.spark, lambda: warehouse.add_facts(kept, run), make_report)
+    produced = scratch.keep(with_reject_reason(extract.facts.where(runs)))
+    kept = produced.where(is_since(options.since_year))
+    if options.limit:
+        kept = scratch.keep(first_facts(kept, SOURCE_KEY, options.limit))
+    counts = count_outcomes(produced, kept, known=warehouse.add_facts(kept, run, scratch))
+    report = scratch.keep(sources.join(counts, SOURCE_KEY, "left").fillna(0, counts.columns))
     return Load(warehouse, run, options, report, kept)
 
 

@@ -1,12 +1,14 @@
 """Whole loads, from sources to written tables."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.analytics.summaries import CATEGORY_VIEW, register_views
+from yearbook.analytics.summaries import CATEGORY_VIEW, TREND_VIEW
 from yearbook.functions.times import timestamp
 from yearbook.operators.quarantine import accepted_facts
 from yearbook.plans.extracts import extract_records
@@ -26,7 +28,7 @@ from yearbook.queries.common import (
 )
 from yearbook.schemas import API, FILE
 from yearbook.sources.tables import read_for_parsing, read_table
-from yearbook.storage.database import Database, embedded_database, publish_facts, read_published
+from yearbook.storage.database import Database, embedded_database, publish_facts, read_published, read_view
 from yearbook.storage.folders import Scratch
 
 logger = logging.getLogger(__name__)
@@ -131,22 +133,56 @@ def bootstrap_warehouse(spark: SparkSession, tables: str) -> DataFrame:
     warehouse = empty_warehouse(spark)
     set_up(warehouse)
     run_load(all_sources(spark, tables), warehouse, run=run_at())
-    register_views(warehouse.facts.read())
     return spark.table(CATEGORY_VIEW)
 
 
-def publish_facts_database(spark: SparkSession, tables: str, first_cut: datetime = datetime(2025, 7, 1)) -> DataFrame:
+def compact_fact_table(spark: SparkSession, tables: str, middle_day: datetime = datetime(2026, 1, 26)) -> DataFrame:
+    """Load the bulk file rows that landed before, on and after a day, then compact, and follow the trend view.
+
+    The view is defined once. Stage 0 shows it before the loads, 1 to 3 after each, and 4 after the compaction.
+    """
+    warehouse, rows = continued_warehouse(spark, tables), read_for_parsing(spark, tables, "file_rows")
+    set_up(warehouse)
+    stages = [spark.table(TREND_VIEW)]
+    side_of_day = F.sign(F.datediff("landed_at", timestamp(middle_day)))
+    for side in (-1, 0, 1):
+        with Scratch(spark) as scratch:
+            run = replace(run_at(), run_id=f"stage-{len(stages)}")
+            run_bulk_load(rows.where(side_of_day == side), warehouse, run, scratch)
+        stages.append(spark.table(TREND_VIEW))
+    warehouse.compact(run_at())
+    stages.append(spark.table(TREND_VIEW))
+    return reduce(DataFrame.union, (view.select(F.lit(stage).alias("stage"), "*") for stage, view in enumerate(stages)))
+
+
+def publish_facts_database(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the older facts and then all of them to a relational database, and read its table back.
 
     The setting ``spark.yearbook.database.url`` names the database. Without it, an embedded Derby database stands
     in, which only this process sees and which therefore serves local mode only.
     """
+    published = read_published(spark, _publish_twice(spark, tables))
+    return published.withColumn("has_raw_json", F.col("raw_json").isNotNull()).drop("raw_json")
+
+
+def publish_reporting_views(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish as ``publish_facts_database`` does, and return what the database's own two views then answer."""
+    database = _publish_twice(spark, tables)
+    categories, trends = (
+        read_view(spark, database, name).select(F.lit(name).alias("view_name"), "*")
+        for name in (CATEGORY_VIEW, TREND_VIEW)
+    )
+    both = trends.unionByName(categories.withColumnRenamed("total_records", "record_count"), allowMissingColumns=True)
+    return both.select("view_name", "category", *both.drop("view_name", "category").columns)
+
+
+def _publish_twice(spark: SparkSession, tables: str, first_cut: datetime = datetime(2025, 7, 1)) -> Database:
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     database = Database(url) if url else embedded_database(spark)
     facts = stored_facts(spark, tables)
     publish_facts(facts.where(F.col("ingested_at") < timestamp(first_cut)), database)
     publish_facts(facts, database)
-    return read_published(spark, database).withColumn("has_raw_json", F.col("raw_json").isNotNull()).drop("raw_json")
+    return database
 
 
 def _load(spark: SparkSession, tables: str, options: LoadOptions) -> Load:

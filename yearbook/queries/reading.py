@@ -1,7 +1,5 @@
 """Read and inspect raw input: responses, files, definitions and JSON records."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,29 +8,25 @@ from yearbook.sources import files, layouts, responses
 from yearbook.sources.blocks import CSV, XLSX
 from yearbook.sources.definitions import validate_definitions
 from yearbook.sources.tables import read_for_parsing, read_table
-from yearbook.storage.folders import Scratch, materialize
-
-logger = logging.getLogger(__name__)
-
-MAX_LOGGED_PROBLEMS = 100
+from yearbook.storage.reports import report_failures
 
 
 def read_api_responses(spark: SparkSession, tables: str) -> DataFrame:
-    """Turn saved responses into positioned records, past retries and overlaps. Failed resources are only logged."""
+    """Turn saved responses into positioned records, past retries and overlaps. Failed resources are reported."""
     records, failures = responses.read_responses(read_for_parsing(spark, tables, "api_responses"))
-    _report_problems(failures.select(F.format_string("Resource %s: %s", "resource_id", "error_message")))
+    report_failures(failures, "resources")
     key_count = F.array_size(F.array_distinct(F.json_object_keys("record_json")))
     return records.select("resource_id", "row_pos", "response_id", key_count.alias("key_count"), "record_json")
 
 
 def read_csv_files(spark: SparkSession, tables: str) -> DataFrame:
     """Read the mapped cells of all configured CSV files, each with its own delimiter, header setting and encoding."""
-    return read_mapped_cells(*_definitions_and_files(spark, tables), CSV)
+    return _read_format(spark, tables, CSV)
 
 
 def read_workbooks(spark: SparkSession, tables: str) -> DataFrame:
     """Read the mapped cells on the first sheet of all configured ``.xlsx`` workbooks."""
-    return read_mapped_cells(*_definitions_and_files(spark, tables), XLSX)
+    return _read_format(spark, tables, XLSX)
 
 
 def audit_file_structure(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,23 +69,11 @@ def profile_record_keys(spark: SparkSession, tables: str) -> DataFrame:
     return json_records.profile_keys(read_table(spark, tables, "api_records"))
 
 
-def read_mapped_cells(definitions: DataFrame, dropped: DataFrame, file_format: str) -> DataFrame:
-    """The four mapped cells of each record in the configured files of one format. Unreadable files are logged."""
+def _read_format(spark: SparkSession, tables: str, file_format: str) -> DataFrame:
     of_format = files.extension("file_path") == file_format
-    blocks = materialize(files.scan_files(definitions.where(of_format), dropped.where(of_format), [file_format]))
-    _report_problems(files.file_verdicts(blocks).where(F.col("verdict") == files.UNREADABLE).select("error_message"))
-    return files.file_records(blocks).drop("file_path", "category", "raw_json")
-
-
-def _report_problems(messages: DataFrame) -> None:
-    """Log a warning for each row of a one-column table. If there are too many, write them all and log where."""
-    first = messages.head(MAX_LOGGED_PROBLEMS + 1)
-    for (message,) in first[:MAX_LOGGED_PROBLEMS]:
-        logger.warning("%s", message)
-    if len(first) > MAX_LOGGED_PROBLEMS:
-        path = f"{Scratch(messages.sparkSession).folder}/problems"
-        messages.write.text(path)
-        logger.warning("There are more problems. The full list is in %s", path)
+    records, failures = files.read_files(*(table.where(of_format) for table in _definitions_and_files(spark, tables)))
+    report_failures(failures, "files")
+    return records.drop("file_path", "category", "raw_json")
 
 
 def _definitions_and_files(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,6 @@ from yearbook.operators.quarantine import accepted_facts, with_reject_reason
 from yearbook.operators.selection import first_facts, is_since
 from yearbook.sources.definitions import LONG, WIDE
 from yearbook.sources.tables import read_for_parsing, read_table
-from yearbook.storage.folders import materialize
 
 _CONTENT = ("category", "element_name", "data_year", "data_value", "unit", "source_ref")
 
@@ -83,8 +82,9 @@ def union_sources(spark: SparkSession, tables: str) -> DataFrame:
 def wide_records_to_trends(spark: SparkSession, tables: str) -> DataFrame:
     """Go from wide API records straight to the yearly trends of the distinct facts that a load would store."""
     counted = ("hash_key", "category", "element_name", "data_year")
-    checked = with_reject_reason(_record_facts(spark, tables, WIDE)).select(*counted, "data_value", "reject_reason")
-    return summaries.yearly_trends(accepted_facts(materialize(checked)).select(*counted).distinct())
+    # No filter is pushed below a generator, where it would read each year and value again.
+    facts = _record_facts(spark, tables, WIDE).select(F.inline(F.array(F.struct("hash_key", *_CONTENT))))
+    return summaries.yearly_trends(accepted_facts(with_reject_reason(facts)).select(*counted).distinct())
 
 
 def _file_facts(spark: SparkSession, tables: str) -> DataFrame:

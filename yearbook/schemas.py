@@ -62,5 +62,5 @@ LOG_PATCHES = """
 LOAD_REPORTS = """
     run_id string, source_type string, source_id bigint, source_ref string, category string, status string,
     error_message string, next_offset bigint, total_records bigint, kept_records bigint, rejected_records bigint,
-    new_records bigint, updated_records bigint
+    new_records bigint, updated_records bigint, missing_records bigint
 """

@@ -1,77 +1,50 @@
 """Read and validate many CSV files and workbooks, each by its own definition.
 
-A file is one value of up to 2 GB here. Larger CSV files go through ``yearbook.sources.bulk_csv``.
+The files lie in a table, each as one value, or in a ``DropFolder``, where a CSV file of any size is read in parts by
+many tasks. The same code finds and checks the records in either case.
 """
 
 from collections.abc import Collection
-from urllib.parse import unquote
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.text import is_supplied
-from yearbook.operators.skew import spread
+from yearbook.operators.skew import lookup_join, spread
 from yearbook.sources.blocks import CSV, XLS, XLSX, read_records, split_cells, split_into_blocks
 from yearbook.sources.definitions import ROLES
-from yearbook.sources.formats import UnreadableFile
-from yearbook.storage.folders import modification_time, qualified_path
+from yearbook.sources.drop_folder import DropFolder
+from yearbook.sources.formats import ERROR_RESULTS, UnreadableFile
+from yearbook.sources.formats.delimited import UNSPLITTABLE_ENCODINGS
+from yearbook.storage.folders import Scratch
 
-DEFAULT_FORMATS = (CSV, XLSX)
-ALL_FORMATS = (CSV, XLSX, XLS)
+FORMATS = (CSV, XLSX, XLS)
 
 VALID = "valid"
 UNREADABLE = "unreadable"
 
-# By default, a stream skips files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = "36500d"
-
-_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
-
 _DEFINITION = pa.schema(
     {
         "source_id": pa.int64(),
         "file_path": pa.string(),
         "category": pa.string(),
         **{f"{role}_field": pa.string() for role in ROLES},
-        "is_present": pa.bool_(),
         "file_format": pa.string(),
         "delimiter": pa.string(),
         "has_header": pa.bool_(),
     }
 )
-_FINDINGS = pa.schema({"problem": pa.string(), "first_record": pa.string(), "data_rows": pa.int64()})
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a drop folder as ``file_path`` (relative to it), ``modified_at`` and ``file_bytes``."""
-    files = spark.read.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
-    return _relative_to(folder, files.union(_empty_files(files)))
-
-
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_folder``, but as a stream of arriving files."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    return _relative_to(folder, reader.load(folder, "binaryFile", _BINARY_FILES))
-
-
-def _empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists a file of no bytes but gives no row for it, which would make it look missing."""
-    spark = files.sparkSession
-    listed = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    empty = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())})).join(files, "path", "left_anti")
-    rows = [(path, modification_time(spark, path), 0, b"") for (path,) in empty.collect()]
-    return spark.createDataFrame(rows, _BINARY_FILES) if rows else files.limit(0)
-
-
-def _relative_to(folder: str, files: DataFrame) -> DataFrame:
-    prefix = qualified_path(files.sparkSession, folder).rstrip("/") + "/"
-    local_time = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+_FINDINGS = pa.schema(
+    {
+        "is_present": pa.bool_(),
+        "part_start": pa.int64(),
+        "problem": pa.string(),
+        "first_record": pa.string(),
+        "record_count": pa.int64(),
+    }
+)
 
 
 def extension(path: Column | str) -> Column:
@@ -79,20 +52,68 @@ def extension(path: Column | str) -> Column:
     return F.lower(F.regexp_extract(path, r"\.[^./]*\z", 0))
 
 
-def scan_files(definitions: DataFrame, files: DataFrame, formats: Collection[str] = DEFAULT_FORMATS) -> DataFrame:
-    """Split the file of each definition into blocks of records, and judge it.
+def read_files(definitions: DataFrame, files: DataFrame | DropFolder) -> tuple[DataFrame, DataFrame]:
+    """The ``file_records`` of all readable files, and the ``file_verdicts`` of all that are unreadable."""
+    blocks = scan_files(definitions, files)
+    return file_records(blocks), file_verdicts(blocks).where(F.col("verdict") == UNREADABLE)
+
+
+def scan_files(
+    definitions: DataFrame,
+    files: DataFrame | DropFolder,
+    formats: Collection[str] = FORMATS,
+    scratch: Scratch | None = None,
+) -> DataFrame:
+    """Split the file of each definition into blocks of records, kept in scratch space, and judge it.
 
     Every definition gives at least one block. Its ``verdict`` is the first that applies of ``missing``,
     ``unsupported``, ``unreadable``, ``no_data``, ``missing_fields`` and ``valid``. Pass the blocks to
-    ``file_verdicts`` or ``file_records``, and keep them in a written table if both are needed.
+    ``file_verdicts`` or ``file_records``.
     """
-    paired = spread(_pair_with_files(definitions, files, formats), "source_id")
+    scratch = scratch or Scratch(definitions.sparkSession)
+    definitions, columns = _with_reading_options(definitions, formats), pa.unify_schemas([_DEFINITION, _FINDINGS])
+    if isinstance(files, DropFolder):
+        encoding = F.lower(F.coalesce("csv_encoding", F.lit("")))
+        parts = files.parts(definitions, (F.col("file_format") == CSV) & ~encoding.isin(*UNSPLITTABLE_ENCODINGS))
+        blocks = split_into_blocks(spread(parts, "source_id", "part_start"), partial(_read_part, files), columns)
+        return _judged(_stitched(scratch.keep(blocks), scratch))
+    paired = spread(_pair_with_files(definitions, files), "source_id")
+    return scratch.keep(_judged(split_into_blocks(paired, partial(_read_part, None), columns)))
+
+
+def _stitched(blocks: DataFrame, scratch: Scratch) -> DataFrame:
+    """Turn the findings on each part of a file into those on the whole, and number its records through."""
+    key = ["source_id", "part_start"]
+    in_order = Window.partitionBy("source_id").orderBy("part_start")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier_parts = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def first_of(finding: Column | str) -> Column:
+        return F.first(finding, ignorenulls=True).over(whole_file)
+
+    width = F.array_size(split_cells(F.col("first_record"), F.col("delimiter")))
+    uneven = F.format_string("record 1 has %d fields instead of %d", width, first_of(width))
+    origin = F.when(F.col("part_start") > 0, F.format_string(", counted after byte %d", "part_start")).otherwise("")
+    problem = F.concat(F.coalesce("problem", F.when(width != first_of(width), uneven)), origin)
+    parts = blocks.where(F.col("rows_before") == 0).withColumn("problem", problem)
+    findings = parts.select(
+        *key,
+        first_of("problem").alias("problem"),
+        first_of("first_record").alias("first_record"),
+        F.when(first_of(parts.problem).isNull(), F.sum("record_count").over(whole_file)).alias("record_count"),
+        F.coalesce(F.sum(parts.record_count).over(earlier_parts), F.lit(0)).alias("in_earlier_parts"),
+    )
+    stitched = lookup_join(blocks.drop("problem", "first_record", "record_count"), scratch.keep(findings), key)
+    return stitched.withColumn("rows_before", F.col("rows_before") + F.col("in_earlier_parts")).drop("in_earlier_parts")
+
+
+def _judged(blocks: DataFrame) -> DataFrame:
     first_cells = split_cells(F.col("first_record"), F.col("delimiter"))
     names = F.transform(first_cells, lambda cell, at: F.when(F.col("has_header"), cell).otherwise(at.cast("string")))
-    columns = pa.unify_schemas([_DEFINITION, _FINDINGS])
-    blocks = split_into_blocks(paired, _read_as_defined, columns).withColumn("field_names", names).drop("first_record")
+    header_rows = (F.col("has_header") & (F.col("record_count") > 0)).cast("int")
+    named = blocks.withColumns({"field_names": names, "data_rows": F.col("record_count") - header_rows})
     mapped = F.array(*(F.nullif(f"{role}_field", F.lit("")) for role in ROLES))
-    return _with_verdict(blocks.withColumn("role_positions", F.transform(mapped, _position_of)))
+    return _with_verdict(named.drop("first_record").withColumn("role_positions", F.transform(mapped, _position_of)))
 
 
 def _with_verdict(blocks: DataFrame) -> DataFrame:
@@ -114,7 +135,7 @@ def file_verdicts(blocks: DataFrame) -> DataFrame:
     """One row per definition, with its verdict and, unless that is valid, an ``error_message``."""
     lacking = F.concat("missing_fields", F.lit("; the file has "), F.array_join("field_names", ", "))
     message = F.concat_ws(": ", F.concat(F.lit("File "), "file_path"), "verdict", "problem", lacking)
-    return blocks.where(F.col("rows_before") == 0).select(
+    return blocks.where((F.col("part_start") == 0) & (F.col("rows_before") == 0)).select(
         "source_id",
         "file_path",
         "category",
@@ -128,8 +149,11 @@ def file_verdicts(blocks: DataFrame) -> DataFrame:
 def file_records(blocks: DataFrame) -> DataFrame:
     """One row per definition and data record: ``row_no``, the mapped cells as ``<role>_text``, and ``raw_json``."""
     names = F.array_distinct("field_names")
-    located = blocks.withColumns({"names": names, "positions": F.transform(names, _position_of)})
+    readable = blocks.where(F.col("problem").isNull())
+    located = readable.withColumns({"names": names, "positions": F.transform(names, _position_of)})
     records = located.select("*", F.posexplode("records").alias("index", "record"))
+    row_no = F.col("rows_before") + F.col("index") + (~F.col("has_header")).cast("int")
+    records = records.withColumn("row_no", row_no).where(F.col("row_no") > 0)
     # A filter on the cells cannot be pushed below this generator, where it would split each record a second time.
     split = records.withColumn("parts", split_cells(F.col("record"), F.col("delimiter"))).withColumn(
         "cells", F.explode(F.array("parts"))
@@ -142,26 +166,37 @@ def file_records(blocks: DataFrame) -> DataFrame:
         "source_id",
         "file_path",
         "category",
-        (F.col("rows_before") + F.col("index") + 1).alias("row_no"),
+        "row_no",
         *(F.nullif(cell(_role_position(role)), F.lit("")).alias(f"{role}_text") for role in ROLES),
         F.to_json(F.map_from_arrays("names", F.transform("positions", cell))).alias("raw_json"),
     )
 
 
-def _pair_with_files(definitions: DataFrame, files: DataFrame, formats: Collection[str]) -> DataFrame:
-    """Each definition with the bytes of its file, if there is one, and with the options that apply to that."""
-    # A left join could only broadcast the files, never the definitions.
-    present = files.select("file_path", "file_bytes").join(definitions, "file_path")
-    absent = definitions.join(files, "file_path", "left_anti")
+def without_error_results(records: DataFrame) -> DataFrame:
+    """Blank the years and values of workbooks that are a failed formula's result. ``#DIV/0!`` would be read as 0."""
+
+    def figure(cell: str) -> Column:
+        return F.when((extension("file_path") == CSV) | ~F.col(cell).isin(*ERROR_RESULTS.values()), F.col(cell))
+
+    return records.withColumns({cell: figure(cell) for cell in ("year_text", "value_text")})
+
+
+def _with_reading_options(definitions: DataFrame, formats: Collection[str]) -> DataFrame:
     file_format = extension("file_path")
     reading = {
-        "is_present": F.col("file_bytes").isNotNull(),
         "file_format": F.when(file_format.isin(*formats), file_format),
         "delimiter": F.when((file_format == CSV) & is_supplied("csv_delimiter"), F.col("csv_delimiter")).otherwise(","),
         "has_header": (file_format != CSV) | F.coalesce("csv_header", F.lit(True)),
     }
-    paired = present.unionByName(absent, allowMissingColumns=True).withColumns(reading)
-    return paired.select(*_DEFINITION.names, "csv_encoding", "file_bytes")
+    return definitions.withColumns(reading).select(*_DEFINITION.names, "csv_encoding")
+
+
+def _pair_with_files(definitions: DataFrame, files: DataFrame) -> DataFrame:
+    """Each definition with the bytes of its file, if there is one, as a single part."""
+    # A left join could only broadcast the files, never the definitions.
+    present = files.select("file_path", "file_bytes").join(definitions, "file_path")
+    paired = present.unionByName(definitions.join(files, "file_path", "left_anti"), allowMissingColumns=True)
+    return paired.withColumns({"is_present": F.col("file_bytes").isNotNull(), "part_start": F.lit(0)})
 
 
 def _position_of(name: Column) -> Column:
@@ -174,12 +209,12 @@ def _role_position(role: str) -> Column:
     return F.col("role_positions")[ROLES.index(role)]
 
 
-def _read_as_defined(file: dict) -> tuple[dict, list[str]]:
-    if not (file["is_present"] and file["file_format"]):
+def _read_part(folder: DropFolder | None, part: dict) -> tuple[dict, list[str]]:
+    if not (part["is_present"] and part["file_format"]):
         return {}, []
     try:
-        records = read_records(file["file_bytes"], file["file_format"], file["csv_encoding"], file["delimiter"])
+        content = folder.read(part) if folder else part["file_bytes"]
+        records = read_records(content, part["file_format"], part["csv_encoding"], part["delimiter"])
     except UnreadableFile as problem:
         return {"problem": str(problem)}, []
-    data = records[1:] if file["has_header"] else records
-    return {"first_record": records[0] if records else None, "data_rows": len(data)}, data
+    return {"first_record": records[0] if records else None, "record_count": len(records)}, records

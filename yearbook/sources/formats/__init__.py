@@ -2,6 +2,9 @@
 
 from decimal import Decimal
 
+# What a spreadsheet stores as the result of a failed formula, by the code that binary workbooks have for it.
+ERROR_RESULTS = {0: "#NULL!", 7: "#DIV/0!", 15: "#VALUE!", 23: "#REF!", 29: "#NAME?", 36: "#NUM!", 42: "#N/A"}
+
 
 class UnreadableFile(ValueError):
     """The bytes are not a sound file of the expected format."""

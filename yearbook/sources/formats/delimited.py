@@ -13,6 +13,11 @@ from yearbook.sources.formats import UnreadableFile
 # The encodings that a definition can name besides the default, UTF-8.
 _CODECS = {"latin1": "latin-1", "utf16le": "utf-16-le"}
 
+# In these encodings, the bytes of a quote or a line feed also occur within other characters.
+UNSPLITTABLE_ENCODINGS = ("utf16le",)
+
+_REST_OF_RECORD = re.compile(rb'(?:[^"\n]*+"[^"]*+")*+[^"\n]*+\n')
+
 
 def decode(content: bytes, encoding: str | None) -> str:
     """The file's text, without a byte-order mark and with U+FFFD for bytes that the encoding does not allow."""
@@ -30,6 +35,13 @@ def csv_records(text: str, delimiter: str) -> Iterator[str]:
         yield record
 
 
+def record_end(content: bytes, is_quoted: bool) -> int | None:
+    """Where the first record ends in some bytes of a file, given whether they begin within quotes."""
+    start = content.find(b'"') + 1 if is_quoted else 0
+    found = None if is_quoted and not start else _REST_OF_RECORD.match(content, start)
+    return found and found.end()
+
+
 def as_csv_record(cells: list[str]) -> str:
     """The comma-separated text of a row."""
     return ",".join('"' + cell.replace('"', '""') + '"' for cell in cells)
@@ -37,7 +49,7 @@ def as_csv_record(cells: list[str]) -> str:
 
 def _records(text: str, delimiter: str) -> Iterator[str]:
     separator = re.escape(delimiter)
-    padding = rf"(?:(?!{separator})[ \t\r])*+"
+    padding = rf"(?:(?!{separator}|\n)[{WHITE_SPACE}])*+"
     quoted = rf'{padding}(?:"[^"]*+")++{padding}'
     bare = rf'(?:[^"\n{separator}]++|(?!{separator})[^"\n])*+'
     record = re.compile(rf'([^"\n]*+|(?:{quoted}|{bare})(?:{separator}(?:{quoted}|{bare}))*+)(?:\n|\Z)')

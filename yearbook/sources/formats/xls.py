@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from io import BytesIO
 from itertools import takewhile
 
-from yearbook.sources.formats import UnreadableFile, dense_row, number_text
+from yearbook.sources.formats import ERROR_RESULTS, UnreadableFile, dense_row, number_text
 
 SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 
@@ -169,6 +169,8 @@ def _cells(records: list[tuple[int, list[bytes]]], strings: list[str]) -> Iterat
             yield row, column, "true" if body[6] else "false"
         elif kind == FORMULA and body[6] == 1:
             yield row, column, "true" if body[8] else "false"
+        elif kind == BOOLERR or (kind == FORMULA and body[6] == 2):
+            yield row, column, ERROR_RESULTS[body[6 if kind == BOOLERR else 8]]
         elif kind == STRING:
             # The text result of the formula just before it.
             yield row, column, _StringReader(bodies).string()

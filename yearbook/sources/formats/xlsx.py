@@ -93,9 +93,6 @@ def _cell_text(cell: Element, strings: list[str]) -> str:
             return strings[int(value)]
         case "b":
             return "true" if value in ("1", "true") else "false"
-        case "e":
-            # An error such as #DIV/0! is no figure, but the lenient number rule would read it as 0.
-            return ""
         case _:
             return value
 

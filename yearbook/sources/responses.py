@@ -6,7 +6,7 @@ A sound body is ``{"success": true, "result": {"records": [...], "total": n}}``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.json_values import ENTRIES, with_parsed_json
+from yearbook.functions.json_values import ENTRIES, may_exceed_parser, with_parsed_json
 from yearbook.operators.skew import lookup_join, spread
 from yearbook.storage.folders import materialize
 
@@ -29,6 +29,7 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     problem = (
         F.when(status.isNull(), "no answer")
         .when(status != 200, F.concat(F.lit("HTTP status "), status.cast("string")))
+        .when(F.col("envelope").isNull() & may_exceed_parser("body"), "the body is too large to parse")
         .when(F.col("envelope").isNull(), "the body is not valid JSON")
         .when(~F.to_json("success").eqNullSafe("true"), "the portal reported no success")
         .when(F.col("entries").isNull(), "the body has no list of records")
@@ -76,6 +77,14 @@ def resource_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
+def count_positions(pages: DataFrame) -> DataFrame:
+    """For each resource, how many ``positions`` from its ``start_offset`` on some page holds."""
+    held = F.sequence("page_offset", F.col("page_offset") + F.col("record_count") - 1)
+    rows = pages.where(F.col("record_count") > 0).withColumn("row_pos", F.explode(held))
+    due = rows.where(F.col("row_pos") >= F.col("start_offset"))
+    return due.groupBy("resource_id").agg(F.count_distinct("row_pos").alias("positions"))
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """One record per resource and position. Where responses overlap, the later one wins."""
     entries = pages.select("resource_id", "response_id", "page_offset", F.posexplode("records").alias("index", "text"))

@@ -3,7 +3,8 @@
 import posixpath
 import tempfile
 import uuid
-from datetime import UTC, datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from yearbook.session import is_local
 # These columns hardly ever repeat a value, so Parquet's attempt to encode them by a dictionary is wasted time.
 PARQUET_OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in ("hash_key", "raw_json")}
 
+# The property of a thread that names the scratch folder of its innermost scope.
+_SCOPE = "yearbook.scratch.scope"
+
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order."""
@@ -26,21 +30,16 @@ def qualified_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def modification_time(spark: SparkSession, location: str) -> datetime:
-    """When a file was last changed."""
-    file_system, path = _locate(spark, location)
-    return datetime.fromtimestamp(file_system.getFileStatus(path).getModificationTime() / 1000, UTC)
-
-
 class Scratch:
     """A new folder for intermediate tables, inside the shared folder that ``spark.checkpoint.dir`` names.
 
-    The folder is removed when the application ends, or at the end of a ``with`` block.
+    The folder is removed when the application ends, at the end of a ``with`` block, or with its ``scratch_scope``.
     """
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
-        self.folder = f"{_shared_folder(spark).rstrip('/')}/yearbook-{uuid.uuid4().hex}"
+        parent = spark.sparkContext.getLocalProperty(_SCOPE) or shared_folder(spark)
+        self.folder = f"{parent}/yearbook-{uuid.uuid4().hex}"
         self._file_system, self._path = _locate(spark, self.folder)
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
@@ -72,15 +71,31 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into scratch space that lasts as long as the application."""
+    """Compute ``rows`` once into scratch space that lasts as long as the ``scratch_scope``, or the application."""
     return Scratch(rows.sparkSession).keep(rows)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of the block, all scratch space that this thread's jobs take within it.
+
+    Results may be read from that space, so write or collect them before the block ends.
+    """
+    outer = spark.sparkContext.getLocalProperty(_SCOPE)
+    with Scratch(spark) as scope:
+        spark.sparkContext.setLocalProperty(_SCOPE, scope.folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SCOPE, outer)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only in local mode does a temporary one stand in for it."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="yearbook-"))

@@ -5,10 +5,9 @@ a new numbered folder, which counts once Spark has marked it with ``_SUCCESS``.
 that wrote it, so a replayed run can see what is done. A table has one writer at a time, and nothing is deleted.
 """
 
-import math
 import posixpath
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -18,19 +17,14 @@ from pyspark.sql.types import StructType
 
 from yearbook.storage.folders import PARQUET_OPTIONS, find_paths
 
-ROWS_PER_BUCKET = 20_000_000
-
-_MAX_BUCKETS = 16_384
-_BUCKET = "bucket"
-_MAX_BROADCAST_KEYS = 200_000
-_SMALL_CHANGE_SHARE = 0.1
-
 # A write holds either all rows of the table or a part of them.
 _ALL = "all"
 _PART = "part"
 _RUN_ID = re.compile(r"[A-Za-z0-9_.-]+")
 # Some clusters turn the marker off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Parquet keeps statistics for each page, so small pages let a filter skip rows even within a file.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 class _Write(NamedTuple):
@@ -46,7 +40,7 @@ class _Write(NamedTuple):
 
 
 class _NumberedFolders:
-    """The writes of one table. Until the first of them, the Parquet table at ``inherited`` stands in."""
+    """The writes of one table. The Parquet table at ``inherited`` holds the rows that it had before them."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, inherited: str | None = None) -> None:
         self.spark = spark
@@ -83,13 +77,13 @@ class _NumberedFolders:
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*([write.folder for write in writes] or [self.inherited]))
 
-    def _write(self, rows: DataFrame, extent: str, run_id: str, *partition_by: str) -> None:
+    def _write(self, rows: DataFrame, extent: str, run_id: str, **options: str) -> None:
         if not _RUN_ID.fullmatch(run_id):
             raise ValueError(f"A run id may hold only letters, digits, '_', '.' and '-', got {run_id!r}")
         attempts = find_paths(self.spark, f"{self.folder}/write=*")
         number = _Write.at(attempts[-1]).number + 1 if attempts else 1
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema), *partition_by)
-        writer = typed.write.options(**PARQUET_OPTIONS, **_MARK_SUCCESS).partitionBy(*partition_by)
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        writer = typed.write.options(**PARQUET_OPTIONS, **_MARK_SUCCESS, **options)
         writer.parquet(f"{self.folder}/write={number:09d}_{extent}_{run_id}")
 
 
@@ -126,12 +120,10 @@ class Table(_NumberedFolders):
 
 
 class MergeTable(_NumberedFolders):
-    """A table with one row per ``key`` into which changes are merged, and from which no row is ever removed.
+    """A table with one row per ``key``. A merge writes only the rows that it adds or changes.
 
-    A small table is simply rewritten. One that outgrows ``rows_per_bucket`` is split into buckets, and a merge
-    rewrites only those that it touches: of each bucket, the newest folder counts. The new rows of a merge go to as
-    few buckets as their number needs, those of one ``source_ref`` together. A row then stays in its bucket, so the
-    number of buckets can grow with the table.
+    Readers skip a row if a later write has its key, which is an anti join against the keys merged since the last
+    compaction. Compacting sorts the table by ``sorted_by``, so that a filter on those columns skips the rest.
     """
 
     def __init__(
@@ -141,87 +133,48 @@ class MergeTable(_NumberedFolders):
         schema: str,
         key: str,
         inherited: str | None = None,
-        rows_per_bucket: int = ROWS_PER_BUCKET,
+        sorted_by: Sequence[str] = (),
+        after_write: Callable[[], None] = lambda: None,
     ) -> None:
         super().__init__(spark, folder, schema, inherited)
         self.key = key
-        self.rows_per_bucket = rows_per_bucket
+        self.sorted_by = sorted_by
+        self.after_write = after_write
 
     def read(self, before_run: str | None = None) -> DataFrame:
         """The current rows or, if the given run has already merged its changes, the rows that it found."""
-        return self._read_with_buckets(before_run).drop(_BUCKET)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], run_id: str) -> None:
-        """Write ``combine(stored, changes)`` over the affected rows, even if this run has merged before.
-
-        ``changes`` is read more than once and should be a written table. Both arguments of ``combine`` may have an
-        extra column, which it must carry along, preferring the stored row's value.
-        """
-        stored = self._read_with_buckets()
-        change_count, row_count = _count_rows(changes, stored)
-        if not change_count:
-            self.create()
-            return
-        extent, bucket_count = _ALL, self._bucket_count(row_count)
-        if _BUCKET in stored.columns or bucket_count > 1:
-            first_bucket = F.pmod(F.hash(F.lit(run_id)), F.lit(bucket_count))
-            changes = changes.withColumn(_BUCKET, (first_bucket + self._bucket_by_source(change_count)) % bucket_count)
-        if _BUCKET in stored.columns:
-            extent, stored = _PART, stored.where(F.col(_BUCKET).isin(self._touched_buckets(stored, changes)))
-        elif bucket_count > 1:
-            stored = stored.withColumn(_BUCKET, self._bucket_by_source(row_count))
-
-        if change_count <= min(_MAX_BROADCAST_KEYS, row_count * _SMALL_CHANGE_SHARE):
-            # The many rows that a small change leaves alone are copied without going through its join.
-            keys = F.broadcast(changes.select(self.key))
-            matched, untouched = (stored.join(keys, self.key, how) for how in ("left_semi", "left_anti"))
-            merged = combine(matched, changes).unionByName(untouched)
-        else:
-            merged = combine(stored, changes)
-
-        if _BUCKET in merged.columns:
-            # Rebalancing gathers each bucket into few files and spreads a large one over many tasks.
-            self._write(merged.hint("rebalance", _BUCKET), extent, run_id, _BUCKET)
-        else:
-            self._write(merged, extent, run_id)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer open, rewritten buckets included."""
-        buckets = self._bucket_folders(self._live_writes())
-        return super().superseded_folders() + sorted(set(buckets) - set(_newest_of_each(buckets)))
-
-    def _bucket_count(self, row_count: int) -> int:
-        return min(math.ceil(row_count / self.rows_per_bucket), _MAX_BUCKETS)
-
-    def _bucket_by_source(self, row_count: int) -> Column:
-        return F.pmod(F.hash("source_ref"), F.lit(self._bucket_count(row_count)))
-
-    def _touched_buckets(self, stored: DataFrame, changes: DataFrame) -> list[int]:
-        """The buckets of the matched rows, and those to which new rows go."""
-        incoming = changes.select(self.key, F.col(_BUCKET).alias("new_bucket")).distinct()
-        matched = stored.select(self.key, _BUCKET).join(incoming, self.key, "left_semi")
-        buckets = incoming.join(matched, self.key, "left").select(F.coalesce(_BUCKET, "new_bucket")).distinct()
-        return [bucket for (bucket,) in buckets.collect()]
-
-    def _bucket_folders(self, writes: list[_Write]) -> list[str]:
-        parents = {write.folder for write in writes}
-        folders = find_paths(self.spark, f"{self.folder}/write=*/{_BUCKET}=*")
-        return [folder for folder in folders if posixpath.dirname(folder) in parents]
-
-    def _read_with_buckets(self, before_run: str | None = None) -> DataFrame:
         writes = self._live_writes(before_run)
-        buckets = _newest_of_each(self._bucket_folders(writes))
-        if not buckets:
-            return self._read(writes)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*buckets).select(*self.schema.names, F.col(_BUCKET).cast("int"))
+        merges = [write.folder for write in writes if write.extent == _PART]
+        if merges and len(merges) == len(writes) and not self.inherited:
+            raise ValueError(f"{self.folder} builds on an inherited table, which is needed until the first compaction")
+        base = self._read([write for write in writes if write.extent == _ALL])
+        if not merges:
+            return base
+        # Spark makes a column of the folders' names, which sort in the order of the writes.
+        merged = self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*merges)
+        latest = merged.groupBy(F.col(self.key).alias("merged_key")).agg(F.max(_write_number()).alias("latest"))
+        is_replaced = (F.col(self.key) == F.col("merged_key")) & (_write_number() < F.col("latest"))
+        return base.unionByName(merged, allowMissingColumns=True).join(latest, is_replaced, "left_anti").drop("write")
+
+    def matching(self, changes: DataFrame, before_run: str | None = None) -> DataFrame:
+        """The stored rows that have the key of a change."""
+        return self.read(before_run).join(changes.select(self.key).distinct(), self.key, "left_semi")
+
+    def merge(self, rows: DataFrame, run_id: str) -> None:
+        """Add rows, one per key, in place of the stored ones with their keys, even if this run has merged before."""
+        self._write(rows, _PART if self.inherited or self._finished_writes() else _ALL, run_id)
+        self.after_write()
 
+    def replace(self, rows: DataFrame, run_id: str) -> None:
+        """Replace all rows by a sorted table, unless this run has already done so."""
+        if not self.has_run(run_id):
+            self._write(rows.orderBy(*self.sorted_by, self.key), _ALL, run_id, **_SMALL_PAGES)
+        self.after_write()
 
-def _count_rows(changes: DataFrame, stored: DataFrame) -> tuple[int, int]:
-    """The number of changes, and that of changes and stored rows together, in one job."""
-    marks = changes.select(F.lit(True).alias("is_change")).union(stored.select(F.lit(False)))
-    return tuple(marks.agg(F.count_if("is_change"), F.count("*")).first())
+    def compact(self, run_id: str) -> None:
+        """Fold all merges into one sorted table."""
+        self.replace(self.read(), run_id)
 
 
-def _newest_of_each(bucket_folders: list[str]) -> list[str]:
-    return list({posixpath.basename(folder): folder for folder in bucket_folders}.values())
+def _write_number() -> Column:
+    return F.coalesce(F.substring_index("write", "_", 1).cast("int"), F.lit(0))

@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook import schemas
+from yearbook.analytics.summaries import define_views, show_in_views
 from yearbook.concurrency import run_together
 from yearbook.functions.times import timestamp, utc_now
-from yearbook.operators.merge import merge_facts
+from yearbook.operators.merge import KEPT_COLUMNS, merged_facts
 from yearbook.operators.offsets import save_offsets
 from yearbook.operators.quarantine import accepted_facts, unseen_rejects
 from yearbook.operators.run_log import apply_patches, with_log_ids
-from yearbook.storage.tables import ROWS_PER_BUCKET, MergeTable, Table
+from yearbook.storage.folders import Scratch
+from yearbook.storage.tables import MergeTable, Table
+
+# The session setting that names the warehouse whose facts the session's views show.
+_VIEWED_WAREHOUSE = "spark.yearbook.views.warehouse"
 
 
 @dataclass(frozen=True)
@@ -33,8 +38,8 @@ class Run:
 class Warehouse:
     """A folder with the fact table, its quarantine, the checkpoints, the run log and the reports of past loads.
 
-    A new warehouse can take over existing Parquet tables, named by the ``inherited_*`` paths. They are only read:
-    the first write to a table carries their rows over.
+    A new warehouse can take over existing Parquet tables, named by the ``inherited_*`` paths. They are only read.
+    The first write to the checkpoints or the log carries their rows over, and the first compaction those of the facts.
     """
 
     def __init__(
@@ -44,11 +49,18 @@ class Warehouse:
         inherited_facts: str | None = None,
         inherited_checkpoints: str | None = None,
         inherited_run_log: str | None = None,
-        rows_per_bucket: int = ROWS_PER_BUCKET,
     ) -> None:
         self.spark = spark
         self.folder = folder
-        self.facts = MergeTable(spark, f"{folder}/facts", schemas.FACTS, "hash_key", inherited_facts, rows_per_bucket)
+        self.facts = MergeTable(
+            spark,
+            f"{folder}/facts",
+            schemas.FACTS,
+            "hash_key",
+            inherited_facts,
+            sorted_by=("category", "data_year"),
+            after_write=self._refresh_views,
+        )
         self.rejects = Table(spark, f"{folder}/rejects", schemas.REJECTS)
         self.checkpoints = Table(spark, f"{folder}/checkpoints", schemas.CHECKPOINTS, inherited_checkpoints)
         self.run_log = Table(spark, f"{folder}/run_log", schemas.RUN_LOG, inherited_run_log)
@@ -67,19 +79,30 @@ class Warehouse:
         """Create the fact, checkpoint and run log tables where they are absent."""
         run_together(self.spark, self.facts.create, self.checkpoints.create, self.run_log.create)
 
-    def add_facts(self, checked: DataFrame, run: Run) -> None:
+    def define_views(self) -> None:
+        """Offer the facts and their two standard summaries to SQL. The views follow every write of this session."""
+        self.spark.conf.set(_VIEWED_WAREHOUSE, self.folder)
+        self._refresh_views()
+        define_views(self.spark)
+
+    def add_facts(self, checked: DataFrame, run: Run, scratch: Scratch) -> DataFrame:
         """Merge the checked facts without a reject reason, and quarantine the others unless they already are.
 
-        A replayed run does both again, since its sources may have changed in the meantime. The facts are read more
-        than once and should come from a written table.
+        Returns the ``hash_key`` of those that were stored before the run. A replayed run does all this again, since
+        its sources may have changed in the meantime. The facts are read more than once and should come from a
+        written table. The stored table is scanned once, without its source records.
         """
-        merge = partial(merge_facts, loaded_at=run.loaded_at)
+        accepted = accepted_facts(checked)
         rejects = unseen_rejects(checked, self.rejects.read()).withColumn("rejected_at", timestamp(run.loaded_at))
-        run_together(
-            self.spark,
-            lambda: self.facts.merge(accepted_facts(checked), merge, run.run_id),
-            lambda: self.rejects.append(rejects, f"{run.run_id}.{uuid.uuid4().hex[:8]}"),
-        )
+
+        def merge() -> DataFrame:
+            known = scratch.keep(self.facts.matching(accepted).select("hash_key", *KEPT_COLUMNS))
+            known_before = self.facts.matching(accepted, run.run_id) if self.facts.has_run(run.run_id) else known
+            self.facts.merge(merged_facts(accepted, known, run.loaded_at), run.run_id)
+            return known_before.select("hash_key")
+
+        quarantine = partial(self.rejects.append, rejects, f"{run.run_id}.{uuid.uuid4().hex[:8]}")
+        return run_together(self.spark, merge, quarantine)[0]
 
     def save_offsets(self, offsets: DataFrame, run: Run) -> None:
         """Save one ``next_offset`` per ``resource_id``. Do so only after the facts before it are written."""
@@ -95,7 +118,11 @@ class Warehouse:
         self.run_log.replace(apply_patches(self.run_log.read(), patches), f"{run.run_id}.patch")
 
     def compact(self, run: Run) -> list[str]:
-        """Gather the small appends of past runs, and return the folders that no new reader needs any more."""
-        tables = self.bookkeeping_tables().values()
+        """Gather the merges and appends of past runs, and return the folders that no new reader needs any more."""
+        tables = (self.facts, *self.bookkeeping_tables().values())
         run_together(self.spark, *(partial(table.compact, f"{run.run_id}.compact") for table in tables))
-        return [folder for table in (self.facts, *tables) for folder in table.superseded_folders()]
+        return [folder for table in tables for folder in table.superseded_folders()]
+
+    def _refresh_views(self) -> None:
+        if self.spark.conf.get(_VIEWED_WAREHOUSE, None) == self.folder:
+            show_in_views(self.facts.read())

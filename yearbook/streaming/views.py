@@ -3,8 +3,10 @@
 None has a watermark, so no row is too late, and all go on from their saved state after a restart.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,6 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_SALTS = 1_024
 
 _TRENDS = "data_year int, category string, record_count bigint, unique_elements bigint, last_update timestamp_ntz"
 _CURRENT_VALUES = f"""
@@ -64,10 +65,9 @@ def maintain_trends(facts: DataFrame, table: Table, options: StreamOptions) -> S
     Streams have no exact distinct count, so first sightings of an element flow into the aggregate as extra rows.
     """
     dated = facts.where(F.col("data_year").isNotNull()).withColumn("category_key", fold("category"))
-    salt = F.pmod(F.hash("hash_key"), F.lit(_SALTS)).alias("salt")
-    sightings = dated.select("data_year", "category_key", fold("element_name").alias("element_key"), salt)
-    # A stream removes repeats only after shuffling them, so a very common element is first thinned out in parts.
-    first_sightings = sightings.distinct().drop("salt").distinct()
+    sightings = dated.select("data_year", "category_key", fold("element_name").alias("element_key"))
+    # A stream removes repeats only after shuffling them, so a very common element is first thinned out by each task.
+    first_sightings = sightings.mapInArrow(_without_repeats, sightings.schema).distinct()
     trends = (
         dated.select("data_year", "category_key", "category", "updated_at")
         .unionByName(first_sightings, allowMissingColumns=True)
@@ -83,6 +83,11 @@ def maintain_trends(facts: DataFrame, table: Table, options: StreamOptions) -> S
         return start_stream(trends, partial(_replace, table), options, "complete")
 
 
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def maintain_current_values(file_rows: DataFrame, table: MergeTable, options: StreamOptions) -> StreamingQuery:
     """Keep the figure that landed last for every indicator and year. An older one that arrives late loses.
 
@@ -94,20 +99,16 @@ def maintain_current_values(file_rows: DataFrame, table: MergeTable, options: St
         if table.has_run(run.run_id):
             return
         dated = accepted_facts(scratch.keep(batch)).where(F.col("data_year").isNotNull())
-        table.merge(dated.select(figure_key(), *_CURRENT_FACT, F.lit(1).alias("reports")), _add_reports, run.run_id)
+        reports = dated.select(figure_key(), *_CURRENT_FACT, F.lit(1).alias("reports"))
+        table.merge(_current_figures(table.matching(reports).unionByName(reports)), run.run_id)
 
     return start_stream(facts, write, options)
 
 
-def _add_reports(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    carried = set(stored.columns) - {"figure_key", "reports", *_CURRENT_FACT}
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(reports.withColumn("is_stored", F.lit(False)))
-    figures = both.groupBy("figure_key").agg(
-        F.max(F.struct(*_CURRENT_FACT)).alias("current"),
-        F.sum("reports").alias("reports"),
-        *(F.max_by(name, "is_stored").alias(name) for name in carried),
-    )
-    return figures.select("figure_key", "current.*", "reports", *carried)
+def _current_figures(reports: DataFrame) -> DataFrame:
+    current = F.max(F.struct(*_CURRENT_FACT)).alias("current")
+    figures = reports.groupBy("figure_key").agg(current, F.sum("reports").alias("reports"))
+    return figures.select("figure_key", "current.*", "reports")
 
 
 def maintain_activity(log: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
