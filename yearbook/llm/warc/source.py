@@ -7,7 +7,6 @@ an unwanted record is never decoded: a plain file seeks past it, and a compresse
 import gzip
 import io
 import operator
-import os
 import posixpath
 import uuid
 import zlib
@@ -24,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from yearbook.llm.warc.records import Content, DamagedArchive, Record, read_records, record_bytes
+from yearbook.storage.arrow_files import locate
 
 # The columns that hold a header as text, and their headers.
 HEADER_COLUMNS = {
@@ -159,7 +159,7 @@ class WarcReader(ds.DataSourceReader):
 
     def _rows(self, path: str) -> Iterator[dict]:
         wants_content = not set(Content._fields).isdisjoint(self.schema.names)
-        with _file_system(self.location)[0].open_input_file(path) as file:
+        with locate(self.location)[0].open_input_file(path) as file:
             stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else io.BufferedReader(file, 1 << 16)
             try:
                 for record in read_records(stream):
@@ -200,7 +200,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
         self.max_file_bytes = int(options.get("maxFileBytes", 1 << 30))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Archives:
-        file_system, folder = _file_system(self.location)
+        file_system, folder = locate(self.location)
         file_system.create_dir(folder)
         records = (self._encoded(row) for batch in iterator for row in _rows_of(batch))
         written = Archives([])
@@ -213,7 +213,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
         return written
 
     def commit(self, messages: list[Archives]) -> None:
-        file_system, folder = _file_system(self.location)
+        file_system, folder = locate(self.location)
         file_system.create_dir(folder)
         for path in (path for message in messages for path in message.paths):
             file_system.move(path, f"{folder}/{posixpath.basename(path).removeprefix('_')}")
@@ -267,17 +267,9 @@ def _is_on(options: Mapping[str, str], name: str, default: bool) -> bool:
     return str(options.get(name, default)).lower() == "true"
 
 
-def _file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Spark writes it."""
-    scheme, _, rest = location.partition(":/")
-    if scheme == "file" or not rest:
-        return fs.LocalFileSystem(), os.path.abspath(f"/{rest.lstrip('/')}" if rest else location)
-    return fs.FileSystem.from_uri(f"s3:/{rest}" if scheme in ("s3a", "s3n") else location)
-
-
 def _list_archives(location: str) -> list[fs.FileInfo]:
     """The file at a location, or the archives below it whose names do not hide them."""
-    file_system, path = _file_system(location)
+    file_system, path = locate(location)
     if (found := file_system.get_file_info(path)).is_file:
         return [found]
     return [
