@@ -52,7 +52,7 @@ def test_a_folder_read_in_parts_gives_what_a_table_of_whole_files_does(spark, aw
     in_parts = scan_files(definitions, DropFolder(f"{tmp_path}/drop box/", part_bytes))
     verdicts = rows_of(file_verdicts(whole).drop("error_message"))
     assert rows_of(file_verdicts(in_parts).drop("error_message")) == verdicts
-    assert [verdict[3:5] for verdict in verdicts if verdict[0] >= 100] == [("valid", 9)] * 2 + [("unreadable", None)] * 3
+    assert [row[3:5] for row in verdicts if row[0] >= 100] == [("valid", 9)] * 2 + [("unreadable", None)] * 3
     assert rows_of(file_records(in_parts)) == rows_of(file_records(whole))
 
 

@@ -123,7 +123,8 @@ def test_the_published_views_equal_those_of_the_warehouse(spark, tables):
 
 def test_the_trend_view_follows_three_loads_and_a_compaction(spark, tables):
     stored, rows, expected = model.stored_facts(tables), model.table(tables, "file_rows"), []
-    for stage, end in enumerate((datetime.min, datetime(2026, 1, 26), datetime(2026, 1, 27), datetime.max, datetime.max)):
+    ends = (datetime.min, datetime(2026, 1, 26), datetime(2026, 1, 27), datetime.max, datetime.max)
+    for stage, end in enumerate(ends):
         model.merge(stored, model.facts_of_file_rows([row for row in rows if row["landed_at"] < end]), LOAD_TIME)
         expected += [(stage, *row) for row in model.yearly_trends(stored.values())]
     assert_rows(loading.compact_fact_table(spark, tables), expected)

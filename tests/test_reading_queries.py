@@ -123,7 +123,8 @@ def test_responses_become_records_and_failures_are_reported(spark, tables, caplo
     with caplog.at_level(logging.WARNING):
         assert with_canonical_json(reading.read_api_responses(spark, tables), sort_keys=False) == in_order(expected)
     report = reported(spark, caplog)
-    assert {row.resource_id for row in report} == failed and all("page at offset" in row.error_message for row in report)
+    assert {row.resource_id for row in report} == failed
+    assert all("page at offset" in row.error_message for row in report)
 
 
 def test_page_coverage(spark, tables):

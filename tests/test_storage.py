@@ -90,8 +90,8 @@ def test_a_growing_table_keeps_one_row_per_key_even_if_rows_change_their_source(
 def test_compacting_changes_no_row_fails_harmlessly_and_lets_filters_skip(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), ENTRIES, "id", sorted_by=("source_ref", "amount"))
     for run in range(3):
-        rows = spark.range(run * 30_000, 120_000).selectExpr("id", "id % 5 as source_ref", f"(id + {run}) % 6 as amount")
-        table.merge(rows, str(run))
+        ids = spark.range(run * 30_000, 120_000)
+        table.merge(ids.selectExpr("id", "id % 5 as source_ref", f"(id + {run}) % 6 as amount"), str(run))
     checksum = ("count(*)", "bit_xor(xxhash64(*))")
     before = table.read().selectExpr(*checksum).first()
     with pytest.raises(Exception, match="disk full"):

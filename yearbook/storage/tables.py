@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -141,25 +141,29 @@ class MergeTable(_NumberedFolders):
         self.sorted_by = sorted_by
         self.after_write = after_write
 
-    def read(self, before_run: str | None = None) -> DataFrame:
-        """The current rows or, if the given run has already merged its changes, the rows that it found."""
+    def read(self, before_run: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows or, if the given run has already merged its changes, the rows that it found.
+
+        With ``matching``, only the rows with one of that table's keys. They are picked before anything is shuffled.
+        """
         writes = self._live_writes(before_run)
         merges = [write.folder for write in writes if write.extent == _PART]
         if merges and len(merges) == len(writes) and not self.inherited:
             raise ValueError(f"{self.folder} builds on an inherited table, which is needed until the first compaction")
-        base = self._read([write for write in writes if write.extent == _ALL])
+
+        def picked(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching.select(self.key).distinct(), self.key, "left_semi")
+
+        base = picked(self._read([write for write in writes if write.extent == _ALL]))
         if not merges:
             return base
-        # Spark makes a column of the folders' names, which sort in the order of the writes.
-        merged = self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*merges)
-        latest = merged.groupBy(F.col(self.key).alias("merged_key")).agg(F.max(_write_number()).alias("latest"))
-        is_replaced = (F.col(self.key) == F.col("merged_key")) & (_write_number() < F.col("latest"))
+        # Spark makes the column "write" from the names of the folders, which begin with their numbers.
+        merged = picked(self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*merges))
+        number = F.coalesce(F.substring_index("write", "_", 1).cast("int"), F.lit(0))
+        latest = merged.groupBy(F.col(self.key).alias("merged_key")).agg(F.max(number).alias("latest"))
+        is_replaced = (F.col(self.key) == F.col("merged_key")) & (number < F.col("latest"))
         return base.unionByName(merged, allowMissingColumns=True).join(latest, is_replaced, "left_anti").drop("write")
 
-    def matching(self, changes: DataFrame, before_run: str | None = None) -> DataFrame:
-        """The stored rows that have the key of a change."""
-        return self.read(before_run).join(changes.select(self.key).distinct(), self.key, "left_semi")
-
     def merge(self, rows: DataFrame, run_id: str) -> None:
         """Add rows, one per key, in place of the stored ones with their keys, even if this run has merged before."""
         self._write(rows, _PART if self.inherited or self._finished_writes() else _ALL, run_id)
@@ -174,7 +178,3 @@ class MergeTable(_NumberedFolders):
     def compact(self, run_id: str) -> None:
         """Fold all merges into one sorted table."""
         self.replace(self.read(), run_id)
-
-
-def _write_number() -> Column:
-    return F.coalesce(F.substring_index("write", "_", 1).cast("int"), F.lit(0))

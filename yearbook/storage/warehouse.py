@@ -96,8 +96,8 @@ class Warehouse:
         rejects = unseen_rejects(checked, self.rejects.read()).withColumn("rejected_at", timestamp(run.loaded_at))
 
         def merge() -> DataFrame:
-            known = scratch.keep(self.facts.matching(accepted).select("hash_key", *KEPT_COLUMNS))
-            known_before = self.facts.matching(accepted, run.run_id) if self.facts.has_run(run.run_id) else known
+            known = scratch.keep(self.facts.read(matching=accepted).select("hash_key", *KEPT_COLUMNS))
+            known_before = self.facts.read(run.run_id, accepted) if self.facts.has_run(run.run_id) else known
             self.facts.merge(merged_facts(accepted, known, run.loaded_at), run.run_id)
             return known_before.select("hash_key")
 

@@ -100,7 +100,7 @@ def maintain_current_values(file_rows: DataFrame, table: MergeTable, options: St
             return
         dated = accepted_facts(scratch.keep(batch)).where(F.col("data_year").isNotNull())
         reports = dated.select(figure_key(), *_CURRENT_FACT, F.lit(1).alias("reports"))
-        table.merge(_current_figures(table.matching(reports).unionByName(reports)), run.run_id)
+        table.merge(_current_figures(table.read(matching=reports).unionByName(reports)), run.run_id)
 
     return start_stream(facts, write, options)
 
