@@ -1,35 +1,46 @@
 """Byte-level BPE through a table of distinct words, and decoding through a table of pieces.
 
-A corpus repeats its words, and BPE never merges across them. So Spark splits the texts into words, each distinct
-word is encoded once, and the ids are joined back to the places where the word stands.
+A corpus repeats its words, and BPE never merges across them. So the tasks split the texts into words, Spark finds the
+distinct ones, each is encoded once, and its ids are joined back to the positions where the word stands.
 
-The join has two parts. The frequent words, which would be its hot keys and make up most of a corpus, are a table of
+That join has two parts. The frequent words, which would be its hot keys and make up most of a corpus, are a table of
 bounded size that is broadcast. Only the occurrences of the remaining words are shuffled to meet the word table.
+
+The broadcast joins run on Arrow batches of whole lists. Exploding the lists into a row per word or token for Spark's
+own join, and gathering them again, costs more than everything else together.
 """
 
-import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from tokenizers import Regex, normalizers
 
-from yearbook.llm.tables import staged, unwrapped
-from yearbook.llm.texts import binaries, bounds_of, document_key, evaluated_once, flat_bytes, lists, whole_text
+from yearbook.llm.tables import staged
+from yearbook.llm.texts import (
+    binaries,
+    bounds_of,
+    document_key,
+    evaluated_once,
+    flat_bytes,
+    in_batches,
+    list_bounds,
+    lists,
+    whole_text,
+)
 from yearbook.llm.tokenizer import TOKEN_ID, SharedTokenizer
+from yearbook.llm.word_splitter import WordSplitter
 from yearbook.operators.skew import lookup_join
 
 FREQUENT_WORDS = 500_000
 FREQUENT_WORD_BYTES = 32
 
 # Stands for the ids of a rare word until they arrive. No vocabulary has this id.
-_GAP = 0xFFFFFFFF
+_GAP = np.array([0xFFFFFFFF], TOKEN_ID)
+_LISTS_PER_STEP = 256
 
 
 def encode(documents: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -40,83 +51,92 @@ def encode(documents: DataFrame, tokenizer_path: str, frequent_words: int = FREQ
     the result.
     """
     tokenizer = _byte_level_tokenizer(documents, tokenizer_path)
-    split = documents.select(document_key().alias("key"), split_words(whole_text(), tokenizer).alias("words"))
-    occurrences = split.select("key", F.posexplode_outer("words").alias("position", "word"))
-    words = staged(word_table(occurrences, tokenizer))
+    splitter = WordSplitter(list(tokenizer.added_tokens().values()))
+    texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
+    words = staged(word_table(texts, splitter, tokenizer))
     is_frequent = _is_frequent(words, frequent_words)
-    frequent = F.broadcast(words.where(is_frequent).select("word", "ids"))
+    frequent = _BroadcastTable(documents.sparkSession, words.where(is_frequent).select("word", "ids").toArrow())
+
+    def with_frequent_ids(strings: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+        return frequent.left_join([splitter.split(batch) for (batch,) in in_batches(strings)])
+
+    def rare_words(strings: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_unmatched(*joined) for joined in with_frequent_ids(strings)])
+
+    def draft(strings: pa.Array) -> pa.Array:
+        """The ids of a text's frequent words with a gap for each rare one, compressed for the shuffle."""
+        drafted = (_concatenated(listed, ids.fill_null(_GAP.tobytes())) for listed, ids in with_frequent_ids(strings))
+        compressor = zstandard.ZstdCompressor()
+        return pa.array((compressor.compress(ids) for batch in drafted for ids in batch.to_pylist()), pa.binary())
 
-    rare = lookup_join(occurrences.join(frequent, "word", "left_anti"), words.where(~is_frequent), "word")
-    in_order = F.array_sort(F.collect_set(F.struct("position", "ids")))
-    fillings = staged(rare.groupBy("key").agg(in_order["ids"].alias("fillings")))
+    rare = texts.select("key", evaluated_once(rare_words, "array<binary>")("text").alias("words"))
+    occurrences = rare.select("key", F.posexplode_outer("words").alias("position", "word"))
+    in_order = F.array_sort(F.collect_set(F.struct("position", "ids")))["ids"].alias("fillings")
+    fillings = staged(lookup_join(occurrences, words.where(~is_frequent), "word").groupBy("key").agg(in_order))
 
-    looked_up = occurrences.join(frequent, "word", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("key")).alias("head"),
-        F.when(F.col("word").isNotNull(), F.coalesce("ids", F.lit(_GAP.to_bytes(4, "little")))).alias("part"),
-    )
-    drafts = _concatenated(looked_up, "key", "draft", compress=True)
+    drafts = texts.select("key", evaluated_once(draft, "binary")("text").alias("draft"))
     filled = evaluated_once(_fill_gaps, "array<int>")("draft", "fillings")
-    return drafts.join(fillings.hint("shuffle_hash"), "key", "left").select("key.doc_id", filled.alias("ids"))
+    return drafts.join(fillings, "key", "left").select("key.doc_id", filled.alias("ids"))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Replace the column ``ids`` by the ``text`` that they spell, special tokens included.
 
     Null and unknown ids spell nothing, so a null or empty list gives an empty text. Bytes that form no character, as
-    at the end of a cut sequence, become U+FFFD. The pieces are broadcast, and nothing is shuffled.
+    at the end of a cut sequence, become U+FFFD. The table of pieces is broadcast, and nothing is shuffled.
     """
-    pieces = _byte_level_tokenizer(encoded, tokenizer_path).pieces()
-    vocabulary = pa.table({"id": pa.array(pieces, pa.int32()), "part": pa.array(pieces.values(), pa.binary())})
-    others = F.struct("*").withField("ids", F.lit(None).cast("boolean"))
-    tokens = encoded.select(others.alias("row"), "ids").select("row", F.posexplode_outer("ids").alias("position", "id"))
-    spelled = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(vocabulary)), "id", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("head"), "part"
-    )
-    texts = _concatenated(spelled, "row", "text").withColumn("text", whole_text(F.col("text").cast("string")))
-    return unwrapped(texts, "text").drop("ids")
+    by_id = _byte_level_tokenizer(encoded, tokenizer_path).pieces()
+    table = pa.table({"id": pa.array(by_id, pa.int32()), "piece": pa.array(by_id.values(), pa.binary())})
+    pieces = _BroadcastTable(encoded.sparkSession, table)
+
+    def spell(id_lists: pa.Array) -> pa.Array:
+        joined = pieces.left_join(_steps(id_lists))
+        return pa.concat_arrays([_concatenated(listed, found.fill_null(b"")) for listed, found in joined])
+
+    return encoded.withColumn("text", whole_text(evaluated_once(spell, "binary")("ids").cast("string"))).drop("ids")
 
 
 def id_bytes(ids: Column | str) -> Column:
     """A list of ids as little-endian unsigned 32-bit integers, the form in which trainers read them."""
 
     def pack(id_lists: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(id_lists).fill_null(0).to_numpy()
-        return binaries(id_lists.flatten().to_numpy().astype(TOKEN_ID), bounds_of(sizes)).cast(pa.binary())
+        return binaries(id_lists.flatten().to_numpy().view(TOKEN_ID), list_bounds(id_lists)).cast(pa.binary())
 
     return evaluated_once(pack, "binary")(ids)
 
 
-def split_words(text: Column, tokenizer: SharedTokenizer) -> Column:
-    """The words of a text as a byte-level tokenizer splits it. Together they are the whole text."""
-    letter, number, space = _character_classes()
-    # The split pattern of byte-level BPE vocabularies: contractions, letters, digits, other marks, white space.
-    pattern = F.lit(
-        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
-        f"|[{space}]+(?![^{space}])|[{space}]+"
-    )
-    plain = F.regexp_extract_all(text, pattern, 0)
-    added = sorted(tokenizer.added_tokens().values(), key=len, reverse=True)
-    if not added:
-        return plain
-    any_added = "|".join(map(re.escape, added))
-    around_added = F.zip_with(
-        F.split(text, any_added),
-        F.regexp_extract_all(text, F.lit(any_added), 0),
-        lambda part, token: F.concat(F.regexp_extract_all(part, pattern, 0), F.array_compact(F.array(token))),
-    )
-    return F.when(text.rlike(any_added), F.flatten(around_added)).otherwise(plain)
-
-
-def word_table(occurrences: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
-    """Each distinct ``word`` with its ``count`` and its ``ids``, as little-endian unsigned 32-bit integers."""
+def word_table(texts: DataFrame, splitter: WordSplitter, tokenizer: SharedTokenizer) -> DataFrame:
+    """Each distinct ``word`` in UTF-8, with its ``count`` and its ``ids`` as little-endian unsigned 32-bit integers."""
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            split = pa.chunked_array([splitter.split(part).flatten() for (part,) in in_batches(batch["text"])])
+            words, counts = split.value_counts().flatten()
+            yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
 
     def encode_words(words: pa.Array) -> pa.Array:
-        return pa.array(tokenizer.encode_each(words.to_pylist()), pa.binary())
+        return pa.array(tokenizer.encode_each(words.cast(pa.string()).to_pylist()), pa.binary())
 
-    counted = occurrences.where(F.col("word").isNotNull()).groupBy("word").count()
+    by_batch = texts.select("text").mapInArrow(count_words, "word binary, count bigint")
+    counted = by_batch.groupBy("word").agg(F.sum("count").alias("count"))
     return counted.withColumn("ids", evaluated_once(encode_words, "binary")("word"))
 
 
+class _BroadcastTable:
+    """A broadcast table of two columns: a unique key and its value."""
+
+    def __init__(self, spark: SparkSession, table: pa.Table) -> None:
+        self._shared = spark.sparkContext.broadcast([column.combine_chunks() for column in table.columns])
+
+    def left_join(self, batches: list[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """Each batch of lists of keys, with the value of each key, or null, in the order of their positions."""
+        keys, values = self._shared.value
+        items = pa.chunked_array([listed.flatten() for listed in batches])
+        matches, bounds = pc.index_in(items, keys.cast(items.type)), bounds_of(list(map(len, items.chunks)))
+        for listed, start, end in zip(batches, bounds, bounds[1:]):
+            yield listed, values.take(matches[start:end].combine_chunks())
+
+
 def _byte_level_tokenizer(rows: DataFrame, path: str) -> SharedTokenizer:
     tokenizer = SharedTokenizer(rows.sparkSession, path)
     if not tokenizer.is_byte_level():
@@ -136,72 +156,32 @@ def _is_frequent(words: DataFrame, most: int) -> Column:
     return is_short
 
 
-@cache
-def _character_classes() -> tuple[str, str, str]:
-    """The contents of Java character classes for what the tokenizer takes as letters, numbers and white space.
-
-    Java may know an older Unicode. For the characters that are unassigned there, the tokenizer itself is asked.
-    """
-    # Unicode has letters, numbers and white space only in its first four planes.
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+def _steps(values: pa.Array) -> list[pa.Array]:
+    return [values.slice(start, _LISTS_PER_STEP) for start in range(0, len(values), _LISTS_PER_STEP)]
 
-    def members(others: str) -> str:
-        kept = normalizers.Replace(Regex(f"{others}+"), "").normalize_str(characters)
-        points = np.frombuffer(kept.encode("utf-32-le"), "<u4")
-        ranges = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
-        return "".join(rf"\x{{{run[0]:X}}}-\x{{{run[-1]:X}}}" for run in ranges)
 
-    letter, number = (rf"\p{{{kind}}}[\p{{Cn}}&&[" + members(rf"\P{{{kind}}}") + "]]" for kind in "LN")
-    return letter, number, members(r"\S")
+def _concatenated(listed: pa.Array, values: pa.Array) -> pa.Array:
+    """For each list, the bytes that were joined to its items, end to end."""
+    data, bounds = flat_bytes(values)
+    return binaries(data, bounds[list_bounds(listed)]).cast(pa.binary())
 
 
-def _concatenated(parts: DataFrame, head: str, whole: str, compress: bool = False) -> DataFrame:
-    """Concatenate the ``part`` of each row that has a ``head`` with those of the rows after it that have none.
-
-    Exploding an array and joining it to a broadcast table leaves its items next to each other and in order, so they
-    can be put together again without a shuffle.
-    """
-
-    def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor()
-        for batch in _whole_groups(batches):
-            firsts = np.flatnonzero(batch["head"].is_valid())
-            data, bounds = flat_bytes(batch["part"].fill_null(b""))
-            wholes = binaries(data, np.append(bounds[firsts], bounds[-1]))
-            if compress:
-                wholes = pa.array(map(compressor.compress, wholes.to_pylist()))
-            yield pa.record_batch({head: batch["head"].take(firsts), whole: wholes.cast(pa.binary())})
-
-    schema = T.StructType().add(head, parts.schema["head"].dataType).add(whole, T.BinaryType())
-    return parts.mapInArrow(concatenate, schema)
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch], least_rows: int = 200_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that each begin with a ``head``."""
-    waiting, rows = [], 0
-    for batch in batches:
-        rows += len(batch)
-        if rows >= least_rows and batch["head"].null_count < len(batch):
-            last_head = np.flatnonzero(batch["head"].is_valid())[-1]
-            yield pa.concat_batches([*waiting, batch.slice(0, last_head)])
-            batch = batch.slice(last_head)
-            waiting, rows = [], len(batch)
-        waiting.append(batch)
-    if waiting:
-        yield pa.concat_batches(waiting)
+def _unmatched(listed: pa.Array, values: pa.Array) -> pa.Array:
+    """For each list, the items to which nothing was joined."""
+    positions = np.flatnonzero(values.is_null())
+    return lists(listed.flatten().take(positions).cast(pa.binary()), np.searchsorted(positions, list_bounds(listed)))
 
 
 def _fill_gaps(drafts: pa.Array, fillings: pa.Array) -> pa.Array:
     """Put the ids of the rare words, which come in the order of their positions, in place of the gaps."""
-    decompressor, step, filled = zstandard.ZstdDecompressor(), 256, []
-    for start in range(0, len(drafts), step):
-        unpacked = map(decompressor.decompress, drafts.slice(start, step).to_pylist())
-        data, bounds = flat_bytes(pa.array(unpacked, pa.large_binary()))
-        rare_data, rare_bounds = flat_bytes(fillings.slice(start, step).flatten())
+    decompressor, filled = zstandard.ZstdDecompressor(), []
+    for packed, rare in zip(_steps(drafts), _steps(fillings), strict=True):
+        data, bounds = flat_bytes(pa.array(map(decompressor.decompress, packed.to_pylist()), pa.large_binary()))
+        rare_data, rare_bounds = flat_bytes(rare.flatten())
         draft = data.view(TOKEN_ID)
         widths = np.ones(len(draft), np.int64)
         widths[draft == _GAP] = np.diff(rare_bounds) // TOKEN_ID.itemsize
         ids = np.repeat(draft, widths)
         ids[ids == _GAP] = rare_data.view(TOKEN_ID)
-        filled.append(lists(ids.astype(np.int32), bounds_of(widths)[bounds // TOKEN_ID.itemsize]))
+        filled.append(lists(ids.view(np.int32), bounds_of(widths)[bounds // TOKEN_ID.itemsize]))
     return pa.concat_arrays(filled)
