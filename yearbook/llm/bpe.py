@@ -10,7 +10,8 @@ The broadcast joins run on Arrow batches of whole lists. Exploding the lists int
 own join, and gathering them again, costs more than everything else together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +42,15 @@ FREQUENT_WORD_BYTES = 32
 # Stands for the ids of a rare word until they arrive. No vocabulary has this id.
 _GAP = np.array([0xFFFFFFFF], TOKEN_ID)
 _LISTS_PER_STEP = 256
+# Arrow builds its hash table anew for each probe, so several steps share one.
+_STEPS_PER_PROBE = 8
 
 
 def encode(documents: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """The ``doc_id`` and token ``ids`` of every document, as the ``tokenizers`` library gives them for the whole text.
 
-    No special tokens are added, but one that is spelled out in a text gets its id. A null or empty text has no ids.
+    The ids are little-endian unsigned 32-bit integers, as trainers read them; ``id_list`` makes a list of them. No
+    special tokens are added, but one that is spelled out in a text gets its id. A null or empty text has no ids.
     Repeated rows and null ids give a row each. At most ``frequent_words`` words are broadcast, which has no effect on
     the result.
     """
@@ -58,7 +62,7 @@ def encode(documents: DataFrame, tokenizer_path: str, frequent_words: int = FREQ
     frequent = _BroadcastTable(documents.sparkSession, words.where(is_frequent).select("word", "ids").toArrow())
 
     def with_frequent_ids(strings: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
-        return frequent.left_join([splitter.split(batch) for (batch,) in in_batches(strings)])
+        return frequent.left_join(splitter.split(batch) for (batch,) in in_batches(strings))
 
     def rare_words(strings: pa.Array) -> pa.Array:
         return pa.concat_arrays([_unmatched(*joined) for joined in with_frequent_ids(strings)])
@@ -75,34 +79,31 @@ def encode(documents: DataFrame, tokenizer_path: str, frequent_words: int = FREQ
     fillings = staged(lookup_join(occurrences, words.where(~is_frequent), "word").groupBy("key").agg(in_order))
 
     drafts = texts.select("key", evaluated_once(draft, "binary")("text").alias("draft"))
-    filled = evaluated_once(_fill_gaps, "array<int>")("draft", "fillings")
+    filled = evaluated_once(_fill_gaps, "binary")("draft", "fillings")
     return drafts.join(fillings, "key", "left").select("key.doc_id", filled.alias("ids"))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Replace the column ``ids`` by the ``text`` that they spell, special tokens included.
 
-    Null and unknown ids spell nothing, so a null or empty list gives an empty text. Bytes that form no character, as
-    at the end of a cut sequence, become U+FFFD. The table of pieces is broadcast, and nothing is shuffled.
+    The ids are as ``encode`` gives them, or a list of integers. Null and unknown ids spell nothing, so no ids give an
+    empty text. Bytes that form no character, as at the end of a cut sequence, become U+FFFD. The table of pieces is
+    broadcast, and nothing is shuffled.
     """
     by_id = _byte_level_tokenizer(encoded, tokenizer_path).pieces()
     table = pa.table({"id": pa.array(by_id, pa.int32()), "piece": pa.array(by_id.values(), pa.binary())})
     pieces = _BroadcastTable(encoded.sparkSession, table)
 
-    def spell(id_lists: pa.Array) -> pa.Array:
-        joined = pieces.left_join(_steps(id_lists))
+    def spell(ids: pa.Array) -> pa.Array:
+        joined = pieces.left_join(_steps(ids if pa.types.is_list(ids.type) else _as_lists(ids)))
         return pa.concat_arrays([_concatenated(listed, found.fill_null(b"")) for listed, found in joined])
 
     return encoded.withColumn("text", whole_text(evaluated_once(spell, "binary")("ids").cast("string"))).drop("ids")
 
 
-def id_bytes(ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the form in which trainers read them."""
-
-    def pack(id_lists: pa.Array) -> pa.Array:
-        return binaries(id_lists.flatten().to_numpy().view(TOKEN_ID), list_bounds(id_lists)).cast(pa.binary())
-
-    return evaluated_once(pack, "binary")(ids)
+def id_list(ids: Column | str) -> Column:
+    """The ids of ``encode`` as a list of integers."""
+    return evaluated_once(_as_lists, "array<int>")(ids)
 
 
 def word_table(texts: DataFrame, splitter: WordSplitter, tokenizer: SharedTokenizer) -> DataFrame:
@@ -128,13 +129,14 @@ class _BroadcastTable:
     def __init__(self, spark: SparkSession, table: pa.Table) -> None:
         self._shared = spark.sparkContext.broadcast([column.combine_chunks() for column in table.columns])
 
-    def left_join(self, batches: list[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array]]:
-        """Each batch of lists of keys, with the value of each key, or null, in the order of their positions."""
-        keys, values = self._shared.value
-        items = pa.chunked_array([listed.flatten() for listed in batches])
-        matches, bounds = pc.index_in(items, keys.cast(items.type)), bounds_of(list(map(len, items.chunks)))
-        for listed, start, end in zip(batches, bounds, bounds[1:]):
-            yield listed, values.take(matches[start:end].combine_chunks())
+    def left_join(self, steps: Iterable[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """Each array of lists of keys, with the value of each key, or null, in the order of their positions."""
+        (keys, values), steps = self._shared.value, iter(steps)
+        while probed := list(islice(steps, _STEPS_PER_PROBE)):
+            items = pa.chunked_array([listed.flatten() for listed in probed])
+            matches, bounds = pc.index_in(items, keys.cast(items.type)), bounds_of(list(map(len, items.chunks)))
+            for listed, start, end in zip(probed, bounds, bounds[1:]):
+                yield listed, values.take(matches[start:end].combine_chunks())
 
 
 def _byte_level_tokenizer(rows: DataFrame, path: str) -> SharedTokenizer:
@@ -156,6 +158,11 @@ def _is_frequent(words: DataFrame, most: int) -> Column:
     return is_short
 
 
+def _as_lists(ids: pa.Array) -> pa.Array:
+    data, bounds = flat_bytes(ids)
+    return lists(data.view("<i4"), bounds // TOKEN_ID.itemsize)
+
+
 def _steps(values: pa.Array) -> list[pa.Array]:
     return [values.slice(start, _LISTS_PER_STEP) for start in range(0, len(values), _LISTS_PER_STEP)]
 
@@ -183,5 +190,5 @@ def _fill_gaps(drafts: pa.Array, fillings: pa.Array) -> pa.Array:
         widths[draft == _GAP] = np.diff(rare_bounds) // TOKEN_ID.itemsize
         ids = np.repeat(draft, widths)
         ids[ids == _GAP] = rare_data.view(TOKEN_ID)
-        filled.append(lists(ids.view(np.int32), bounds_of(widths)[bounds // TOKEN_ID.itemsize]))
+        filled.append(binaries(ids, bounds_of(widths)[bounds // TOKEN_ID.itemsize]).cast(pa.binary()))
     return pa.concat_arrays(filled)

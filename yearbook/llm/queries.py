@@ -13,9 +13,10 @@ from yearbook.llm.quality_classifier import fit_quality_classifier
 from yearbook.llm.quality_rules import fit_quality_rules
 from yearbook.llm.sharding import assign_shards, write_shards
 from yearbook.llm.simhash import SimHash
+from yearbook.llm.tables import staged
 from yearbook.llm.tagger import fit_tagger
 from yearbook.llm.token_counts import count_tokens, line_sections
-from yearbook.llm.tokenizer import tokenizer_file
+from yearbook.llm.tokenizer import TOKEN_ID, tokenizer_file
 from yearbook.llm.training import is_held_out
 from yearbook.llm.warc.pages import archive_pages, base32_sha1, read_pages
 from yearbook.sources.tables import over_all_cores, table_path
@@ -53,11 +54,9 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text and decode it again: the number of tokens, and SHA-256 digests of the ids and of the text."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
     encoded = bpe.encode(read_documents(spark, folder), tokenizer)
-    described = encoded.withColumns(
-        {"n_tokens": F.array_size("ids").cast("bigint"), "ids_sha256": F.sha2(bpe.id_bytes("ids"), 256)}
-    )
-    decoded = bpe.decode(described, tokenizer)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    n_tokens = (F.octet_length("ids") / TOKEN_ID.itemsize).cast("bigint")
+    decoded = bpe.decode(encoded.withColumns({"n_tokens": n_tokens, "ids_sha256": F.sha2("ids", 256)}), tokenizer)
+    return staged(decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")))
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:

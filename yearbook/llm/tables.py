@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from yearbook.session import preferred_settings
 from yearbook.storage.folders import Scratch
 
-# Once a table is written, nothing needs the shuffle files behind it, and they are often larger than the table.
 _FRUGAL_WRITES = {
+    # Each Python worker, and the executor beside it, holds several copies of a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+    # Once a table is written, nothing needs the shuffle files behind it, and they are often larger than the table.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
