@@ -3,6 +3,7 @@
 import array
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ _REMEMBERED_WORD_BYTES = 32
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 # The parts of a text that a tokenizer must treat the same apart as together, if it is to be fed word by word.
-_PROBE = ("Of", " the", " 12", " 3", " don't", "  stop.", "\n\nNew", " York,", "\t(é)", " -", " -", "\r\n x", " \n")
+_PROBE = "Of| the| 12| 3| don't|  stop|.|\n\nNew| York|,|\t(é)| -| -|\r\n x|.com|,'s| \n".split("|")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -82,7 +83,7 @@ class SharedTokenizer:
 
     def encode_each(self, strings: list[str]) -> list[bytes]:
         """The ids of each string, as little-endian unsigned 32-bit integers."""
-        encode, step = self.loaded().encode_batch_fast, 2048
+        encode, step = self.loaded().encode_batch_fast, 128
         return [
             array.array("I", encoding.ids).tobytes()
             for start in range(0, len(strings), step)
@@ -118,18 +119,21 @@ class SharedTokenizer:
             splitter, whole = self.loaded().pre_tokenizer, "".join(_PROBE)
             state["keeps_words_apart"] = (
                 splitter is not None
+                and not any(re.search(r"[\s.,]", token) for token in self.added_tokens().values())
                 and [word for part in _PROBE for word, _ in splitter.pre_tokenize_str(part)]
                 == [word for word, _ in splitter.pre_tokenize_str(whole)]
-                and b"".join(self.encode_each(list(_PROBE))) == self.encode_each([whole])[0]
+                and b"".join(self.encode_each(_PROBE)) == self.encode_each([whole])[0]
             )
         return state["keeps_words_apart"]
 
 
 def _word_ends(texts: Texts) -> np.ndarray:
-    """The bounds of the texts, and the places at which a run of white space begins with an ASCII character."""
-    space = texts.is_space()
-    ends = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-    after_wide_space = (texts.data[ends - 1] >= 0x80) & np.isin(texts.data[ends - 2], _WIDE_SPACE_BYTES)
-    is_cut = np.zeros(len(space) + 1, bool)
-    is_cut[ends[~after_wide_space]] = is_cut[texts.bounds] = True
+    """The bounds of the texts, where white space begins with an ASCII character, and where a letter meets a stop."""
+    data, space = texts.data, texts.is_space()
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (space[1:] & ~space[:-1]) | (((data[1:] == ord(".")) | (data[1:] == ord(","))) & is_letter[:-1])
+    for byte in _WIDE_SPACE_BYTES:
+        is_cut[2:] &= data[:-1] != byte
+    is_cut[texts.bounds] = True
     return np.flatnonzero(is_cut)
