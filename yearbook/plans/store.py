@@ -104,8 +104,15 @@ def write_facts(
     kept = produced.where(is_since(options.since_year))
     if options.limit:
         kept = scratch.keep(first_facts(kept, SOURCE_KEY, options.limit))
-    counts = count_outcomes(produced, kept, known=warehouse.add_facts(kept, run, scratch))
-    report = scratch.keep(sources.join(counts, SOURCE_KEY, "left").fillna(0, counts.columns))
+    known = scratch.keep(warehouse.known_facts(kept))
+    # A replay counts against the table as its run first found it, and so reports the same figures.
+    known_at_first = warehouse.known_facts(kept, run.run_id) if warehouse.facts.has_run(run.run_id) else known
+
+    def make_report() -> DataFrame:
+        counts = count_outcomes(produced, kept, known_at_first)
+        return scratch.keep(sources.join(counts, SOURCE_KEY, "left").fillna(0, counts.columns))
+
+    _, report = run_together(warehouse.spark, lambda: warehouse.add_facts(kept, run, known), make_report)
     return Load(warehouse, run, options, report, kept)
 
 

@@ -16,7 +16,6 @@ from yearbook.operators.merge import KEPT_COLUMNS, merged_facts
 from yearbook.operators.offsets import save_offsets
 from yearbook.operators.quarantine import accepted_facts, unseen_rejects
 from yearbook.operators.run_log import apply_patches, with_log_ids
-from yearbook.storage.folders import Scratch
 from yearbook.storage.tables import MergeTable, Table
 
 # The session setting that names the warehouse whose facts the session's views show.
@@ -85,24 +84,23 @@ class Warehouse:
         self._refresh_views()
         define_views(self.spark)
 
-    def add_facts(self, checked: DataFrame, run: Run, scratch: Scratch) -> DataFrame:
+    def known_facts(self, checked: DataFrame, before_run: str | None = None) -> DataFrame:
+        """The stored facts that a load brings again, in the few columns that it needs of them."""
+        return self.facts.read(before_run, matching=accepted_facts(checked)).select("hash_key", *KEPT_COLUMNS)
+
+    def add_facts(self, checked: DataFrame, run: Run, known: DataFrame | None = None) -> None:
         """Merge the checked facts without a reject reason, and quarantine the others unless they already are.
 
-        Returns the ``hash_key`` of those that were stored before the run. A replayed run does all this again, since
-        its sources may have changed in the meantime. The facts are read more than once and should come from a
-        written table. The stored table is scanned once, without its source records.
+        A replayed run does both again, since its sources may have changed in the meantime. The facts are read more
+        than once and should come from a written table. Pass their ``known_facts`` if they are already at hand.
         """
-        accepted = accepted_facts(checked)
+        known = self.known_facts(checked) if known is None else known
         rejects = unseen_rejects(checked, self.rejects.read()).withColumn("rejected_at", timestamp(run.loaded_at))
-
-        def merge() -> DataFrame:
-            known = scratch.keep(self.facts.read(matching=accepted).select("hash_key", *KEPT_COLUMNS))
-            known_before = self.facts.read(run.run_id, accepted) if self.facts.has_run(run.run_id) else known
-            self.facts.merge(merged_facts(accepted, known, run.loaded_at), run.run_id)
-            return known_before.select("hash_key")
-
-        quarantine = partial(self.rejects.append, rejects, f"{run.run_id}.{uuid.uuid4().hex[:8]}")
-        return run_together(self.spark, merge, quarantine)[0]
+        run_together(
+            self.spark,
+            lambda: self.facts.merge(merged_facts(accepted_facts(checked), known, run.loaded_at), run.run_id),
+            lambda: self.rejects.append(rejects, f"{run.run_id}.{uuid.uuid4().hex[:8]}"),
+        )
 
     def save_offsets(self, offsets: DataFrame, run: Run) -> None:
         """Save one ``next_offset`` per ``resource_id``. Do so only after the facts before it are written."""
