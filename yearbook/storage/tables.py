@@ -169,6 +169,10 @@ class MergeTable(_NumberedFolders):
         self._write(rows, _PART if self.inherited or self._finished_writes() else _ALL, run_id)
         self.after_write()
 
+    def merge_count(self) -> int:
+        """How many merges a compaction would fold in."""
+        return sum(write.extent == _PART for write in self._live_writes())
+
     def replace(self, rows: DataFrame, run_id: str) -> None:
         """Replace all rows by a sorted table, unless this run has already done so."""
         if not self.has_run(run_id):

@@ -101,6 +101,8 @@ def maintain_current_values(file_rows: DataFrame, table: MergeTable, options: St
         dated = accepted_facts(scratch.keep(batch)).where(F.col("data_year").isNotNull())
         reports = dated.select(figure_key(), *_CURRENT_FACT, F.lit(1).alias("reports"))
         table.merge(_current_figures(table.read(matching=reports).unionByName(reports)), run.run_id)
+        if options.compacts(table):
+            table.compact(f"{run.run_id}.compact")
 
     return start_stream(facts, write, options)
 
