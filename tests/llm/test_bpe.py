@@ -17,7 +17,7 @@ from yearbook.llm.word_splitter import WordSplitter
 AWKWARD_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000\u180e\u200b", " ", " "]
 AWKWARD_PARTS += ["a", "Bé", "à", "1", "²", "'s", "'", "ll", "!", "<|endoftext|>", "<|", "🌾", "\u0301", "Σ"]
 AWKWARD_PARTS += ["\u0870", "\U00031350", "\U00016ac0"]
-AWKWARD_TEXTS = jumbles(0, AWKWARD_PARTS, 1500, 14)
+AWKWARD_TEXTS = jumbles(0, AWKWARD_PARTS, 1500, 14) + jumbles(1, [*map(chr, range(0x250)), *"  .!×" * 50], 500, 14)
 
 
 def library_ids(path, texts):
@@ -61,10 +61,13 @@ def test_other_kinds_of_tokenizer_are_refused(spark, word_tokenizer):
 
 
 def test_remembering_words_changes_no_ids(spark, byte_tokenizer, word_tokenizer, tmp_path):
+    extended = Tokenizer.from_file(byte_tokenizer)
+    extended.add_tokens(["lla", "a a"])
+    extended.save(str(tmp_path / "extended.json"))
     prefixed = Tokenizer.from_file(byte_tokenizer)
     prefixed.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     prefixed.save(str(tmp_path / "prefixed.json"))
-    for path in (byte_tokenizer, word_tokenizer, str(tmp_path / "prefixed.json")):
+    for path in (byte_tokenizer, word_tokenizer, *map(str, tmp_path.iterdir())):
         ids, bounds = SharedTokenizer(spark, path).encode(Texts(pa.array(AWKWARD_TEXTS)))
         assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == library_ids(path, AWKWARD_TEXTS)
 

@@ -1,30 +1,18 @@
 """Tokenizer files of the ``tokenizers`` library, made available to tasks."""
 
-import array
 import json
 import os
-import re
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from yearbook.llm.texts import Texts, binaries, flat_bytes, numbered
+from yearbook.llm.caching_encoder import CachingEncoder
+from yearbook.llm.texts import Texts
 
 TOKEN_ID = np.dtype("<u4")
 
-# A worker remembers the ids of so many words of so many bytes at most, which takes about 100 MB.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_WORD_BYTES = 32
-
-# In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
-_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-
-# The parts of a text that a tokenizer must treat the same apart as together, if it is to be fed word by word.
-_PROBE = "Of| the| 12| 3| don't|  stop|.|\n\nNew| York|,|\t(é)| -| -|\r\n x|.com|,'s| \n".split("|")
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default in the one that ``TOKENIZER_DIR`` names."""
@@ -83,57 +71,15 @@ class SharedTokenizer:
 
     def encode_each(self, strings: list[str]) -> list[bytes]:
         """The ids of each string, as little-endian unsigned 32-bit integers."""
-        encode, step = self.loaded().encode_batch_fast, 128
-        return [
-            array.array("I", encoding.ids).tobytes()
-            for start in range(0, len(strings), step)
-            for encoding in encode(strings[start : start + step], add_special_tokens=False)
-        ]
+        return self._encoder().encode_each(strings)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of whole texts, end to end, and the bounds of each text among them.
-
-        Where no token reaches across the end of a word, the library only sees words that this worker has not met.
-        """
-        if not self._keeps_words_apart():
-            data, bounds = flat_bytes(pa.array(self.encode_each(texts.strings.to_pylist()), pa.large_binary()))
-            return data.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
-        cuts = _word_ends(texts)
-        numbers, words = numbered(binaries(texts.data, cuts))
-        data, bounds = flat_bytes(pa.array(self._recall(words.to_pylist()), pa.large_binary()).take(numbers))
-        return data.view(TOKEN_ID), bounds[np.searchsorted(cuts, texts.bounds)] // TOKEN_ID.itemsize
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        known = self._shared.value.setdefault("words", {})
-        ids = list(map(known.get, words))
-        new = [place for place, found in enumerate(ids) if found is None]
-        for place, encoded in zip(new, self.encode_each([words[place].decode() for place in new]), strict=True):
-            ids[place] = encoded
-            if len(known) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_WORD_BYTES:
-                known[words[place]] = encoded
-        return ids
-
-    def _keeps_words_apart(self) -> bool:
+        """The ids of whole texts, end to end, and the bounds of each text among them."""
+        data, bounds = self._encoder().encode(texts)
+        return data.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
+
+    def _encoder(self) -> CachingEncoder:
         state = self._shared.value
-        if "keeps_words_apart" not in state:
-            splitter, whole = self.loaded().pre_tokenizer, "".join(_PROBE)
-            state["keeps_words_apart"] = (
-                splitter is not None
-                and not any(re.search(r"[\s.,]", token) for token in self.added_tokens().values())
-                and [word for part in _PROBE for word, _ in splitter.pre_tokenize_str(part)]
-                == [word for word, _ in splitter.pre_tokenize_str(whole)]
-                and b"".join(self.encode_each(_PROBE)) == self.encode_each([whole])[0]
-            )
-        return state["keeps_words_apart"]
-
-
-def _word_ends(texts: Texts) -> np.ndarray:
-    """The bounds of the texts, where white space begins with an ASCII character, and where a letter meets a stop."""
-    data, space = texts.data, texts.is_space()
-    is_letter = (data >= ord("a")) & (data <= ord("z"))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (space[1:] & ~space[:-1]) | (((data[1:] == ord(".")) | (data[1:] == ord(","))) & is_letter[:-1])
-    for byte in _WIDE_SPACE_BYTES:
-        is_cut[2:] &= data[:-1] != byte
-    is_cut[texts.bounds] = True
-    return np.flatnonzero(is_cut)
+        if "encoder" not in state:
+            state["encoder"] = CachingEncoder(self.loaded())
+        return state["encoder"]
