@@ -51,8 +51,8 @@ def encode(documents: DataFrame, tokenizer_path: str, frequent_words: int = FREQ
 
     The ids are little-endian unsigned 32-bit integers, as trainers read them; ``id_list`` makes a list of them. No
     special tokens are added, but one that is spelled out in a text gets its id. A null or empty text has no ids.
-    Repeated rows and null ids give a row each. At most ``frequent_words`` words are broadcast, which has no effect on
-    the result.
+    Repeated rows and null ids give a row each, an empty table gives none, and other columns are ignored. At most
+    ``frequent_words`` words are broadcast, which has no effect on the result.
     """
     tokenizer = _byte_level_tokenizer(documents, tokenizer_path)
     splitter = WordSplitter(list(tokenizer.added_tokens().values()))

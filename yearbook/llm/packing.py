@@ -48,6 +48,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     A row has ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length`` and ``ids``, as
     little-endian unsigned 32-bit integers. A null or empty text is one piece that holds just the end token.
+    Repeated rows and null ids are documents like any other, and other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -75,7 +76,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length``; any other columns are carried along. Pieces of equal length
     are placed in the order of their ids, null first, so the result does not depend on the partitioning. Repeated rows
-    each get a place. A length that is null or not within 1 and ``capacity`` is an error.
+    each get a place, an empty table has no sequences, and the two result columns replace any of their names. A length
+    that is null or not within 1 and ``capacity`` is an error.
     """
     rows = staged(pieces.select(F.struct("*").alias("row"), F.col("length").cast("bigint").alias("length")))
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))

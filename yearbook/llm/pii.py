@@ -31,7 +31,8 @@ def find_personal_data(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
     """Each document's id, its ``pattern_spans`` and the ``tagged_spans`` that no pattern span covers.
 
     Both list ``kind``, ``start`` and ``end``, in code points with the end excluded, by kind and then by start. They
-    are empty for a null or empty text.
+    are empty for a null or empty text, and a long one is searched to its end. Repeated rows and null ids give a row
+    each, an empty table gives none, and other columns are ignored.
     """
 
     def find(texts: Texts) -> pa.Array:

@@ -46,7 +46,8 @@ class QualityClassifier:
         """Each document's id, its ``score`` from 0 to 1, and ``predicted``: 1 for good, else 0.
 
         ``n_passages``, ``top_passage`` (from 0) and ``top_attention`` show where the model looked. A text without
-        words, or a null one, is scored as one empty passage.
+        words, or a null one, is scored as one empty passage, and of passages with equal attention the first is named.
+        Repeated rows and null ids give a row each, an empty table gives none, and other columns are ignored.
         """
         return documents.select("doc_id", self.verdict().alias("verdict")).select("doc_id", "verdict.*")
 

@@ -46,7 +46,8 @@ class QualityRules:
     def report(self, documents: DataFrame) -> DataFrame:
         """Each document's id, its ``REPORTED_COUNTS``, whether it failed a fixed limit, ``kept`` and its ``score``.
 
-        A null or empty text has no words, so all its counts are 0 and it fails.
+        A null or empty text has no words, so all its counts are 0 and it fails; a long one is counted to its end.
+        Repeated rows and null ids give a row each, an empty table gives none, and other columns are ignored.
         """
         return documents.select("doc_id", self.verdict().alias("verdict")).select("doc_id", "verdict.*")
 

@@ -39,6 +39,9 @@ def assign_shards(
     No shard exceeds ``max_bytes``, except that a single larger row is a shard of its own. Rows with equal keys cannot
     be parted by any bit. If they exceed the limit together, they fill overflow pages of their bucket, numbered from
     1. All other rows are on page 0.
+
+    Every row is kept, repeated ones included, so an empty table has no shards. The five result columns replace any
+    columns of their names.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")

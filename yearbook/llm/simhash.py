@@ -70,7 +70,8 @@ class SimHash:
         """Each document's ``fingerprint`` and ``component_id``: the smallest id that a chain of links leads to.
 
         Documents without words are linked like any others. Repeated rows stay. A null id never names a component,
-        so ``component_id`` is null only if all ids in it are.
+        so ``component_id`` is null only if all ids in it are. An empty table gives no rows, and other columns are
+        ignored.
         """
         members = self._with_leaders(documents)
         return members.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

@@ -50,6 +50,7 @@ class Syncmers:
         """The ``positions`` and ``hashes`` of a text's anchors, in order, and its length ``n_chars``.
 
         A null or empty text has no anchors. Any other that is too short to hold a syncmer is one anchor as a whole.
+        A text of any length is covered to its end, and no other row or column has any effect.
         """
         return over_texts(self._anchors, FINGERPRINT, text)
 

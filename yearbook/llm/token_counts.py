@@ -49,7 +49,9 @@ def count_tokens(
     A token that overlaps several sections goes to one of them by ``rule``. Characters that several sections claim
     belong to the one that starts first, and among equals to the one listed first. A section that is empty, lies
     outside the text or has a null bound gets no tokens. Tokens outside all sections are counted in one more row, with
-    a null ``section``. A document without sections, such as an empty one, has just that row.
+    a null ``section``. A document without sections, such as a null or empty one, has just that row.
+
+    Repeated rows and null ids are documents of their own, an empty table gives no rows, and other columns are ignored.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")

@@ -23,6 +23,7 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: datetime, min_revi
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a ``response``.
     The others are ``revisit`` records, which refer to it and hold no payload. A null id is the smallest, and rows
     that tie for the largest are all responses, under one record id. A page without a URL gets ``about:blank``.
+    An empty table gives a folder without archives, and other columns are ignored.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     # SHA-1 is what archives state, but its collisions can be forged, so equality goes by SHA-256.
