@@ -3,6 +3,9 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of the input tables. The two
 quality models learn from the labelled documents in that folder, since what reaches a later stage holds few bad
 examples any more.
+
+Every stage reads whole texts, takes a null text as an empty one, and gives an empty table for an empty one. Rows with
+null or repeated ids are documents of their own. All stages but the last pass on extra columns, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,28 +24,28 @@ from yearbook.storage.folders import Scratch
 
 
 def drop_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repetitive, or whose statistics the boosted trees reject."""
+    """Drop documents that are null, too short or repetitive, or whose statistics the boosted trees reject."""
     return fit_quality_rules(read_documents(spark, sf_dir), read_labels(spark, sf_dir)).keep(docs)
 
 
 def drop_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the passage classifier rejects."""
+    """Drop documents that the passage classifier rejects. Equal texts stay or go together."""
     return fit_quality_classifier(read_documents(spark, sf_dir), read_labels(spark, sf_dir)).keep(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: one with the smallest id, where null counts as the largest."""
     return SimHash().deduplicate(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the characters again."""
+    """Replace personal data by the name of its kind, and count the characters again. A null text stays null."""
     redacted = redact(docs, fit_tagger(seed_examples(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """Give every piece of every document its place in a training sequence. An empty text is one end token."""
     return packing_manifest(docs)
 
 
