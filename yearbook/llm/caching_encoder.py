@@ -23,7 +23,7 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 _STOPS = ".,;:!?"
 
 # The parts of a text that a tokenizer must treat the same apart as together, if it is to be fed word by word.
-_PROBE = "Of| the| 12| 3| don't|  stop|.|\n\nNew| York|,|\t(é)| -| -|\r\n x|.com|,'s| É|!| A|;| b|:| c|?!| \n".split("|")
+_PROBE = "Of| the| 12| 3| don't|  stop|.|\n\nNew| York|,|\t(é)| -| -|\r\n x|.com|,'s| É|!| A|;| b|:| c|?!| \n"
 
 # All but the dotted capital I, whose lower case is a letter and a mark.
 _LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x250)) if letter.lower().isalpha())
@@ -38,8 +38,9 @@ class CachingEncoder:
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         has_wordy_tokens = any(token.isalpha() or re.search(rf"[\s{_STOPS}]", token) for token in added)
 
+        parts = _PROBE.split("|")
         self._keeps_words_apart = not has_wordy_tokens and all(
-            sum(map(step, _PROBE), []) == step("".join(_PROBE)) for step in (self._words, self._ids)
+            sum(map(step, parts), []) == step("".join(parts)) for step in (self._words, self._ids)
         )
         alphabet = f" {_LATIN_LETTERS}"
         self._spelling = {ord(character): "".join(self._words(character)) for character in alphabet}
