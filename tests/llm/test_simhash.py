@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from tests.comparing import assert_rows, in_order, rows_of
-from tests.llm.samples import documents_of, jumbles, prose
+from tests.llm.samples import documents_of, jumbles, plan_of, prose
 from yearbook.llm.queries import near_duplicate_groups
 from yearbook.llm.simhash import SimHash, close_pairs
 
@@ -89,6 +89,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert kept.columns == expected.columns and rows_of(kept) == rows_of(expected)
 
 
+def test_deduplicating_shuffles_the_texts_once(labelled_corpus, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    above_the_scan = plan_of(SimHash().deduplicate(labelled_corpus[0])).partition("FileScan")[0]
+    assert above_the_scan.count("Exchange hashpartitioning") == 1
+
+
 def test_the_job_agrees_with_comparing_all_pairs(spark, sample_tables, sample_texts):
     expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in expected_components(sample_texts.items())]
     assert_rows(near_duplicate_groups(spark, sample_tables), expected)

@@ -20,7 +20,8 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, and equal only for rows with the same id and text."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # Every field of a written key is nullable. One that is not would be cast for a join, and so shuffled again.
+    return F.struct("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"))
 
 
 class Texts:
