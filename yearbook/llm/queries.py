@@ -98,7 +98,7 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokens_by_line(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of every line of every document, as they fall when the document is encoded whole."""
-    return count_tokens(read_documents(spark, folder), line_sections(), tokenizer_file(BYTE_TOKENIZER))
+    return staged(count_tokens(read_documents(spark, folder), line_sections(), tokenizer_file(BYTE_TOKENIZER)))
 
 
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
