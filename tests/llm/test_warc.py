@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import io
+import zlib
 from datetime import UTC, datetime
 
 import pytest
@@ -12,10 +14,10 @@ from pyspark.sql import types as T
 from pyspark.sql.datasource import EqualTo, GreaterThan
 
 from tests.comparing import assert_rows, rows_of
-from tests.llm.samples import write_corpus
+from tests.llm.samples import prose, write_corpus
 from yearbook.llm.queries import archive_and_read_pages
 from yearbook.llm.warc.pages import archive_pages, read_pages
-from yearbook.llm.warc.records import Record
+from yearbook.llm.warc.records import MAX_INFLATED_BYTES, Record, read_records
 from yearbook.llm.warc.source import WarcReader, read_warc, write_warc
 
 
@@ -49,6 +51,8 @@ def archives(tmp_path):
     (tmp_path / "plain.warc").write_bytes(b"".join(RECORDS))
     (tmp_path / "below" / "zipped.warc.gz").write_bytes(b"".join(map(gzip.compress, RECORDS)))
     (tmp_path / "_unfinished.warc").write_bytes(RECORDS[0][:20])
+    (tmp_path / "_temporary").mkdir()
+    (tmp_path / "_temporary" / "attempt.warc").write_bytes(RECORDS[0])
     return str(tmp_path)
 
 
@@ -96,6 +100,34 @@ def test_damage_fails_the_read_or_is_reported(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("payloads", [True, False])
+def test_an_absurd_length_is_damage_like_any_other(spark, tmp_path, payloads):
+    records = [RECORDS[0], RECORDS[4].replace(b"Length: 0", b"Length: " + b"9" * 18)]
+    (tmp_path / "long.warc").write_bytes(b"".join(records))
+    (tmp_path / "long.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    reported = read_warc(spark, str(tmp_path), payloads=payloads, report_damage=True)
+    assert_rows(reported.select("record_type", F.isnotnull("error")), 2 * [("warcinfo", False), (None, True)])
+
+
+def payload_of(encoding, body):
+    archive = response(b"https://d.example/", b"HTTP/1.1 200 OK\r\nContent-Encoding: " + encoding, body)
+    return next(read_records(io.BytesIO(archive))).content().payload
+
+
+def test_a_compressed_body_is_inflated_whole():
+    page = prose(0, 20_000).encode()
+    assert payload_of(b"gzip", gzip.compress(page) + ZIPPED + b"\n") == page + b"unpacked"
+    assert payload_of(b"deflate", zlib.compress(page)) == page
+    assert payload_of(b"deflate", zlib.compress(page, wbits=-zlib.MAX_WBITS)) == page
+
+
+@pytest.mark.parametrize("encoding", [b"gzip", b"deflate"])
+def test_a_body_that_is_cut_off_plain_or_a_bomb_stays_as_it_is_stored(encoding):
+    bomb = gzip.compress(bytes(MAX_INFLATED_BYTES + 1), 1)
+    for body in (b"", ZIPPED[:-5], b"\x03\x00 only begins like a bare stream", bomb):
+        assert payload_of(encoding, body) == body
+
+
 def test_files_roll_over_and_no_value_can_forge_a_header(spark, tmp_path):
     records = spark.range(0, 9, 1, 1).selectExpr("'x\\r\\nWARC-Type: forged' as target_uri", "unhex('00ff') as block")
     write_warc(records, str(tmp_path), compress=False, max_file_bytes=500)

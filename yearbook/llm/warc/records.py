@@ -4,9 +4,16 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
+# A server can send a megabyte that inflates to a gigabyte. A body that would exceed this is returned as it is stored.
+MAX_INFLATED_BYTES = 64 << 20
+
 _MAX_HEADER_LINE = 1 << 24
+_READ_STEP = 1 << 24
+_INFLATE_STEP = 1 << 12
+_GZIP_MAGIC = b"\x1f\x8b"
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 _HTTP_STATUS = re.compile(rb"HTTP/\S+ +([0-9]{3})")
 _LINE_BREAK = re.compile(r"[\r\n]")
@@ -27,11 +34,13 @@ class Content(NamedTuple):
 class Record:
     """A record whose ``headers`` are parsed, with their names in lower case, and whose block is not yet read."""
 
-    def __init__(self, stream: BinaryIO, offset: int, headers: dict[str, str]) -> None:
+    def __init__(self, stream: BinaryIO, offset: int, headers: dict[str, str], archive_bytes: int | None) -> None:
         if not re.fullmatch("[0-9]{1,18}", length := headers.get("content-length", "")):
             raise DamagedArchive(f"the record at byte {offset} states no length")
         self.offset, self.headers = offset, headers
         self._stream, self._end = stream, stream.tell() + int(length)
+        if archive_bytes is not None and self._end > archive_bytes:
+            raise DamagedArchive(f"the record at byte {offset} is longer than the rest of the archive")
 
     def skip(self) -> None:
         """Move past the block without keeping or decoding any of it."""
@@ -43,8 +52,10 @@ class Record:
         """Read the block. The payload of an HTTP message is its body, freed from chunking and from compression.
 
         Crawlers often decode a body but keep its headers, so a body that is not encoded as stated stays as it is.
+        So does one that would inflate beyond ``MAX_INFLATED_BYTES``.
         """
-        block = self._stream.read(self._end - self._stream.tell())
+        # A read reserves all that it is asked for, and the stated length may be false.
+        block = b"".join(iter(lambda: self._stream.read(min(self._end - self._stream.tell(), _READ_STEP)), b""))
         self.skip()
         if not self.headers.get("content-type", "").lower().startswith("application/http"):
             return Content(None, None, block)
@@ -52,19 +63,22 @@ class Record:
         headers, status, body = _named_fields(head.split(b"\n")[1:]), _HTTP_STATUS.match(head), b"".join(rest)
         if "chunked" in headers.get("transfer-encoding", "").lower():
             body = _unchunked(body)
-        if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-            body = _inflated(body)
+        if (encoding := headers.get("content-encoding", "").lower()) in ("gzip", "x-gzip", "deflate"):
+            body = _decompressed(body, encoding)
         return Content(int(status[1]) if status else None, headers, body)
 
 
-def read_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of an archive. Call ``skip`` or ``content`` on each before taking the next."""
+def read_records(stream: BinaryIO, archive_bytes: int | None = None) -> Iterator[Record]:
+    """The records of an archive. Call ``skip`` or ``content`` on each before taking the next.
+
+    Give the size of the stream if it is known, since file systems may refuse to seek beyond the end of a file.
+    """
     while line := stream.readline(_MAX_HEADER_LINE):
         if line.strip():
             offset = stream.tell() - len(line)
             if not line.startswith(b"WARC/"):
                 raise DamagedArchive(f"no record begins at byte {offset}")
-            yield Record(stream, offset, _named_fields(_header_lines(stream, offset)))
+            yield Record(stream, offset, _named_fields(_header_lines(stream, offset)), archive_bytes)
 
 
 def record_bytes(headers: dict[str, str], block: bytes) -> bytes:
@@ -105,8 +119,26 @@ def _unchunked(body: bytes) -> bytes:
     return body
 
 
-def _inflated(body: bytes) -> bytes:
-    try:
-        return zlib.decompress(body, wbits=zlib.MAX_WBITS | 32)
-    except zlib.error:
-        return body
+def _decompressed(body: bytes, encoding: str) -> bytes:
+    """Some servers send ``deflate`` without its wrapper. It then has no checksum, and must fill the whole body."""
+    with suppress(zlib.error):
+        return _inflate(body, zlib.MAX_WBITS | 32)[0]
+    if encoding == "deflate":
+        with suppress(zlib.error):
+            content, used = _inflate(body, -zlib.MAX_WBITS)
+            return content if used == len(body) else body
+    return body
+
+
+def _inflate(body: bytes, wbits: int) -> tuple[bytes, int]:
+    """The content of a stream and of any gzip members that follow it, and how many bytes of the body they take."""
+    content, used = io.BytesIO(), 0
+    while not used or body.startswith(_GZIP_MAGIC, used):
+        inflater = zlib.decompressobj(wbits)
+        while not inflater.eof:
+            step = body[used : used + _INFLATE_STEP]
+            content.write(inflater.decompress(step))
+            if not step or content.tell() > MAX_INFLATED_BYTES:
+                raise zlib.error("the stream is cut off or too large")
+            used += len(step) - len(inflater.unused_data)
+    return content.getvalue(), used

@@ -62,7 +62,8 @@ def read_warc(
 
     A row has its ``file`` and uncompressed ``offset``, the ``HEADER_COLUMNS`` and any further ``header_columns``,
     ``content_length``, and all ``headers`` by their lower-case names. A header that is absent is null. Unless
-    ``payloads`` is off, ``http_status``, ``http_headers`` and ``payload`` follow.
+    ``payloads`` is off, ``http_status``, ``http_headers`` and ``payload`` follow. A compressed HTTP body is inflated,
+    unless it would exceed ``records.MAX_INFLATED_BYTES``.
 
     A damaged archive fails the read. With ``report_damage`` it gives its sound records, and then one row with the
     ``error``. This turns on ``spark.sql.python.filterPushdown.enabled``, which Spark needs whenever it plans the
@@ -160,9 +161,12 @@ class WarcReader(ds.DataSourceReader):
     def _rows(self, path: str) -> Iterator[dict]:
         wants_content = not set(Content._fields).isdisjoint(self.schema.names)
         with locate(self.location)[0].open_input_file(path) as file:
-            stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else io.BufferedReader(file, 1 << 16)
+            if path.endswith(".gz"):
+                records = read_records(gzip.GzipFile(fileobj=file))
+            else:
+                records = read_records(io.BufferedReader(file, 1 << 16), file.size())
             try:
-                for record in read_records(stream):
+                for record in records:
                     row = self._header_row(path, record)
                     if (is_wanted := self._is_wanted(row)) and wants_content:
                         row |= record.content()._asdict()
@@ -268,12 +272,14 @@ def _is_on(options: Mapping[str, str], name: str, default: bool) -> bool:
 
 
 def _list_archives(location: str) -> list[fs.FileInfo]:
-    """The file at a location, or the archives below it whose names do not hide them."""
+    """The file at a location, or the archives below it that neither their own name nor a folder's hides."""
     file_system, path = locate(location)
     if (found := file_system.get_file_info(path)).is_file:
         return [found]
     return [
         file
         for file in file_system.get_file_info(fs.FileSelector(path, recursive=True))
-        if file.is_file and file.base_name.endswith((".warc", ".warc.gz")) and not file.base_name.startswith(("_", "."))
+        if file.is_file
+        and file.base_name.endswith((".warc", ".warc.gz"))
+        and not any(name.startswith(("_", ".")) for name in posixpath.relpath(file.path, path).split("/"))
     ]
