@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -15,7 +16,7 @@ from yearbook.llm.pii import PATTERN_KINDS, find_personal_data, pattern_spans, r
 from yearbook.llm.pii_examples import seed_examples
 from yearbook.llm.queries import personal_data_report
 from yearbook.llm.tagger import SPANS, fit_tagger
-from yearbook.llm.texts import Texts
+from yearbook.llm.texts import BATCH_BYTES, Texts
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +82,29 @@ def test_the_tagger_is_accurate_on_lines_that_it_has_not_seen(spark, tagger):
     assert len(found & truth) > 0.95 * max(len(found), len(truth))
 
 
+def test_a_long_text_is_tagged_like_its_lines(tagger):
+    line = f"{prose(1, 150)}\nÜber 🌾 ask Dr. Ottilie Vorn, or call 555-0142 today.\n"
+    copies = 3 * BATCH_BYTES // len(line)
+    spans = tagger.spans(Texts(pa.array([line])))[0]
+    shifts = range(0, copies * len(line), len(line))
+    expected = [(kind, shift + start, shift + end) for shift in shifts for kind, start, end in spans]
+    assert tagger.spans(Texts(pa.array(["", line, "", line * copies, line]))) == {1: spans, 3: expected, 4: spans}
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["to be or no\n" * 500_000, "\n".join(jumbles(0, "aB9-_.,;:()[]{}#$%", 60_000, 20))],
+    ids=["many lines", "many shapes"],
+)
+def test_the_tagger_needs_bounded_memory(tagger, text):
+    tracemalloc.start()
+    try:
+        tagger.spans(Texts(pa.array([text])))
+        assert tracemalloc.get_traced_memory()[1] < 160 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_redaction_covers_what_the_patterns_miss(spark, tagger):
     redactions = {
         "Écrire à jo.12@mail.example.com, vite.": "Écrire à [EMAIL], vite.",

@@ -8,7 +8,9 @@ cue words, such as titles, which it picks from the training table. It therefore
 import re
 import string
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.llm.crf import Chains, expectations, viterbi
-from yearbook.llm.texts import Texts, binaries, bounds_of, flat_bytes, numbered, whole_text, words_of
+from yearbook.llm.texts import Texts, binaries, bounds_of, flat_bytes, in_batches, numbered, whole_text, words_of
 from yearbook.llm.training import Parameters, minimize
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -33,6 +35,9 @@ _OUTSIDE = 0
 # In training, each true label must win against this handicap (softmax-margin; Gimpel and Smith, 2010).
 _MARGIN = 5
 
+# Code and other clutter have nearly as many forms as words, and the features of one take kilobytes.
+_FORMS_PER_STEP = 1024
+
 _MARKS = string.punctuation.encode()
 _MARKS_BEFORE_A_SPAN = _MARKS.translate(None, b"+(")
 
@@ -50,7 +55,7 @@ class _Tokens:
         """The vocabulary in lower case and without the marks around each word."""
         return pc.ascii_lower(pc.ascii_trim(self.vocabulary.cast(pa.large_string()), string.punctuation))
 
-    def forms(self, cues: tuple[str, ...]) -> tuple[list[np.ndarray], list[list[bytes]]]:
+    def forms(self, cues: tuple[str, ...]) -> tuple[list[np.ndarray], Iterator[list[bytes]]]:
         """For each distance, the form of the word that far from each word; and the features of each form.
 
         A form is a shape together with a cue word or none. The last form stands for a place beyond the line.
@@ -58,15 +63,15 @@ class _Tokens:
         shape_numbers, shapes = numbered(_shapes(self.vocabulary))
         cue_numbers = pc.index_in(self.bare_words(), pa.array(cues, pa.large_string())).fill_null(len(cues)).to_numpy()
         form_numbers, forms = numbered(shape_numbers * (len(cues) + 1) + cue_numbers)
-        by_shape = [_shape_features(shape) for shape in shapes.to_pylist()]
         by_cue = [*([b"cue " + cue.encode()] for cue in cues), []]
-        features = [by_shape[form // len(by_cue)] + by_cue[form % len(by_cue)] for form in forms.to_pylist()]
+        parts = (divmod(form, len(by_cue)) for form in forms.to_pylist())
+        features = (_shape_features(shapes[shape].as_py()) + by_cue[cue] for shape, cue in parts)
 
         reach, sizes = max(map(abs, _CONTEXT)), np.diff(self.lines)
         places = np.arange(len(self.words)) + reach * np.repeat(np.arange(1, len(self.lines)), sizes)
-        padded = np.full(len(self.words) + reach * len(self.lines), len(features))
+        padded = np.full(len(self.words) + reach * len(self.lines), len(forms))
         padded[places] = form_numbers[self.numbers]
-        return [padded[places + distance] for distance in _CONTEXT], [*features, [b"beyond"]]
+        return [padded[places + distance] for distance in _CONTEXT], chain(features, [[b"beyond"]])
 
 
 @dataclass(frozen=True)
@@ -80,18 +85,29 @@ class SpanTagger:
     transitions: np.ndarray
 
     def spans(self, texts: Texts) -> dict[int, list[Span]]:
-        """The kind, start and end of the spans of each text that has any, in code points, without marks at the ends."""
+        """The kind, start and end of the spans of each text that has any, in code points, without marks at the ends.
+
+        Lines do not affect each other, so a long text is tagged in parts, and memory grows only with its longest line.
+        """
+        found: dict[int, list[Span]] = {}
+        for parts, owners, origins in in_batches(*texts.cut_between_lines()):
+            owners, origins = owners.to_pylist(), origins.to_pylist()
+            for part, (kind, start, end) in self._tag(parts):
+                found.setdefault(owners[part], []).append((kind, origins[part] + start, origins[part] + end))
+        return found
+
+    def _tag(self, texts: Texts) -> Iterator[tuple[int, Span]]:
         tokens = _Tokens(texts)
         context, form_features = tokens.forms(self.cues)
-        emissions = _emissions(_feature_matrix(form_features, self.features) @ self.weights, context)
-        labels = viterbi(emissions, self.transitions, Chains(tokens.lines))
+        steps = iter(lambda: list(islice(form_features, _FORMS_PER_STEP)), [])
+        form_scores = np.concatenate([_feature_matrix(step, self.features) @ self.weights for step in steps], axis=1)
+        labels = viterbi(_emissions(form_scores, context), self.transitions, Chains(tokens.lines))
 
         kinds = (labels + 1) // 2
         continues = np.append((labels % 2 == 0) & (np.diff(kinds, prepend=-1) == 0), False)
         continues[tokens.lines] = False
         firsts, lasts = np.flatnonzero((kinds > 0) & ~continues[:-1]), np.flatnonzero((kinds > 0) & ~continues[1:])
 
-        found: dict[int, list[Span]] = {}
         continuations = np.flatnonzero(texts.is_continuation())
         for first, last in zip(firsts, lasts, strict=True):
             owner, start, end = tokens.words.owners[first], tokens.words.starts[first], tokens.words.ends[last]
@@ -100,8 +116,7 @@ class SpanTagger:
             offsets = np.array([texts.bounds[owner], end - len(content.lstrip(_MARKS_BEFORE_A_SPAN)), end])
             origin, start, end = (offsets - np.searchsorted(continuations, offsets)).tolist()
             if start < end:
-                found.setdefault(int(owner), []).append((self.kinds[kinds[first] - 1], start - origin, end - origin))
-        return found
+                yield int(owner), (self.kinds[kinds[first] - 1], start - origin, end - origin)
 
 
 def fit_tagger(
@@ -126,6 +141,7 @@ def fit_tagger(
     kinds, labels = _labels(texts, tokens, table["spans"].to_pylist())
     cues = _cue_words(tokens, labels, max_cues)
     context, form_features = tokens.forms(cues)
+    form_features = list(form_features)
     features = {name: number for number, name in enumerate(sorted(set().union(*form_features)))}
     matrix, chains, n_labels = _feature_matrix(form_features, features), Chains(tokens.lines), 2 * len(kinds) + 1
 

@@ -46,6 +46,19 @@ class Texts:
         """Marks every byte of a character but its first."""
         return (self.data & 0xC0) == 0x80
 
+    def cut_between_lines(self) -> tuple[pa.Array, pa.Array, pa.Array]:
+        """The texts in parts of whole lines, of about ``BATCH_BYTES`` at most unless a line is longer.
+
+        With the parts come the number of each one's text, and the code points of that text before it.
+        """
+        line_ends = np.append(np.flatnonzero(self.data == 0x0A) + 1, len(self.data))
+        due = np.arange(BATCH_BYTES, len(self.data), BATCH_BYTES)
+        cuts = np.union1d(self.bounds, line_ends[np.searchsorted(line_ends, due)])
+        owners = np.searchsorted(self.bounds, cuts[:-1], "right") - 1
+        characters = cuts - bounds_of(count_between(self.is_continuation(), cuts))
+        origins = characters[:-1] - characters[np.searchsorted(cuts, self.bounds[owners])]
+        return binaries(self.data, cuts), pa.array(owners), pa.array(origins)
+
 
 class Runs:
     """The longest stretches of each text that hold no separator, such as its words or its lines.
