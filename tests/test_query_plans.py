@@ -1,5 +1,7 @@
 """Properties of the physical plans that decide how the queries scale."""
 
+import re
+
 import pytest
 
 from yearbook.queries import checks, merging, reading, reports, staging, trends
@@ -65,6 +67,12 @@ def test_a_view_scans_the_facts_once_and_joins_nothing(plan_of, query):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
+@pytest.mark.parametrize("query", [reports.category_stats, reports.yearly_trends, reports.warehouse_statistics])
+def test_a_summary_counts_exact_spellings_before_it_folds_them(plan_of, query):
+    first_stage = plan_of(query).rpartition("Exchange")[2]
+    assert re.search(r"HashAggregate\(keys=\[category#\d+, element_name#", first_stage) and "Project" not in first_stage
+
+
 def test_the_year_filter_reaches_the_scan(plan_of):
     assert "GreaterThanOrEqual(data_year,2019)" in plan_of(reports.search_facts)
 

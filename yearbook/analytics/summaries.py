@@ -14,26 +14,17 @@ FACTS_VIEW = "facts"
 CATEGORY_VIEW = "category_stats"
 TREND_VIEW = "yearly_trends"
 
-_FOLDED_VIEW = "folded_facts"
-
 # Spark looks up the names in a SQL view anew for each query, so these two follow the facts without being redefined.
 _CATEGORY_STATS = """
     SELECT min(category) AS category, sum(records) AS total_records, count(DISTINCT element_key) AS unique_elements,
         min(min_year) AS min_year, max(max_year) AS max_year, count(DISTINCT source_key) AS data_sources
-    FROM (
-        SELECT category_key, category, element_key, source_key,
-            count(*) AS records, min(data_year) AS min_year, max(data_year) AS max_year
-        FROM {facts} GROUP BY ALL
-    )
+    FROM {spellings}
     GROUP BY category_key
 """
 _YEARLY_TRENDS = """
     SELECT data_year, min(category) AS category, sum(records) AS record_count,
         count(DISTINCT element_key) AS unique_elements
-    FROM (
-        SELECT data_year, category_key, category, element_key, count(*) AS records
-        FROM {facts} WHERE data_year IS NOT NULL GROUP BY ALL
-    )
+    FROM {spellings}
     GROUP BY data_year, category_key
     ORDER BY data_year, category
 """
@@ -42,13 +33,14 @@ _YEARLY_TRENDS = """
 def show_in_views(facts: DataFrame) -> None:
     """Let the name of the fact table stand for these facts, in SQL and in the views over it."""
     facts.createOrReplaceTempView(FACTS_VIEW)
-    _folded(facts).createOrReplaceTempView(_FOLDED_VIEW)
+    _spellings_by_source(facts).createOrReplaceTempView(f"{CATEGORY_VIEW}_spellings")
+    _spellings_by_year(facts).createOrReplaceTempView(f"{TREND_VIEW}_spellings")
 
 
 def define_views(spark: SparkSession) -> None:
     """Define the category and trend views over whatever ``show_in_views`` was last given."""
     for name, query in ((CATEGORY_VIEW, _CATEGORY_STATS), (TREND_VIEW, _YEARLY_TRENDS)):
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query.format(facts=_FOLDED_VIEW)}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS " + query.format(spellings=f"{name}_spellings"))
 
 
 def warehouse_statistics(facts: DataFrame) -> DataFrame:
@@ -79,12 +71,12 @@ def facts_per_category(facts: DataFrame) -> DataFrame:
 
 def category_stats(facts: DataFrame) -> DataFrame:
     """For each category: its facts, distinct elements, range of years and number of sources."""
-    return facts.sparkSession.sql(_CATEGORY_STATS, facts=_folded(facts))
+    return facts.sparkSession.sql(_CATEGORY_STATS, spellings=_spellings_by_source(facts))
 
 
 def yearly_trends(facts: DataFrame) -> DataFrame:
     """For each year and category, in that order: the facts and distinct elements. Facts without a year are left out."""
-    return facts.sparkSession.sql(_YEARLY_TRENDS, facts=_folded(facts))
+    return facts.sparkSession.sql(_YEARLY_TRENDS, spellings=_spellings_by_year(facts))
 
 
 def filter_facets(facts: DataFrame) -> DataFrame:
@@ -140,9 +132,18 @@ def _label(column: str) -> Column:
     return F.min(column).alias(column)
 
 
-def _folded(facts: DataFrame) -> DataFrame:
-    keys = {"category_key": "category", "element_key": "element_name", "source_key": "source_ref"}
-    return facts.withColumns({key: fold(name) for key, name in keys.items() if name in facts.columns})
+def _spellings_by_source(facts: DataFrame) -> DataFrame:
+    return _spellings(facts, "source_ref", *_year_range()).withColumn("source_key", fold("source_ref"))
+
+
+def _spellings_by_year(facts: DataFrame) -> DataFrame:
+    return _spellings(facts.where(F.col("data_year").isNotNull()), "data_year")
+
+
+def _spellings(facts: DataFrame, by: str, *totals: Column) -> DataFrame:
+    """The ``records`` of each exact spelling of category and element, with their keys. Only these rows are folded."""
+    counted = facts.groupBy("category", "element_name", by).agg(F.count("*").alias("records"), *totals)
+    return counted.select("*", _category_key(), fold("element_name").alias("element_key"))
 
 
 def _year_range(lowest: str = "data_year", highest: str = "data_year") -> tuple[Column, Column]:

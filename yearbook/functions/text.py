@@ -68,14 +68,11 @@ def fold(text: Column | str) -> Column:
     collation is no substitute, as it also equates ``m²`` with ``m2`` and skips invisible characters.
     """
     composed, bare = _bare_letters()
-    unaccented = F.regexp_replace(F.translate(text, composed, bare), r"\p{M}", "")
+    text = F.col(text) if isinstance(text, str) else text
+    spelled_out = F.when(text.rlike(_SYLLABLE), F.array_join(F.transform(F.split(text, ""), _as_jamo), ""))
+    unaccented = F.regexp_replace(F.translate(spelled_out.otherwise(text), composed, bare), r"\p{M}", "")
     is_ascii = F.octet_length(text) == F.length(text)
-    has_syllables = F.regexp_like(text, F.lit(_SYLLABLE))
-    return (
-        F.when(is_ascii, F.lower(text))
-        .when(has_syllables, F.array_join(F.transform(F.split(F.lower(unaccented), ""), _as_jamo), ""))
-        .otherwise(F.lower(unaccented))
-    )
+    return F.lower(F.when(is_ascii, text).otherwise(unaccented))
 
 
 def words(text: Column | str) -> Column:
