@@ -1,8 +1,10 @@
 """How much the jobs shuffle once their tables are too large to broadcast."""
 
+import pytest
+
 from tests.awkward_tables import stored_fact, write_tables
 from tests.comparing import rows_of
-from tests.shuffles import file_row, noise, shuffling_less_than
+from tests.shuffles import INCOMING, STORED, STORED_BULK, file_row, noise, shuffling_less_than, write_small_load
 from yearbook.queries import loading
 
 
@@ -12,3 +14,13 @@ def test_loading_and_compacting_shuffle_each_source_record_once(spark, tmp_path)
     with shuffling_less_than(spark, 1.5 * 500 * 4_000):
         stages = rows_of(loading.compact_fact_table(spark, tables), "stage", "record_count")
     assert stages == [(0, 500), (1, 501), (2, 501), (3, 501), (4, 501)]
+
+
+@pytest.fixture
+def small_load(spark, tmp_path):
+    return write_small_load(tmp_path)
+
+
+def test_a_resumed_load_shuffles_no_untouched_fact(spark, small_load):
+    with shuffling_less_than(spark, STORED_BULK):
+        assert len(loading.resume_api_load(spark, small_load).collect()) == STORED + INCOMING
