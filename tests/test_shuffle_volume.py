@@ -24,3 +24,8 @@ def small_load(spark, tmp_path):
 def test_a_resumed_load_shuffles_no_untouched_fact(spark, small_load):
     with shuffling_less_than(spark, STORED_BULK):
         assert len(loading.resume_api_load(spark, small_load).collect()) == STORED + INCOMING
+
+
+def test_a_reload_shuffles_no_untouched_fact(spark, small_load):
+    with shuffling_less_than(spark, STORED_BULK):
+        assert len(loading.scheduled_file_reload(spark, small_load).collect()) == STORED + INCOMING
