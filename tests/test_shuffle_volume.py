@@ -5,7 +5,7 @@ import pytest
 from tests.awkward_tables import stored_fact, write_tables
 from tests.comparing import rows_of
 from tests.shuffles import INCOMING, STORED, STORED_BULK, file_row, noise, shuffling_less_than, write_small_load
-from yearbook.queries import loading
+from yearbook.queries import catalogue, loading
 
 
 def test_loading_and_compacting_shuffle_each_source_record_once(spark, tmp_path):
@@ -29,3 +29,13 @@ def test_a_resumed_load_shuffles_no_untouched_fact(spark, small_load):
 def test_a_reload_shuffles_no_untouched_fact(spark, small_load):
     with shuffling_less_than(spark, STORED_BULK):
         assert len(loading.scheduled_file_reload(spark, small_load).collect()) == STORED + INCOMING
+
+
+def test_matching_indicators_leaves_fingerprints_behind_once_the_points_are_picked(spark, tmp_path):
+    stored = [
+        stored_fact(at, hash_key=noise(at, 4_000), element_name=f"Beds {at // 5}", data_year=2015 + at % 5)
+        for at in range(500)
+    ]
+    tables = write_tables(tmp_path, stored_facts=stored)
+    with shuffling_less_than(spark, 1.5 * 500 * 4_000):
+        assert len(catalogue.match_indicators_across_sources(spark, tables).collect()) == 100

@@ -20,7 +20,8 @@ from yearbook.analytics.series import LABELS
 from yearbook.functions.text import fold, words
 from yearbook.operators.components import with_component
 from yearbook.operators.skew import lookup_join
-from yearbook.storage.folders import materialize
+from yearbook.storage.folders import Scratch, materialize
+from yearbook.storage.places import PLACE, keep_with_place, with_marks
 
 _MAX_DIGITS = 20
 _MAX_WORDS = 8
@@ -33,12 +34,12 @@ _WORDING = ["wording", "measure"]
 
 def match_indicators(points: DataFrame, max_chance_share: float = 0.05, min_agreement: float = 0.5) -> DataFrame:
     """One row per series, with the id and commonest name of its indicator and that indicator's series and sources."""
-    points = materialize(points.withColumns(_descriptions()))
-    series = points.select("series_key", *LABELS).distinct()
+    points = materialize(points.select("series_key", *LABELS, "data_year", "data_value").withColumns(_descriptions()))
+    series = materialize(points.select("series_key", *LABELS, *_WORDING).distinct())
     names = materialize(_agreement_by_name(points))
     links = _figure_links(_with_generic_names(points, names, min_agreement), max_chance_share)
-    links = links.union(_wording_links(points, names, min_agreement))
-    members = with_component(series, "series_key", links)
+    links = links.union(_wording_links(series, names, min_agreement))
+    members = materialize(with_component(series.drop(*_WORDING), "series_key", links))
 
     names = members.groupBy("component", "element_name").count()
     commonest = F.min(F.struct(-F.col("count"), "element_name"))["element_name"]
@@ -93,7 +94,7 @@ def _figure_clues(points: DataFrame) -> DataFrame:
 
 
 def _figure_links(points: DataFrame, max_chance_share: float) -> DataFrame:
-    clues = materialize(_figure_clues(points))
+    clues = keep_with_place(_figure_clues(points), Scratch(points.sparkSession))
     key = ["clue", "kind", "digits"]
     holders = F.col("count")
     by_year = Window.partitionBy(*key).orderBy("data_year")
@@ -107,9 +108,13 @@ def _figure_links(points: DataFrame, max_chance_share: float) -> DataFrame:
     levels = coinciding.groupBy("kind", "digits").agg((by_chance <= in_same_year * max_chance_share).alias("trusted"))
     # One row per kind of clue.
     bars = F.broadcast(levels.where("trusted").groupBy("kind").agg(F.min("digits").alias("min_digits")))
-    shared = coinciding.join(bars, "kind").where((holders > 1) & (F.col("digits") >= F.col("min_digits")))
     in_year = [*key, "data_year"]
-    return _star_links(lookup_join(clues.where("may_link"), shared, in_year, "left_semi"), in_year)
+    is_shared = (holders > 1) & (F.col("digits") >= F.col("min_digits"))
+    shared = materialize(coinciding.join(bars, "kind").where(is_shared).select(*in_year))
+    # The shared clues are found once, and without the series and sources that hold them.
+    places = lookup_join(clues.where("may_link").select(*in_year, PLACE), shared, in_year, "left_semi")
+    linking = with_marks(clues, is_shared=places).where("is_shared").select("series_key", "source_ref", *in_year)
+    return _star_links(materialize(linking), in_year)
 
 
 def _agreement_by_name(points: DataFrame) -> DataFrame:
@@ -131,16 +136,18 @@ def _with_generic_names(points: DataFrame, names: DataFrame, min_agreement: floa
     compared = F.sum("compared")
     is_generic = (compared >= _TELLING_COMPARISONS) & (F.sum("agreed") < min_agreement * compared)
     verdicts = names.groupBy("wording").agg(is_generic.alias("is_generic"))
-    return lookup_join(points, verdicts.where("is_generic"), "wording", "left").fillna({"is_generic": False})
+    # Unless the generic names are written, Spark shuffles all points before it learns how few these names are.
+    generic = materialize(verdicts.where("is_generic"))
+    return lookup_join(points, generic, "wording", "left").fillna({"is_generic": False})
 
 
-def _wording_links(points: DataFrame, names: DataFrame, min_agreement: float) -> DataFrame:
+def _wording_links(series: DataFrame, names: DataFrame, min_agreement: float) -> DataFrame:
     # One row per number of words.
     priors = F.broadcast(names.groupBy("word_count").agg((F.sum("agreed") / (F.sum("compared") + 1)).alias("prior")))
     agreement = (F.col("agreed") + F.col("prior") * _PRIOR_COMPARISONS) / (F.col("compared") + _PRIOR_COMPARISONS)
     trusted = names.join(priors, "word_count").where(agreement >= min_agreement)
-    series = points.select("series_key", "source_ref", *_WORDING).distinct()
-    return _star_links(lookup_join(series, trusted, _WORDING, "left_semi"), _WORDING)
+    linking = lookup_join(series.select("series_key", "source_ref", *_WORDING), trusted, _WORDING, "left_semi")
+    return _star_links(materialize(linking), _WORDING)
 
 
 def _star_links(holders: DataFrame, key: list[str]) -> DataFrame:
