@@ -5,7 +5,7 @@ import pytest
 from tests.awkward_tables import stored_fact, write_tables
 from tests.comparing import rows_of
 from tests.shuffles import INCOMING, STORED, STORED_BULK, file_row, noise, shuffling_less_than, write_small_load
-from yearbook.queries import catalogue, loading
+from yearbook.queries import catalogue, loading, streams
 
 
 def test_loading_and_compacting_shuffle_each_source_record_once(spark, tmp_path):
@@ -39,3 +39,8 @@ def test_matching_indicators_leaves_fingerprints_behind_once_the_points_are_pick
     tables = write_tables(tmp_path, stored_facts=stored)
     with shuffling_less_than(spark, 1.5 * 500 * 4_000):
         assert len(catalogue.match_indicators_across_sources(spark, tables).collect()) == 100
+
+
+def test_a_stream_shuffles_no_untouched_fact(spark, small_load):
+    with shuffling_less_than(spark, STORED_BULK):
+        assert len(streams.stream_upsert(spark, small_load).collect()) == STORED + INCOMING
