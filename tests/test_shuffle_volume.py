@@ -44,3 +44,8 @@ def test_matching_indicators_leaves_fingerprints_behind_once_the_points_are_pick
 def test_a_stream_shuffles_no_untouched_fact(spark, small_load):
     with shuffling_less_than(spark, STORED_BULK):
         assert len(streams.stream_upsert(spark, small_load).collect()) == STORED + INCOMING
+
+
+def test_an_api_load_shuffles_no_untouched_fact(spark, small_load):
+    with shuffling_less_than(spark, STORED_BULK):
+        assert len(loading.ingest_api_sources(spark, small_load).collect()) == STORED + INCOMING
