@@ -49,3 +49,9 @@ def test_a_stream_shuffles_no_untouched_fact(spark, small_load):
 def test_an_api_load_shuffles_no_untouched_fact(spark, small_load):
     with shuffling_less_than(spark, STORED_BULK):
         assert len(loading.ingest_api_sources(spark, small_load).collect()) == STORED + INCOMING
+
+
+def test_a_full_run_with_its_closing_statistics_shuffles_no_fingerprint_of_an_untouched_fact(spark, tmp_path):
+    tables = write_small_load(tmp_path, bulky_column="hash_key")
+    with shuffling_less_than(spark, STORED_BULK):
+        assert rows_of(loading.ingest_all_sources(spark, tables), "status", "new_records") == [("completed", INCOMING)]
