@@ -5,11 +5,14 @@ from datetime import datetime
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.awkward_tables import table_of
+from tests.awkward_tables import stored_fact, table_of
+from tests.comparing import rows_of
 from tests.shuffles import file_row, noise, shuffling_less_than
+from yearbook.operators.merge import KEPT_COLUMNS, merged_facts
 from yearbook.plans import extracts
 from yearbook.sources.tables import read_for_parsing, table_path
 from yearbook.storage.folders import Scratch
+from yearbook.storage.places import PLACE, keep_with_place
 
 ROWS, BULK_PER_ROW = 200, 4_000
 BULK = ROWS * BULK_PER_ROW
@@ -37,3 +40,14 @@ def test_a_run_that_finds_nothing_new_shuffles_no_record(spark):
         extract = extracts.extract_records(definitions, records, table_of(spark, "load_checkpoints", [saved]), scratch)
         assert extract.facts.collect() == []
         assert extract.sources.count() == 1
+
+
+def test_refreshed_facts_are_shuffled_with_packed_fingerprints(spark):
+    count = 20_000
+    copies = spark.range(count, numPartitions=1).crossJoin(table_of(spark, "stored_facts", [stored_fact(1)]))
+    with Scratch(spark) as scratch:
+        facts = keep_with_place(copies.withColumn("hash_key", F.sha2(F.col("id").cast("string"), 256)), scratch)
+        matches = facts.select(PLACE, F.struct(*KEPT_COLUMNS).alias("stored"))
+        with shuffling_less_than(spark, 72 * count):
+            refreshed = rows_of(merged_facts(facts, matches, MOMENT), "hash_key", "ingested_at")
+        assert refreshed == rows_of(facts, "hash_key", "ingested_at")
