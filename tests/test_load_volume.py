@@ -1,17 +1,20 @@
 """How much the single steps of a load shuffle and write. All bulky text is made up for the tests."""
 
+import json
+import random
 from datetime import datetime
 
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.awkward_tables import stored_fact, table_of
+from tests.awkward_tables import page_body, stored_fact, table_of
 from tests.comparing import rows_of
 from tests.shuffles import file_row, noise, shuffling_less_than
 from yearbook.operators.merge import KEPT_COLUMNS, merged_facts
 from yearbook.plans import extracts
+from yearbook.sources.portal import Portal, harvest
 from yearbook.sources.tables import read_for_parsing, table_path
-from yearbook.storage.folders import Scratch
+from yearbook.storage.folders import Scratch, file_versions
 from yearbook.storage.places import PLACE, keep_with_place
 
 ROWS, BULK_PER_ROW = 200, 4_000
@@ -22,6 +25,16 @@ DEFINITION = {"source_id": 1, "resource_id": "a", "category": "health"} | {
 }
 
 
+def bulky_record(number):
+    """A record whose bulk is hexadecimal, and so fits into half its size."""
+    remark = random.Random(number).randbytes(BULK_PER_ROW // 2).hex()
+    return json.dumps({"element": f"Beds {number}", "year": 2020, "value": 1, "remark": remark})
+
+
+def written_bytes(spark, folder):
+    return sum(size for _, size, _ in file_versions(spark, folder))
+
+
 def test_a_table_that_keeps_most_cores_busy_is_parsed_without_a_shuffle(spark, tmp_path, monkeypatch):
     rows = table_of(spark, "file_rows", [file_row(at, remark=noise(at, BULK_PER_ROW)) for at in range(ROWS)])
     rows.repartition(3).write.parquet(table_path(str(tmp_path), "file_rows"))
@@ -51,3 +64,12 @@ def test_refreshed_facts_are_shuffled_with_packed_fingerprints(spark):
         with shuffling_less_than(spark, 72 * count):
             refreshed = rows_of(merged_facts(facts, matches, MOMENT), "hash_key", "ingested_at")
         assert refreshed == rows_of(facts, "hash_key", "ingested_at")
+
+
+def test_harvested_responses_are_kept_compressed(spark):
+    bodies = [page_body([bulky_record(at) for at in range(start, start + 100)], ROWS) for start in (0, 100)]
+    portal = Portal(lambda _resource, offset, _limit: (200, bodies[offset // 100]), pause=0)
+    resources = spark.createDataFrame([("a", 0)], "resource_id string, start_offset bigint")
+    with Scratch(spark) as scratch:
+        assert [row.body for row in harvest(resources, portal, scratch).orderBy("page_offset").collect()] == bodies
+        assert written_bytes(spark, scratch.folder) < 0.7 * BULK
