@@ -11,11 +11,14 @@ from tests.awkward_tables import page_body, stored_fact, table_of
 from tests.comparing import rows_of
 from tests.shuffles import file_row, noise, shuffling_less_than
 from yearbook.operators.merge import KEPT_COLUMNS, merged_facts
+from yearbook.operators.normalize import facts_from_file_rows
+from yearbook.operators.quarantine import with_reject_reason
 from yearbook.plans import extracts
 from yearbook.sources.portal import Portal, harvest
 from yearbook.sources.tables import read_for_parsing, table_path
 from yearbook.storage.folders import Scratch, file_versions
 from yearbook.storage.places import PLACE, keep_with_place
+from yearbook.storage.warehouse import Run, Warehouse
 
 ROWS, BULK_PER_ROW = 200, 4_000
 BULK = ROWS * BULK_PER_ROW
@@ -73,3 +76,12 @@ def test_harvested_responses_are_kept_compressed(spark):
     with Scratch(spark) as scratch:
         assert [row.body for row in harvest(resources, portal, scratch).orderBy("page_offset").collect()] == bodies
         assert written_bytes(spark, scratch.folder) < 0.7 * BULK
+
+
+def test_a_merge_that_counts_nothing_shuffles_no_source_name(spark, tmp_path):
+    count, length = 2_000, 250
+    rows = table_of(spark, "file_rows", [file_row(at, file_name=noise(at, length)) for at in range(count)])
+    warehouse = Warehouse(spark, str(tmp_path))
+    with shuffling_less_than(spark, count * length):
+        warehouse.add_facts(with_reject_reason(facts_from_file_rows(rows)), Run())
+    assert rows_of(warehouse.facts.read(), "source_ref") == rows_of(rows, "file_name")
