@@ -85,3 +85,13 @@ def test_a_merge_that_counts_nothing_shuffles_no_source_name(spark, tmp_path):
     with shuffling_less_than(spark, count * length):
         warehouse.add_facts(with_reject_reason(facts_from_file_rows(rows)), Run())
     assert rows_of(warehouse.facts.read(), "source_ref") == rows_of(rows, "file_name")
+
+
+def test_parsed_pages_are_kept_compressed(spark):
+    page = {"response_id": 1, "resource_id": "a", "page_offset": 0, "page_limit": ROWS, "attempt": 1}
+    answer = {"http_status": 200, "body": page_body(map(bulky_record, range(ROWS)), ROWS), "fetched_at": MOMENT}
+    responses = table_of(spark, "api_responses", [page | answer])
+    with Scratch(spark) as scratch:
+        extract = extracts.extract_responses(table_of(spark, "api_sources", [DEFINITION]), responses, None, scratch)
+        assert extract.facts.count() == ROWS
+        assert written_bytes(spark, scratch.folder) < 0.7 * BULK
