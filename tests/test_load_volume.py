@@ -14,6 +14,7 @@ from yearbook.operators.merge import KEPT_COLUMNS, merged_facts
 from yearbook.operators.normalize import facts_from_file_rows
 from yearbook.operators.quarantine import with_reject_reason
 from yearbook.plans import extracts
+from yearbook.plans.store import write_facts
 from yearbook.sources.portal import Portal, harvest
 from yearbook.sources.tables import read_for_parsing, table_path
 from yearbook.storage.folders import Scratch, file_versions
@@ -95,3 +96,18 @@ def test_parsed_pages_are_kept_compressed(spark):
         extract = extracts.extract_responses(table_of(spark, "api_sources", [DEFINITION]), responses, None, scratch)
         assert extract.facts.count() == ROWS
         assert written_bytes(spark, scratch.folder) < 0.7 * BULK
+
+
+def test_the_matches_of_a_load_take_a_few_bytes_for_each_new_fact(spark, tmp_path, monkeypatch):
+    count, sizes, add = 20_000, [], Warehouse.add_matched_facts
+
+    def measure_and_add(warehouse, checked, matches, run):
+        sizes.extend(written_bytes(spark, file) for file in matches.inputFiles())
+        add(warehouse, checked, matches, run)
+
+    monkeypatch.setattr(Warehouse, "add_matched_facts", measure_and_add)
+    rows = table_of(spark, "file_rows", [file_row(at, file_name=f"{at // 100}.csv") for at in range(count)])
+    with Scratch(spark) as scratch:
+        load = write_facts(extracts.extract_file_rows(rows, scratch), Warehouse(spark, str(tmp_path)), Run(), scratch)
+        assert load.report.agg(F.sum("new_records")).first()[0] == count
+    assert 0 < sum(sizes) < 3 * count
